@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesloom.plans import approx, clean, customers, model, quality, reports
+from salesloom.plans import approx, catalogue, clean, customers, model, quality, reports
 from salesloom.sources.tables import read_raw_sources, read_table, read_warehouse
+from salesloom.streaming import orders
 
 # The stored warehouse holds January to June 2023; the next month to load.
 DEFAULT_YEAR = 2023
@@ -239,3 +240,58 @@ def build_fact_sales(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
     lookups = model.build_lookup_dims(sales)
     return model.build_fact_sales(sales, model.build_dim_customers(sales),
                                   model.build_dim_date(sales, parts=False), lookups)
+
+
+# ---------------------------------------------------------------- catalogue
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "catalogue_pages")
+
+
+def extract_catalogue_products(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.current_catalogue(_pages(spark, folder))
+
+
+def catalogue_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.catalogue_price_history(_pages(spark, folder))
+
+
+def expand_product_sales(spark: SparkSession, folder: str, seed: int = 1) -> DataFrame:
+    return catalogue.expand_product_sales(catalogue.current_catalogue(_pages(spark, folder)), seed)
+
+
+def predict_top_rated(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.predict_top_rated(catalogue.current_catalogue(_pages(spark, folder)))
+
+
+# ---------------------------------------------------------------- order topic (batch side)
+
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "order_messages")
+
+
+def decode_order_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.decode_orders(_messages(spark, folder))
+
+
+def type_order_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.orders_from_topic(_messages(spark, folder))
+
+
+def publish_order_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.encode_order_messages(read_table(spark, folder, "staging_sales"),
+                                        read_table(spark, folder, "countries"))
+
+
+def enrich_order_location(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.enrich_order_location(read_table(spark, folder, "staging_sales"),
+                                        read_table(spark, folder, "countries"))
+
+
+def enrich_order_details(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.enrich_order_details(orders.orders_from_topic(_messages(spark, folder)),
+                                       catalogue.current_catalogue(_pages(spark, folder)))
+
+
+def parse_sale_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.sale_times_with_messages(read_raw_sources(spark, folder), _messages(spark, folder))

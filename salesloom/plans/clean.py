@@ -143,3 +143,10 @@ def all_source_months(spark: SparkSession, raw: RawSources) -> DataFrame:
     """Readable rows of every source over all months, repeats kept."""
     parts = [df.where(~F.col("malformed")) for df in parsed_sources(raw).values()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def sale_times_with_messages(raw: RawSources, messages: DataFrame) -> DataFrame:
+    """Sale times of the three batch sources and of the order messages."""
+    from salesloom.streaming.orders import message_sale_times
+
+    return sale_times(raw).unionByName(message_sale_times(messages))

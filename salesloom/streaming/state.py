@@ -1,0 +1,176 @@
+"""Gap-based grouping of events per key with bounded streaming state.
+
+Events of one key belong together when consecutive events (in event time)
+are at most ``gap`` apart, directly or through a chain.  Two jobs use it:
+
+* republished order messages (same key and value bytes, broker timestamps
+  within the dedupe horizon), and
+* customer sessions (orders of one email within the session gap).
+
+The operator runs in ``applyInPandasWithState``.  Each key's state is the
+list of its open groups; every change is emitted as an upsert row with a
+growing version, and groups absorbed by a merge are emitted as deleted.
+A group is forgotten once the watermark passes its last event plus the
+gap, so state stays bounded by the events of that horizon.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+_STATE_SCHEMA = "groups string, version long"
+
+
+def _load(state: GroupState) -> tuple[list[dict], int]:
+    if state.exists:
+        groups, version = state.get
+        return json.loads(groups), int(version)
+    return [], 0
+
+
+def _merge(groups: list[dict], t: int, gap: int, new_group, absorb) -> tuple[dict, list[dict]]:
+    """Place event time ``t`` into the groups; returns the target and the absorbed groups."""
+    hits = [g for g in groups if g["first"] - gap <= t <= g["last"] + gap]
+    if not hits:
+        g = new_group()
+        groups.append(g)
+        return g, []
+    hits.sort(key=lambda g: (g["first"], g["id"]))
+    target, absorbed = hits[0], hits[1:]
+    for other in absorbed:
+        absorb(target, other)
+        groups.remove(other)
+    return target, absorbed
+
+
+def _micros(series: pd.Series) -> list[int]:
+    return (series.astype("datetime64[us]").astype("int64")).tolist()
+
+
+# ---------------------------------------------------------------- dedupe
+
+DEDUPE_OUTPUT = ("set_id string, topic string, partition int, offset long, copies long, "
+                 "version long, deleted boolean")
+
+
+def _dedupe_fn(gap_us: int):
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        groups, version = _load(state)
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        pdf = pdf.assign(_t=_micros(pdf["timestamp"])).sort_values(["_t", "partition", "offset"])
+        changed: dict[str, dict] = {}
+        dropped: list[dict] = []
+        for row in pdf.itertuples(index=False):
+            best = [row._t, int(row.partition), int(row.offset), row.topic]
+
+            def new_group(best=best):
+                return {"id": f"{best[3]}/{best[1]}/{best[2]}", "first": best[0], "last": best[0],
+                        "n": 0, "best": best}
+
+            def absorb(a, b):
+                a["first"], a["last"] = min(a["first"], b["first"]), max(a["last"], b["last"])
+                a["n"] += b["n"]
+                a["best"] = min(a["best"], b["best"])
+
+            g, absorbed = _merge(groups, row._t, gap_us, new_group, absorb)
+            g["first"], g["last"] = min(g["first"], row._t), max(g["last"], row._t)
+            g["n"] += 1
+            g["best"] = min(g["best"], best)
+            changed[g["id"]] = g
+            for a in absorbed:
+                changed.pop(a["id"], None)
+                dropped.append(a)
+        out = []
+        for a in dropped:
+            version += 1
+            out.append((a["id"], a["best"][3], a["best"][1], a["best"][2], a["n"], version, True))
+        for g in changed.values():
+            version += 1
+            out.append((g["id"], g["best"][3], g["best"][1], g["best"][2], g["n"], version, False))
+        state.update((json.dumps(groups), version))
+        state.setTimeoutTimestamp(max(g["last"] for g in groups) // 1000 + gap_us // 1000 + 1)
+        yield pd.DataFrame(out, columns=["set_id", "topic", "partition", "offset", "copies",
+                                         "version", "deleted"])
+    return fn
+
+
+def dedupe_messages(messages: DataFrame, horizon_minutes: int = 10) -> DataFrame:
+    """Update stream of copy sets of republished messages (same key and value bytes)."""
+    gap_us = horizon_minutes * 60 * 1_000_000
+    wm = messages.withWatermark("timestamp", f"{horizon_minutes} minutes")
+    return wm.groupBy(F.col("key"), F.col("value")).applyInPandasWithState(
+        _dedupe_fn(gap_us), DEDUPE_OUTPUT, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+
+
+# ---------------------------------------------------------------- sessions
+
+SESSION_OUTPUT = ("customuerEmail string, session_id string, session_start timestamp_ntz, "
+                  "last_order timestamp_ntz, orders long, revenue double, version long, deleted boolean")
+
+
+def _session_fn(gap_us: int):
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        email = key[0]
+        groups, version = _load(state)
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        pdf = pdf.assign(_t=_micros(pdf["saleDate"])).sort_values(["_t"])
+        cents = pdf["totalPrice"].mul(100).round()
+        pdf = pdf.assign(_c=cents)
+        changed: dict[str, dict] = {}
+        dropped: list[dict] = []
+        for row in pdf.itertuples(index=False):
+            t = int(row._t)
+            c = None if pd.isna(row._c) else int(row._c)
+
+            def new_group(t=t):
+                return {"id": f"{email}/{t}", "first": t, "last": t, "n": 0, "cents": 0, "priced": 0}
+
+            def absorb(a, b):
+                a["first"], a["last"] = min(a["first"], b["first"]), max(a["last"], b["last"])
+                a["n"] += b["n"]
+                a["cents"] += b["cents"]
+                a["priced"] += b["priced"]
+
+            g, absorbed = _merge(groups, t, gap_us, new_group, absorb)
+            g["first"], g["last"] = min(g["first"], t), max(g["last"], t)
+            g["n"] += 1
+            if c is not None:
+                g["cents"] += c
+                g["priced"] += 1
+            changed[g["id"]] = g
+            for a in absorbed:
+                changed.pop(a["id"], None)
+                dropped.append(a)
+        out = []
+        for g, deleted in [(a, True) for a in dropped] + [(g, False) for g in changed.values()]:
+            version += 1
+            out.append((email, g["id"], pd.Timestamp(g["first"], unit="us"),
+                        pd.Timestamp(g["last"], unit="us"), g["n"],
+                        g["cents"] / 100.0 if g["priced"] else None, version, deleted))
+        state.update((json.dumps(groups), version))
+        state.setTimeoutTimestamp(max(g["last"] for g in groups) // 1000 + gap_us // 1000 + 1)
+        yield pd.DataFrame(out, columns=["customuerEmail", "session_id", "session_start",
+                                         "last_order", "orders", "revenue", "version", "deleted"])
+    return fn
+
+
+def session_updates(orders: DataFrame, gap_minutes: int = 30, lateness: str = "2 days") -> DataFrame:
+    """Update stream of customer sessions (orders within ``gap_minutes``, inclusive)."""
+    gap_us = gap_minutes * 60 * 1_000_000
+    rows = orders.where(F.col("saleDate").isNotNull() & F.col("customuerEmail").isNotNull()).select(
+        "customuerEmail", "saleDate", "totalPrice")
+    wm = rows.withWatermark("saleDate", lateness)
+    return wm.groupBy("customuerEmail").applyInPandasWithState(
+        _session_fn(gap_us), SESSION_OUTPUT, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
