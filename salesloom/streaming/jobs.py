@@ -82,12 +82,13 @@ def hourly_revenue_watermarked(orders: DataFrame, lateness: str = "1 hour") -> D
     sale time seen minus ``lateness``) passes its end; orders arriving
     after that are dropped, so state holds only the open hours.
     """
-    rows = orders.where(F.col("saleDate").isNotNull()).withWatermark("saleDate", lateness)
-    return rows.groupBy(F.window("saleDate", "1 hour").alias("w")).agg(
+    rows = orders.where(F.col("saleDate").isNotNull()).withColumn(
+        "_event_time", F.col("saleDate").cast("timestamp")).withWatermark("_event_time", lateness)
+    return rows.groupBy(F.window("_event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("quantitySold").alias("quantity"),
         F.sum(F.col("totalPrice").cast("decimal(18,2)")).cast("double").alias("revenue"),
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-             "orders", "quantity", "revenue")
+    ).select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+             F.col("w.end").cast("timestamp_ntz").alias("window_end"), "orders", "quantity", "revenue")
 
 
 def running_quantity_by_sku(orders: DataFrame) -> DataFrame:

@@ -12,11 +12,15 @@ list of its open groups; every change is emitted as an upsert row with a
 growing version, and groups absorbed by a merge are emitted as deleted.
 A group is forgotten once the watermark passes its last event plus the
 gap, so state stays bounded by the events of that horizon.
+
+Watermarks need a zoned timestamp: ``_event_time`` is the wall-clock
+time read in the session zone, used only to advance the watermark.
 """
 
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,6 +31,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 _STATE_SCHEMA = "groups string, version long"
 
 
+def _ship_by_value() -> None:
+    """Send this module's functions to Python workers by value.
+
+    Workers then need only pandas and pyarrow, not this package installed.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _load(state: GroupState) -> tuple[list[dict], int]:
     if state.exists:
         groups, version = state.get
@@ -66,11 +80,11 @@ def _dedupe_fn(gap_us: int):
             return
         groups, version = _load(state)
         pdf = pd.concat(list(pdfs), ignore_index=True)
-        pdf = pdf.assign(_t=_micros(pdf["timestamp"])).sort_values(["_t", "partition", "offset"])
+        pdf = pdf.assign(t_us=_micros(pdf["timestamp"])).sort_values(["t_us", "partition", "offset"])
         changed: dict[str, dict] = {}
         dropped: list[dict] = []
         for row in pdf.itertuples(index=False):
-            best = [row._t, int(row.partition), int(row.offset), row.topic]
+            best = [row.t_us, int(row.partition), int(row.offset), row.topic]
 
             def new_group(best=best):
                 return {"id": f"{best[3]}/{best[1]}/{best[2]}", "first": best[0], "last": best[0],
@@ -81,8 +95,8 @@ def _dedupe_fn(gap_us: int):
                 a["n"] += b["n"]
                 a["best"] = min(a["best"], b["best"])
 
-            g, absorbed = _merge(groups, row._t, gap_us, new_group, absorb)
-            g["first"], g["last"] = min(g["first"], row._t), max(g["last"], row._t)
+            g, absorbed = _merge(groups, row.t_us, gap_us, new_group, absorb)
+            g["first"], g["last"] = min(g["first"], row.t_us), max(g["last"], row.t_us)
             g["n"] += 1
             g["best"] = min(g["best"], best)
             changed[g["id"]] = g
@@ -105,8 +119,10 @@ def _dedupe_fn(gap_us: int):
 
 def dedupe_messages(messages: DataFrame, horizon_minutes: int = 10) -> DataFrame:
     """Update stream of copy sets of republished messages (same key and value bytes)."""
+    _ship_by_value()
     gap_us = horizon_minutes * 60 * 1_000_000
-    wm = messages.withWatermark("timestamp", f"{horizon_minutes} minutes")
+    wm = messages.withColumn("_event_time", F.col("timestamp").cast("timestamp")).withWatermark(
+        "_event_time", f"{horizon_minutes} minutes")
     return wm.groupBy(F.col("key"), F.col("value")).applyInPandasWithState(
         _dedupe_fn(gap_us), DEDUPE_OUTPUT, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
 
@@ -125,14 +141,14 @@ def _session_fn(gap_us: int):
         email = key[0]
         groups, version = _load(state)
         pdf = pd.concat(list(pdfs), ignore_index=True)
-        pdf = pdf.assign(_t=_micros(pdf["saleDate"])).sort_values(["_t"])
+        pdf = pdf.assign(t_us=_micros(pdf["saleDate"])).sort_values(["t_us"])
         cents = pdf["totalPrice"].mul(100).round()
-        pdf = pdf.assign(_c=cents)
+        pdf = pdf.assign(cents=cents)
         changed: dict[str, dict] = {}
         dropped: list[dict] = []
         for row in pdf.itertuples(index=False):
-            t = int(row._t)
-            c = None if pd.isna(row._c) else int(row._c)
+            t = int(row.t_us)
+            c = None if pd.isna(row.cents) else int(row.cents)
 
             def new_group(t=t):
                 return {"id": f"{email}/{t}", "first": t, "last": t, "n": 0, "cents": 0, "priced": 0}
@@ -168,9 +184,11 @@ def _session_fn(gap_us: int):
 
 def session_updates(orders: DataFrame, gap_minutes: int = 30, lateness: str = "2 days") -> DataFrame:
     """Update stream of customer sessions (orders within ``gap_minutes``, inclusive)."""
+    _ship_by_value()
     gap_us = gap_minutes * 60 * 1_000_000
     rows = orders.where(F.col("saleDate").isNotNull() & F.col("customuerEmail").isNotNull()).select(
         "customuerEmail", "saleDate", "totalPrice")
-    wm = rows.withWatermark("saleDate", lateness)
+    wm = rows.withColumn("_event_time", F.col("saleDate").cast("timestamp")).withWatermark(
+        "_event_time", lateness)
     return wm.groupBy("customuerEmail").applyInPandasWithState(
         _session_fn(gap_us), SESSION_OUTPUT, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
