@@ -8,9 +8,14 @@ logic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from salesloom.plans import approx, catalogue, clean, customers, model, quality, reports
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salesloom.plans import (approx, catalogue, clean, clustered, customers, forecast, model, privacy,
+                             quality,
+                             reports, warehouse)
+from salesloom.session import scratch_path
+from salesloom.sinks import files
 from salesloom.sources.tables import read_raw_sources, read_table, read_warehouse
 from salesloom.streaming import orders
 
@@ -295,3 +300,75 @@ def enrich_order_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_sale_dates(spark: SparkSession, folder: str) -> DataFrame:
     return clean.sale_times_with_messages(read_raw_sources(spark, folder), _messages(spark, folder))
+
+
+# ---------------------------------------------------------------- loads and exports
+
+def _fresh_key() -> Column:
+    """A random AES-256 key for a run that does not keep its ciphertexts."""
+    import secrets
+
+    return F.lit(bytearray(secrets.token_bytes(32)))
+
+
+def _db(spark: SparkSession, name: str) -> tuple[str, str]:
+    import uuid
+
+    return f"{name}_{uuid.uuid4().hex[:12]}", scratch_path(spark, name)
+
+
+def load_warehouse_month(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
+                         month: int = DEFAULT_MONTH, database: str | None = None,
+                         key: Column | None = None, location: str | None = None) -> DataFrame:
+    db, loc = (database, location) if database else _db(spark, "warehouse")
+    return warehouse.load_warehouse_month(spark, read_raw_sources(spark, folder), year, month, db,
+                                          key if key is not None else _fresh_key(), loc)
+
+
+def load_data_mart(spark: SparkSession, folder: str, database: str | None = None,
+                   location: str | None = None) -> DataFrame:
+    db, loc = (database, location) if database else _db(spark, "mart")
+    return warehouse.load_data_mart(spark, _wh(spark, folder), db, loc)
+
+
+def run_monthly_batch(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
+                      month: int = DEFAULT_MONTH, key: Column | None = None) -> DataFrame:
+    wdb, wloc = _db(spark, "warehouse")
+    mdb, mloc = _db(spark, "mart")
+    return warehouse.run_monthly_batch(spark, read_raw_sources(spark, folder), year, month, wdb, mdb,
+                                       key if key is not None else _fresh_key(), wloc, mloc)
+
+
+def load_incremental_month(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
+                           month: int = DEFAULT_MONTH, database: str | None = None) -> DataFrame:
+    """Adopt the stored warehouse under ``folder`` (unless ``database`` holds one) and add a month."""
+    if database is None:
+        database, loc = _db(spark, "incremental")
+        warehouse.adopt_warehouse(spark, _wh(spark, folder), database, loc)
+    return warehouse.load_incremental_month(spark, read_raw_sources(spark, folder), year, month, database)
+
+
+def export_sales_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    path = path or scratch_path(spark, "export-csv")
+    files.write_sales_csv(read_table(spark, folder, "staging_sales"), path)
+    return files.read_sales_csv(spark, path)
+
+
+def export_sales_json(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    path = path or scratch_path(spark, "export-json")
+    files.write_sales_json(read_table(spark, folder, "staging_sales"), path)
+    return files.read_sales_json(spark, path)
+
+
+def write_clustered_tables(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    path = path or scratch_path(spark, "clustered-fact")
+    return clustered.write_clustered_fact(_wh(spark, folder), path)
+
+
+def encrypt_emails(spark: SparkSession, folder: str, key: Column | None = None) -> DataFrame:
+    key = key if key is not None else _fresh_key()
+    return privacy.encrypt_emails(read_table(spark, folder, "dw_customers"), key)
+
+
+def forecast_department_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_department_quantity(_wh(spark, folder))
