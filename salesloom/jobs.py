@@ -372,3 +372,7 @@ def encrypt_emails(spark: SparkSession, folder: str, key: Column | None = None)
 
 def forecast_department_quantity(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_department_quantity(_wh(spark, folder))
+
+
+def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.profile_columns(read_table(spark, folder, "staging_sales"))

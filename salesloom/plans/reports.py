@@ -299,3 +299,14 @@ def age_gender_revenue(wh: Warehouse) -> DataFrame:
     joined = per.join(cust, "customerID")
     return joined.groupBy("band", "customerGender").agg(
         F.sum("_n").cast("bigint").alias("sales"), F.sum("_r").cast("double").alias("revenue"))
+
+
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Per column: its type, non-null count and the row count, in one pass."""
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"),
+                    *[F.count(F.col(f"`{c}`")).alias(f"_n{i}") for i, c in enumerate(df.columns)])
+    entries = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
+                                 F.lit(f.dataType.simpleString()).alias("data_type"),
+                                 F.col(f"_n{i}").cast("bigint").alias("non_null"))
+                        for i, f in enumerate(df.schema.fields)])
+    return counts.select(F.inline(entries), F.col("_rows").cast("bigint").alias("row_count"))

@@ -25,7 +25,7 @@ REPORTS = ["top_products_by_quantity", "quantity_by_product", "sales_count_by_pr
            "discount_band_summary", "top_genres_per_month", "department_month_growth",
            "daily_running_revenue", "sales_by_hour_of_day", "monthly_sales_summary",
            "age_gender_revenue", "customer_value_summary", "customer_retention_by_cohort",
-           "rfm_scores", "check_not_empty", "check_unique", "check_members_referenced",
+           "rfm_scores", "profile_columns", "check_not_empty", "check_unique", "check_members_referenced",
            "check_not_null", "check_completeness", "check_key_constraints", "quality_report"]
 
 
