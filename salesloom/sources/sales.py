@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.operators.barrier import evaluate_once
 from salesloom.functions.cleaning import normalize_number_text, shipping_cost_value
 from salesloom.functions.dates import (parse_epoch_millis, parse_french_sale_date,
                                        parse_iso_sale_date)
@@ -48,7 +49,7 @@ def _typed_from_text(fields: dict[str, Column]) -> list[Column]:
 
 
 def _order_columns(df: DataFrame) -> DataFrame:
-    return df.select(*LINEAGE_COLUMNS, *SALES_COLUMNS)
+    return evaluate_once(df.select(*LINEAGE_COLUMNS, *SALES_COLUMNS))
 
 
 def parse_staging(staging: DataFrame) -> DataFrame:
