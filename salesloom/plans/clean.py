@@ -140,8 +140,9 @@ def sale_times(raw: RawSources) -> DataFrame:
 
 
 def all_source_months(spark: SparkSession, raw: RawSources) -> DataFrame:
-    """Readable rows of every source over all months, repeats kept."""
-    parts = [df.where(~F.col("malformed")) for df in parsed_sources(raw).values()]
+    """Readable rows of every source that fall in some month, repeats kept."""
+    parts = [df.where(~F.col("malformed") & F.col("saleDate").isNotNull())
+             for df in parsed_sources(raw).values()]
     return reduce(DataFrame.unionByName, parts)
 
 

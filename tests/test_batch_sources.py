@@ -13,7 +13,7 @@ from tests.conftest import data_root, duck_views
 SQL = Path(__file__).resolve().parents[1] / "salesloom" / "plans" / "sql"
 
 BATCH = ["clean_month_sales", "count_by_source", "cross_source_duplicates", "build_lookup_dims",
-         "build_dim_customers", "build_dim_date", "build_dim_products"]
+         "build_dim_customers", "build_dim_date", "build_dim_products", "customer_history_scd2"]
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
