@@ -141,8 +141,7 @@ def max_total_sales(wh: Warehouse, n: int = 5) -> DataFrame:
 def unsold_products(wh: Warehouse) -> DataFrame:
     """Product rows whose sku has no fact."""
     sold = wh.fact.select("sku").where(F.col("sku").isNotNull())
-    return wh.products.join(sold, "sku", "left_anti").where(F.col("sku").isNotNull()).select(
-        "sku", "name")
+    return wh.products.join(sold, "sku", "left_anti").select("sku", "name")
 
 
 def discounted_sales(wh: Warehouse, n: int = 100) -> DataFrame:

@@ -1,4 +1,3 @@
 SELECT p.sku, p.name
 FROM dw_products p
-WHERE p.sku IS NOT NULL
-  AND NOT EXISTS (SELECT 1 FROM dw_fact_sales f WHERE f.sku = p.sku)
+WHERE p.sku IS NULL OR NOT EXISTS (SELECT 1 FROM dw_fact_sales f WHERE f.sku = p.sku)
