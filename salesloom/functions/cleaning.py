@@ -18,7 +18,7 @@ def strip_unicode_whitespace(col: Column | str) -> Column:
 def integer_text_to_int(col: Column | str) -> Column:
     """Integer-valued numeric text (``42``, ``42.0``) to int; other text null."""
     num = _c(col).try_cast("double")
-    ok = num.isNotNull() & (num == F.floor(num)) & ~F.isnan(num)
+    ok = num.isNotNull() & ~F.isnan(num) & (num == F.round(num, 0))
     return F.when(ok, num.try_cast("int"))
 
 

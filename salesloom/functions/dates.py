@@ -129,3 +129,20 @@ def in_month(col: Column | str, year: int, month: int) -> Column:
     ts = F.col(col) if isinstance(col, str) else col
     start, end = month_bounds(year, month)
     return (ts >= start) & (ts < end)
+
+
+def wall_clock_instant(col: Column | str) -> Column:
+    """A zoned timestamp at the same epoch offset as a timestamp_ntz read as UTC.
+
+    Event-time operators (watermarks, streaming windows) need a zoned
+    timestamp; this keeps hour boundaries on whole wall-clock hours
+    whatever the session time zone.
+    """
+    ts = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), ts))
+
+
+def wall_clock_ntz(col: Column | str) -> Column:
+    """Inverse of :func:`wall_clock_instant`."""
+    ts = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(EPOCH_NTZ))

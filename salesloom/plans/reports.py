@@ -70,7 +70,7 @@ def product_multiplicity(wh: Warehouse) -> DataFrame:
 def quantity_by_product(wh: Warehouse) -> DataFrame:
     """Total quantity sold per known sku, largest first, then sku."""
     per_sku = wh.fact.where(F.col("sku").isNotNull()).groupBy("sku").agg(
-        F.sum("quantitySold").alias("_q"), F.count(F.lit(1)).alias("_n"))
+        F.sum("quantitySold").alias("_q"))
     joined = per_sku.join(product_multiplicity(wh), "sku")
     return joined.select(
         "sku", (F.col("_q") * F.col("_copies")).cast("bigint").alias("quantitySold")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesloom.functions.dates import wall_clock_instant, wall_clock_ntz
 from salesloom.schemas import MESSAGE_ID, TOPIC_SCHEMA
 from salesloom.streaming.orders import attach_location, orders_from_topic
 from salesloom.streaming.state import dedupe_messages, session_updates
@@ -83,12 +84,12 @@ def hourly_revenue_watermarked(orders: DataFrame, lateness: str = "1 hour") -> D
     after that are dropped, so state holds only the open hours.
     """
     rows = orders.where(F.col("saleDate").isNotNull()).withColumn(
-        "_event_time", F.col("saleDate").cast("timestamp")).withWatermark("_event_time", lateness)
+        "_event_time", wall_clock_instant("saleDate")).withWatermark("_event_time", lateness)
     return rows.groupBy(F.window("_event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("quantitySold").alias("quantity"),
         F.sum(F.col("totalPrice").cast("decimal(18,2)")).cast("double").alias("revenue"),
-    ).select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-             F.col("w.end").cast("timestamp_ntz").alias("window_end"), "orders", "quantity", "revenue")
+    ).select(wall_clock_ntz("w.start").alias("window_start"), wall_clock_ntz("w.end").alias("window_end"),
+             "orders", "quantity", "revenue")
 
 
 def running_quantity_by_sku(orders: DataFrame) -> DataFrame:

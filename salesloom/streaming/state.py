@@ -14,7 +14,7 @@ A group is forgotten once the watermark passes its last event plus the
 gap, so state stays bounded by the events of that horizon.
 
 Watermarks need a zoned timestamp: ``_event_time`` is the wall-clock
-time read in the session zone, used only to advance the watermark.
+time read as UTC, used only to advance the watermark.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from salesloom.functions.dates import wall_clock_instant
+
 _STATE_SCHEMA = "groups string, version long"
 
 
@@ -121,7 +123,7 @@ def dedupe_messages(messages: DataFrame, horizon_minutes: int = 10) -> DataFrame
     """Update stream of copy sets of republished messages (same key and value bytes)."""
     _ship_by_value()
     gap_us = horizon_minutes * 60 * 1_000_000
-    wm = messages.withColumn("_event_time", F.col("timestamp").cast("timestamp")).withWatermark(
+    wm = messages.withColumn("_event_time", wall_clock_instant("timestamp")).withWatermark(
         "_event_time", f"{horizon_minutes} minutes")
     return wm.groupBy(F.col("key"), F.col("value")).applyInPandasWithState(
         _dedupe_fn(gap_us), DEDUPE_OUTPUT, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
@@ -188,7 +190,7 @@ def session_updates(orders: DataFrame, gap_minutes: int = 30, lateness: str = "2
     gap_us = gap_minutes * 60 * 1_000_000
     rows = orders.where(F.col("saleDate").isNotNull() & F.col("customuerEmail").isNotNull()).select(
         "customuerEmail", "saleDate", "totalPrice")
-    wm = rows.withColumn("_event_time", F.col("saleDate").cast("timestamp")).withWatermark(
+    wm = rows.withColumn("_event_time", wall_clock_instant("saleDate")).withWatermark(
         "_event_time", lateness)
     return wm.groupBy("customuerEmail").applyInPandasWithState(
         _session_fn(gap_us), SESSION_OUTPUT, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
