@@ -105,9 +105,15 @@ def _pk_violations(df: DataFrame, column: str) -> DataFrame:
 
 
 def _fk_violations(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Child rows whose non-null key has no parent.
+
+    Child keys are counted per value first, so a hot key reaches the
+    anti join as one row.
+    """
     keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    orphans = child.select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("violations"))
+    per_value = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    orphans = per_value.join(keys, column, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
 
 
 def check_key_constraints(wh: Warehouse) -> DataFrame:

@@ -140,7 +140,7 @@ def max_total_sales(wh: Warehouse, n: int = 5) -> DataFrame:
 
 def unsold_products(wh: Warehouse) -> DataFrame:
     """Product rows whose sku has no fact."""
-    sold = wh.fact.select("sku").where(F.col("sku").isNotNull())
+    sold = wh.fact.select("sku").where(F.col("sku").isNotNull()).distinct()
     return wh.products.join(sold, "sku", "left_anti").select("sku", "name")
 
 
@@ -163,16 +163,22 @@ def preview_table(df: DataFrame, key: str = "id", n: int | None = 100) -> DataFr
 # ---------------------------------------------------------------- time and mix
 
 def revenue_by_department_month(wh: Warehouse) -> DataFrame:
-    """Sales, quantity and revenue per (month, department)."""
-    facts = fact_with_month(wh)
+    """Sales, quantity and revenue per (month, department).
+
+    Facts are first reduced to one row per (month, sku), so the product
+    join sees at most one row per product and month, however hot a sku is.
+    """
+    per_sku = fact_with_month(wh).groupBy("month", "sku").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("quantitySold").alias("_q"),
+        F.sum(F.col("totalPrice").cast("decimal(18,2)")).alias("_r"))
     products = current_product_attributes(wh).select("sku", "departmentID")
     dept = lookup_values(wh, "department").select(
         F.col("id").alias("departmentID"), F.col("value").alias("department"))
-    joined = facts.join(products, "sku", "left").join(broadcast_if_small(dept), "departmentID", "left")
+    joined = per_sku.join(products, "sku", "left").join(broadcast_if_small(dept), "departmentID", "left")
     return joined.groupBy("month", "department").agg(
-        F.count(F.lit(1)).cast("bigint").alias("sales"),
-        F.sum("quantitySold").cast("bigint").alias("quantity"),
-        _money().alias("revenue"))
+        F.sum("_n").cast("bigint").alias("sales"),
+        F.sum("_q").cast("bigint").alias("quantity"),
+        F.sum("_r").cast("double").alias("revenue"))
 
 
 def revenue_by_payment_month(wh: Warehouse) -> DataFrame:
