@@ -22,10 +22,10 @@ def _staged_sale_time(staging: DataFrame) -> DataFrame:
     return staging.withColumn("saleDate", parse_french_sale_date("saleDate"))
 
 
-def write_sales_csv(staging: DataFrame, path: str) -> None:
+def write_sales_csv(staging: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV with a header; null is an empty field, empty text is ``""``; ISO sale times."""
     out = _staged_sale_time(staging).withColumn("saleDate", format_iso_sale_date("saleDate"))
-    out.select(*SALES_COLUMNS).write.mode("overwrite").csv(
+    out.select(*SALES_COLUMNS).write.mode(mode).csv(
         path, header=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False, emptyValue='""', nullValue="")
 
@@ -48,10 +48,10 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*cols)
 
 
-def write_sales_json(staging: DataFrame, path: str) -> None:
+def write_sales_json(staging: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """JSON Lines, every key present, nulls kept, sale times in epoch milliseconds."""
     out = _staged_sale_time(staging).withColumn("saleDate", to_epoch_millis("saleDate"))
-    out.select(*SALES_COLUMNS).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    out.select(*SALES_COLUMNS).write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
 def read_sales_json(spark: SparkSession, path: str) -> DataFrame:

@@ -30,7 +30,8 @@ def row_count(spark: SparkSession, table: str) -> int:
 
 
 def write_clustered(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str],
-                    bloom_columns: list[str] | None = None, rows_per_file: int = 1_000_000) -> None:
+                    bloom_columns: list[str] | None = None, rows_per_file: int = 1_000_000,
+                    mode: str = "errorifexists") -> None:
     """Lay a table out so filters on the partition and cluster columns skip data.
 
     Rows are range-partitioned on (partition columns, cluster columns) and
@@ -42,7 +43,7 @@ def write_clustered(df: DataFrame, path: str, partition_by: list[str], cluster_b
     keys = [*partition_by, *cluster_by]
     ordered = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in keys]) \
         .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in keys])
-    w = ordered.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+    w = ordered.write.mode(mode).option("maxRecordsPerFile", rows_per_file)
     for c in bloom_columns or []:
         w = w.option(f"parquet.bloom.filter.enabled#{c}", "true")
     w.partitionBy(*partition_by).parquet(path)

@@ -1,16 +1,21 @@
 """Micro-batch writers for ``foreachBatch`` and readers of what they wrote.
 
-* :class:`IndexWriter` appends each batch to a document index.  The
-  document id is (topic, partition, offset); a replayed batch id
-  overwrites its own folder, so re-running a batch never adds copies.
+Writers only ever add files: each call writes a new attempt folder under
+its batch id, so a batch replayed after a failure adds an identical copy
+and never deletes anything.  Readers resolve attempts:
+
+* :class:`IndexWriter` is a document index; :meth:`IndexWriter.read`
+  returns one document per (topic, partition, offset).
 * :class:`UpsertLog` records the changed rows of each batch of an update
   stream; :meth:`UpsertLog.current` reads the latest row per key.
 * :class:`SnapshotWriter` keeps the whole result of each batch of a
-  complete stream; :meth:`SnapshotWriter.read` reads the newest one.
+  complete stream; :meth:`SnapshotWriter.read` reads one attempt of the
+  newest batch.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,24 +24,37 @@ from pyspark.sql import functions as F
 from salesloom.schemas import MESSAGE_ID
 
 
-def _latest_per_key(log: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
-    rest = [c for c in log.columns if c not in keys and c != order]
-    best = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("_r"))
+def write_attempt(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Append one batch as a fresh attempt folder under ``batch_id``."""
+    batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def read_attempts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("basePath", path).parquet(path)
+
+
+def _latest_per_key(log: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    rest = [c for c in log.columns if c not in keys and c not in order and c != "attempt"]
+    best = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_r"))
     return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
 @dataclass
 class IndexWriter:
-    """Parquet document index keyed by message identity, one folder per batch."""
+    """Parquet document index keyed by message identity."""
 
     path: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        write_attempt(batch, self.path, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """One document per message id (the newest write wins)."""
-        return _latest_per_key(spark.read.parquet(self.path), MESSAGE_ID)
+        """One document per message id (the newest batch wins)."""
+        return _latest_per_key(read_attempts(spark, self.path), MESSAGE_ID, ["batch_id"])
+
+    def read_all(self, spark: SparkSession, keys: list[str] = MESSAGE_ID) -> DataFrame:
+        """Every appended row once, for outputs keyed by ``keys``."""
+        return _latest_per_key(read_attempts(spark, self.path), keys, ["batch_id"])
 
 
 @dataclass
@@ -47,15 +65,12 @@ class UpsertLog:
     keys: list[str]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        write_attempt(batch, self.path, batch_id)
 
-    def current(self, spark: SparkSession, order: str = "batch_id") -> DataFrame:
+    def current(self, spark: SparkSession, order: str | None = None) -> DataFrame:
         """The latest row per key; ``order`` breaks ties inside a batch."""
-        log = spark.read.parquet(self.path)
-        if order != "batch_id":
-            log = log.withColumn("_ord", F.struct("batch_id", order)).drop("batch_id")
-            return _latest_per_key(log, self.keys, "_ord")
-        return _latest_per_key(log, self.keys)
+        return _latest_per_key(read_attempts(spark, self.path), self.keys,
+                               ["batch_id"] + ([order] if order else []))
 
 
 @dataclass
@@ -65,9 +80,11 @@ class SnapshotWriter:
     path: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        write_attempt(batch, self.path, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        snaps = spark.read.parquet(self.path)
+        snaps = read_attempts(spark, self.path)
         last = snaps.agg(F.max("batch_id")).first()[0]
-        return snaps.where(F.col("batch_id") == last).drop("batch_id")
+        newest = snaps.where(F.col("batch_id") == last)
+        first_attempt = newest.agg(F.min("attempt")).first()[0]
+        return newest.where(F.col("attempt") == first_attempt).drop("batch_id", "attempt")

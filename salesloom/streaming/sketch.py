@@ -16,6 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from salesloom.streaming.sinks import read_attempts, write_attempt
+
+
+def _one_attempt(batch: DataFrame) -> DataFrame:
+    first = batch.agg(F.min("attempt")).first()[0]
+    return batch.where(F.col("attempt") == first).drop("batch_id", "attempt")
+
 
 @dataclass
 class TopQuantitySketch:
@@ -26,13 +33,13 @@ class TopQuantitySketch:
 
     def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         try:
-            log = spark.read.parquet(self.path)
+            log = read_attempts(spark, self.path)
         except AnalysisException:
             return None
         last = log.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
         if last is None:
             return None
-        return log.where(F.col("batch_id") == last).drop("batch_id")
+        return _one_attempt(log.where(F.col("batch_id") == last))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -51,13 +58,13 @@ class TopQuantitySketch:
             cut = top.agg(F.min("q")).first()[0]
         summary = top.where(F.col("q") > cut).select("sku", (F.col("q") - F.lit(cut)).alias("q"),
                                                      F.lit(error + cut).cast("bigint").alias("error"))
-        summary.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        write_attempt(summary, self.path, batch_id)
         top.unpersist()
 
     def top(self, spark: SparkSession, k: int = 5) -> DataFrame:
         """The k largest counters as (sku, quantity_estimate)."""
-        log = spark.read.parquet(self.path)
+        log = read_attempts(spark, self.path)
         last = log.agg(F.max("batch_id")).first()[0]
-        latest = log.where(F.col("batch_id") == last)
+        latest = _one_attempt(log.where(F.col("batch_id") == last))
         return latest.orderBy(F.col("q").desc(), F.col("sku")).limit(k).select(
             "sku", F.col("q").cast("double").alias("quantity_estimate"))
