@@ -12,8 +12,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from salesloom.session import build_session  # noqa: E402
-
 TABLES = ["catalogue_pages", "staging_sales", "csv_sales_lines", "json_sales_records",
           "order_messages", "countries", "dw_lookups", "dw_products", "dw_customers",
           "dw_dates", "dw_fact_sales"]
@@ -25,6 +23,8 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    from salesloom.session import build_session
+
     session = build_session("local[4]", app_name="salesloom-tests", shuffle_partitions=4, extra={
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": tempfile.mkdtemp(prefix="salesloom-test-ckpt-"),
