@@ -19,6 +19,7 @@ from salesloom.operators.joins import broadcast_if_small, null_safe_on
 from salesloom.operators.keys import asc_nulls_first, with_dense_ids
 from salesloom.plans import model
 from salesloom.plans.clean import clean_month_sales
+from salesloom.session import materialize
 from salesloom.schemas import (CUSTOMER_COLUMNS, DIM_CUSTOMER_SCHEMA, DIM_DATE_SCHEMA,
                                DIM_PRODUCT_COLUMNS, DIM_PRODUCT_SCHEMA, FACT_SCHEMA,
                                LOOKUP_DIMENSIONS, LOOKUP_SCHEMA, MART_PRODUCT_COLUMNS)
@@ -72,7 +73,7 @@ def load_warehouse_month(spark: SparkSession, raw: RawSources, year: int, month:
     """
     ensure_database(spark, database, location)
     sales = clean_month_sales(raw, year, month)
-    lookups = model.build_lookup_dims(sales)
+    lookups = materialize(model.build_lookup_dims(sales), "lookups")
     for dim, table in WAREHOUSE_LOOKUP_TABLES.items():
         schema = T.StructType([T.StructField(f"{dim}ID", T.LongType()), T.StructField(dim, T.StringType())])
         write_table(lookup_table(lookups, dim), _t(database, table), schema)
