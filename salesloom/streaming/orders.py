@@ -116,7 +116,7 @@ def enrich_order_details(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def message_sale_times(messages: DataFrame) -> DataFrame:
-    """(source, raw, sale_time) of every message for the sale-time survey."""
+    """(source, raw, sale_time) of every message for the sale-time listing."""
     decoded = decode_orders(messages)
     return decoded.select(F.lit("stream").alias("source"), F.col("saleDate").alias("raw"),
                           parse_wire_sale_date("saleDate").alias("sale_time"))
