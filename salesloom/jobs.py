@@ -376,3 +376,11 @@ def forecast_department_quantity(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
     return reports.profile_columns(read_table(spark, folder, "staging_sales"))
+
+
+def export_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.export_lateness(read_raw_sources(spark, folder))
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.quarantine_summary(read_raw_sources(spark, folder))

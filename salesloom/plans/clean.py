@@ -151,3 +151,36 @@ def sale_times_with_messages(raw: RawSources, messages: DataFrame) -> DataFrame:
     from salesloom.streaming.orders import message_sale_times
 
     return sale_times(raw).unionByName(message_sale_times(messages))
+
+
+_FILE_MONTH = r"_([0-9]{4}-[0-9]{2})_"
+
+
+def export_lateness(raw: RawSources) -> DataFrame:
+    """Rows of the CSV and JSON exports per file month and sale month.
+
+    Export files are monthly; a row whose sale month precedes its file's
+    month arrived late.  ``months_late`` is the gap in calendar months
+    (null when the file name carries no month or the row has no sale time).
+    """
+    from salesloom.functions.dates import format_year_month
+
+    parts = [df for name, df in parsed_sources(raw).items() if name != "staging"]
+    rows = reduce(DataFrame.unionByName, parts).where(~F.col("malformed"))
+    file_month = F.nullif(F.regexp_extract("file_name", _FILE_MONTH, 1), F.lit(""))
+    sale_month = format_year_month("saleDate")
+    def index(m):
+        return F.substring(m, 1, 4).cast("int") * 12 + F.substring(m, 6, 2).cast("int")
+
+    grouped = rows.groupBy("source", file_month.alias("file_month"), sale_month.alias("sale_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"))
+    return grouped.withColumn("months_late", (index(F.col("file_month")) - index(F.col("sale_month"))).cast("int"))
+
+
+def quarantine_summary(raw: RawSources) -> DataFrame:
+    """Rows set aside per source and reason, with the source's row count."""
+    bad = quarantine_bad_sales(raw).groupBy("source", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    totals = reduce(DataFrame.unionByName, [
+        df.groupBy("source").agg(F.count(F.lit(1)).cast("bigint").alias("source_rows"))
+        for df in parsed_sources(raw).values()])
+    return bad.join(totals, "source").withColumn("share", F.col("rows") / F.col("source_rows"))

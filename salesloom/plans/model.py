@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,6 +152,3 @@ def build_fact_sales(sales: DataFrame, customers: DataFrame, dates: DataFrame,
         "id", "sku", "regularPrice", "salePrice", "shippingCost", "quantitySold", "totalPrice",
         "discount", "customerID", "paymentMethodID", "dateID", "saleMonth")
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -25,10 +25,6 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
 
 
-def row_count(spark: SparkSession, table: str) -> int:
-    return spark.table(table).count()
-
-
 def write_clustered(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str],
                     bloom_columns: list[str] | None = None, rows_per_file: int = 1_000_000,
                     mode: str = "errorifexists") -> None:

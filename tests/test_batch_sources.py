@@ -23,3 +23,31 @@ def test_batch_query_matches_reference_sql(spark, name, folder_name):
     actual = rows_of_spark(getattr(jobs, name)(spark, folder))
     expected = rows_of_duck(duck_views(folder), (SQL / f"{name}.sql").read_text())
     assert_same_rows(actual, expected)
+
+
+def test_quarantine_summary_counts_the_quarantine(spark, sf001):
+    from pyspark.sql import functions as F
+    detail = jobs.quarantine_bad_sales(spark, sf001)
+    summary = {(r["source"], r["reason"]): r for r in jobs.quarantine_summary(spark, sf001).collect()}
+    counts = {(r["source"], r["reason"]): r["n"] for r in
+              detail.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert {k: v["rows"] for k, v in summary.items()} == counts
+    staging_rows = spark.read.parquet(f"{sf001}/staging_sales.parquet").count()
+    assert all(v["source_rows"] == staging_rows for k, v in summary.items() if k[0] == "staging")
+
+
+def test_export_lateness_matches_brute_force(spark, sf001):
+    import re
+    from salesloom.plans import clean as clean_plan
+    from salesloom.sources.tables import read_raw_sources
+    rows = clean_plan.parsed_sources(read_raw_sources(spark, sf001))
+    expected = {}
+    for name in ("csv", "json"):
+        for r in rows[name].where("not malformed").select("file_name", "saleDate").collect():
+            m = re.search(r"_([0-9]{4}-[0-9]{2})_", r["file_name"])
+            key = (name, m.group(1) if m else None,
+                   None if r["saleDate"] is None else r["saleDate"].strftime("%Y-%m"))
+            expected[key] = expected.get(key, 0) + 1
+    got = {(r["source"], r["file_month"], r["sale_month"]): r["rows"]
+           for r in jobs.export_lateness(spark, sf001).collect()}
+    assert got == expected
