@@ -65,6 +65,15 @@ def _merge(groups: list[dict], t: int, gap: int, new_group, absorb) -> tuple[dic
     return target, absorbed
 
 
+def _expire_after(state: GroupState, groups: list[dict], gap_us: int) -> None:
+    """Forget the key once the watermark passes its last event plus the gap.
+
+    An event later than the watermark cannot move the timeout behind it.
+    """
+    due = max(g["last"] for g in groups) // 1000 + gap_us // 1000 + 1
+    state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
+
+
 def _micros(series: pd.Series) -> list[int]:
     return (series.astype("datetime64[us]").astype("int64")).tolist()
 
@@ -113,7 +122,7 @@ def _dedupe_fn(gap_us: int):
             version += 1
             out.append((g["id"], g["best"][3], g["best"][1], g["best"][2], g["n"], version, False))
         state.update((json.dumps(groups), version))
-        state.setTimeoutTimestamp(max(g["last"] for g in groups) // 1000 + gap_us // 1000 + 1)
+        _expire_after(state, groups, gap_us)
         yield pd.DataFrame(out, columns=["set_id", "topic", "partition", "offset", "copies",
                                          "version", "deleted"])
     return fn
@@ -178,7 +187,7 @@ def _session_fn(gap_us: int):
                         pd.Timestamp(g["last"], unit="us"), g["n"],
                         g["cents"] / 100.0 if g["priced"] else None, version, deleted))
         state.update((json.dumps(groups), version))
-        state.setTimeoutTimestamp(max(g["last"] for g in groups) // 1000 + gap_us // 1000 + 1)
+        _expire_after(state, groups, gap_us)
         yield pd.DataFrame(out, columns=["customuerEmail", "session_id", "session_start",
                                          "last_order", "orders", "revenue", "version", "deleted"])
     return fn
