@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def evaluate_once(df: DataFrame) -> DataFrame:
-    """The same rows and columns, computed once each before later filters."""
-    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+def evaluate_once(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The same rows and columns, with ``columns`` computed once before later filters.
+
+    Only the named columns pass through the generator; the others stay
+    plain columns, so a query that needs few columns still reads only those.
+    """
+    rest = [c for c in df.columns if c not in columns]
+    once = F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in columns])))
+    return df.select(*[F.col(f"`{c}`") for c in rest], once).select(*[F.col(f"`{c}`") for c in df.columns])

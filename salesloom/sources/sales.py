@@ -49,7 +49,8 @@ def _typed_from_text(fields: dict[str, Column]) -> list[Column]:
 
 
 def _order_columns(df: DataFrame) -> DataFrame:
-    return evaluate_once(df.select(*LINEAGE_COLUMNS, *SALES_COLUMNS))
+    # Month filters and rule checks read these two; parse them once per row.
+    return evaluate_once(df.select(*LINEAGE_COLUMNS, *SALES_COLUMNS), ["saleDate", "malformed"])
 
 
 def parse_staging(staging: DataFrame) -> DataFrame:
