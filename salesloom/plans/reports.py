@@ -132,6 +132,7 @@ def sales_with_product_names(wh: Warehouse) -> DataFrame:
 def max_total_sales(wh: Warehouse, n: int = 5) -> DataFrame:
     """Up to n facts tied at the largest totalPrice, with product names."""
     top = wh.fact.agg(F.max("totalPrice").alias("_m"))
+    # A global aggregate: exactly one row.
     tied = wh.fact.join(F.broadcast(top), F.col("totalPrice") == F.col("_m"))
     joined = tied.join(wh.products.select("sku", "name"), "sku")
     return joined.orderBy(F.col("id").asc(), F.col("name").asc_nulls_first()).limit(n).select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesloom.functions.dates import wall_clock_instant, wall_clock_ntz
+from salesloom.operators.joins import broadcast_if_small
 from salesloom.schemas import MESSAGE_ID, TOPIC_SCHEMA
 from salesloom.streaming.orders import attach_location, orders_from_topic
 from salesloom.streaming.state import dedupe_messages, session_updates
@@ -105,8 +106,8 @@ def country_counts(orders: DataFrame, countries: DataFrame) -> DataFrame:
     aggregation (a stream-static broadcast join), so the grouping carries
     the coordinates along.
     """
-    coords = countries.select(F.col("country").alias("_country"), F.col("lat"), F.col("lon"))
-    joined = orders.join(F.broadcast(coords), orders["customerCountry"] == coords["_country"], "left")
+    coords = broadcast_if_small(countries.select(F.col("country").alias("_country"), F.col("lat"), F.col("lon")))
+    joined = orders.join(coords, orders["customerCountry"] == coords["_country"], "left")
     return joined.groupBy("customerCountry", "lat", "lon").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.col("totalPrice").cast("decimal(18,2)")).cast("double").alias("revenue"))
