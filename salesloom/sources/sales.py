@@ -79,7 +79,8 @@ _CSV_DDL = ", ".join(f"`{c}` STRING" for c in SALES_COLUMNS)
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """CSV export lines: header lines dropped, lines without 38 fields malformed."""
-    data = lines.where(~((F.col("line_no") == 1) | (F.col("line") == CSV_HEADER)))
+    header = F.coalesce(F.col("line_no") == 1, F.lit(False)) | (F.col("line") == CSV_HEADER)
+    data = lines.where(~header)
     ok = csv_field_count(F.col("line")) == len(SALES_COLUMNS)
     parsed = F.from_csv(F.col("line"), _CSV_DDL, {"escape": '"', "mode": "PERMISSIVE"})
     df = data.select("file_name", F.col("line_no").alias("position"), ok.alias("_ok"),
@@ -113,3 +114,34 @@ def parse_json_records(records: DataFrame) -> DataFrame:
         *_typed_from_text(fields),
         parse_epoch_millis(fields["saleDate"]).alias("saleDate"),
     ))
+
+
+def read_csv_export_files(spark, path: str) -> DataFrame:
+    """CSV export files on disk as (file_name, line_no, line) rows for :func:`parse_csv_lines`.
+
+    Lines are read as text, so a malformed line is kept and flagged rather
+    than breaking the read; line numbers are not known (null), so headers
+    are recognised by their text.
+    """
+    text = spark.read.text(path)
+    return text.select(F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("file_name"),
+                       F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+
+
+def read_json_array_files(spark, path: str) -> DataFrame:
+    """JSON export files holding one top-level array of sale objects, typed like the records.
+
+    ``multiLine`` reading parses each file whole, so such files are not split.
+    """
+    raw = spark.read.schema(SALES_TEXT_SCHEMA).option("multiLine", "true").json(path)
+    fields = {c: F.col(c) for c in SALES_COLUMNS}
+    fields["customerAge"] = normalize_number_text(fields["customerAge"])
+    return _order_columns(raw.select(
+        F.lit("json").alias("source"),
+        F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("file_name"),
+        F.lit(None).cast("bigint").alias("position"),
+        F.col("saleDate").alias("raw_sale_date"),
+        F.lit(False).alias("malformed"),
+        *_typed_from_text(fields),
+        parse_epoch_millis(fields["saleDate"]).alias("saleDate"),
+    ))

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from salesloom.functions.dates import wall_clock_instant, wall_clock_ntz
 from salesloom.operators.joins import broadcast_if_small
@@ -133,3 +134,35 @@ def customer_sessions(orders: DataFrame, gap_minutes: int = 30, lateness: str =
 
 def located_orders(orders: DataFrame, countries: DataFrame) -> DataFrame:
     return attach_location(orders, countries)
+
+
+def publish_messages(messages: DataFrame, sink: str = "parquet", path: str | None = None,
+                     options: dict | None = None) -> None:
+    """Publish keyed messages (key, value) to the order topic or a folder of message files.
+
+    ``sink="kafka"`` needs ``kafka.bootstrap.servers`` and ``topic`` in
+    ``options``; the broker assigns partitions by key.  A file sink appends
+    files with the topic's columns: the partition is a hash of the key (of
+    the value when the key is null) and offsets are distinct, continuing
+    after the folder's largest offset, so :func:`read_order_topic` can
+    stream them.
+    """
+    opts = dict(options or {})
+    if sink == "kafka":
+        messages.select("key", "value").write.format("kafka").options(**opts).save()
+        return
+    topic = opts.get("topic", "orders")
+    partitions = int(opts.get("partitions", "4"))
+    keyed = messages.select("key", "value").withColumn(
+        "partition", F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(partitions)).cast("int"))
+    from salesloom.operators.keys import with_sequential_ids
+    spark = messages.sparkSession
+    try:
+        start_at = spark.read.schema(TOPIC_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
+    except AnalysisException:
+        start_at = None
+    numbered = with_sequential_ids(keyed, "offset", 0 if start_at is None else start_at + 1)
+    out = numbered.select("key", "value", F.lit(topic).alias("topic"), "partition", "offset",
+                          F.localtimestamp().cast("timestamp_ntz").alias("timestamp"),
+                          F.lit(0).alias("timestampType"))
+    out.select(*[F.col(f.name).cast(f.dataType) for f in TOPIC_SCHEMA.fields]).write.mode("append").parquet(path)
