@@ -91,8 +91,9 @@ def attach_lookup_ids(products: DataFrame, lookups: DataFrame,
     """Replace each lookup value column by ``<dimension>ID`` (null-safe, exact)."""
     out = products
     for dim in dimensions:
-        ids = lookups.where(F.col("dimension") == dim).select(
-            F.col("id").alias(f"{dim}ID"), F.col("value").alias(f"_lv_{dim}"))
+        # A value stored under two ids resolves to the smaller one, never to two rows.
+        ids = lookups.where(F.col("dimension") == dim).groupBy(F.col("value").alias(f"_lv_{dim}")).agg(
+            F.min("id").alias(f"{dim}ID"))
         ids = broadcast_if_small(ids)
         out = out.join(ids, out[dim].eqNullSafe(ids[f"_lv_{dim}"]), "left").drop(f"_lv_{dim}", dim)
     return out
@@ -130,13 +131,17 @@ def resolve_fact_keys(measures: DataFrame, customers: DataFrame, dates: DataFram
     hot customer); dates and payment methods are broadcast after a size
     check.
     """
-    cust = customers.select("customerID", *[F.col(c).alias(f"_c_{c}") for c in CUSTOMER_COLUMNS])
+    # Each natural key resolves to one id (the smallest), so a member stored
+    # twice never multiplies facts.
+    cust = customers.groupBy(*[F.col(c).alias(f"_c_{c}") for c in CUSTOMER_COLUMNS]).agg(
+        F.min("customerID").alias("customerID"))
     out = measures.join(cust, null_safe_on(measures, cust, [(c, f"_c_{c}") for c in CUSTOMER_COLUMNS]),
                         "left").drop(*[f"_c_{c}" for c in CUSTOMER_COLUMNS])
-    dts = broadcast_if_small(dates.select("dateID", F.col("saleDate").alias("_d_saleDate")))
+    dts = broadcast_if_small(dates.groupBy(F.col("saleDate").alias("_d_saleDate")).agg(
+        F.min("dateID").alias("dateID")))
     out = out.join(dts, out["saleDate"].eqNullSafe(dts["_d_saleDate"]), "left").drop("_d_saleDate")
-    pm = broadcast_if_small(payment_methods.select(
-        F.col("id").alias("paymentMethodID"), F.col("value").alias("_p_value")))
+    pm = broadcast_if_small(payment_methods.groupBy(F.col("value").alias("_p_value")).agg(
+        F.min("id").alias("paymentMethodID")))
     out = out.join(pm, out["paymentMethod"].eqNullSafe(pm["_p_value"]), "left").drop("_p_value")
     return out
 

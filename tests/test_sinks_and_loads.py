@@ -104,3 +104,22 @@ def test_incremental_month_is_idempotent(spark, sf001):
     assert all(added == 0 for _, added in second.values()), second
     for t in snap_rows:
         assert sorted(map(tuple, spark.table(f"{db}.{t}").drop("id").collect()), key=repr) == snap_rows[t]
+
+
+def test_incremental_month_on_dirty_stored_tables(spark, odd):
+    db = "test_incremental_odd"
+    warehouse.adopt_warehouse(spark, read_warehouse(spark, odd), db, scratch_path(spark, "inc-odd"))
+    before = spark.table(f"{db}.dw_fact_sales").where(~F.col("saleMonth").eqNullSafe(F.lit("2023-07"))).count()
+    out = {r["table_name"]: r for r in jobs.load_incremental_month(spark, odd, database=db).collect()}
+    sales = clean.clean_month_sales(read_raw_sources(spark, odd), 2023, 7)
+    fact = spark.table(f"{db}.dw_fact_sales")
+    assert fact.where(F.col("saleMonth") == "2023-07").count() == sales.count()
+    assert fact.where(~F.col("saleMonth").eqNullSafe(F.lit("2023-07"))).count() == before
+    assert fact.groupBy("id").count().where("count > 1").count() == 0
+    month_skus = sales.select(F.col("sku").cast("string").alias("sku")).distinct()
+    products = spark.table(f"{db}.dw_products").join(month_skus, "sku", "left_semi")
+    latest = model.build_dim_products(sales, spark.table(f"{db}.dw_lookups"))
+    # Every stored row of a sku sold this month is now that month's version
+    # (identical repeated rows of an unchanged product may stay as they were).
+    assert products.subtract(latest).count() == 0
+    assert out["dw_fact_sales"]["rows_after"] == fact.count()
