@@ -114,3 +114,21 @@ def test_sample_is_reproducible_and_sized(spark, sf001):
     got = {r["month"]: r["n"] for r in a.groupBy("month").agg(F.count(F.lit(1)).alias("n")).collect()}
     for m, n in sizes.items():
         assert abs(got.get(m, 0) - 0.1 * n) <= 4 * math.sqrt(0.1 * 0.9 * n) + 1
+
+
+def test_identities_follow_long_chains(spark):
+    # Made-up customers for the test: a chain where each row shares an email with the next.
+    n = 40
+    rows = [(i, f"p{i}", 30, "female", f"c{i}", f"m{i}@x.test" if i % 2 else f"m{i - 1}@x.test")
+            for i in range(1, n + 1)]
+    rows = [(i, name, age, g, c, e) for (i, name, age, g, c, e) in rows]
+    # Odd rows also share a person key with the next odd row, linking the pairs into one chain.
+    rows = [(i, "same name" if i % 2 else name, age, g, "FR" if i % 2 else c, e)
+            for (i, name, age, g, c, e) in rows]
+    df = spark.createDataFrame(rows, "customerID long, customerName string, customerAge int, "
+                                     "customerGender string, customerCountry string, customuerEmail string")
+    from salesloom.sources.tables import Warehouse
+    wh = Warehouse(fact=df, products=df, customers=df, dates=df, lookups=df)
+    got = {r["customerID"]: (r["entity_id"], r["entity_size"]) for r in
+           cust_plans.resolve_customer_identities(wh).collect()}
+    assert set(got.values()) == {(1, n)}
