@@ -13,7 +13,8 @@ from tests.conftest import data_root, duck_views
 SQL = Path(__file__).resolve().parents[1] / "salesloom" / "plans" / "sql"
 
 BATCH = ["clean_month_sales", "count_by_source", "cross_source_duplicates", "build_lookup_dims",
-         "build_dim_customers", "build_dim_date", "build_dim_products", "customer_history_scd2"]
+         "build_dim_customers", "build_dim_date", "build_dim_products", "customer_history_scd2",
+         "quarantine_bad_sales", "parse_sale_dates"]
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
