@@ -38,6 +38,14 @@ def test_decode_matches_reference_sql(spark):
         assert_same_rows(actual, expected)
 
 
+def test_type_matches_reference_sql(spark):
+    for name in ("sf0.01", "odd"):
+        folder = str(data_root() / name)
+        actual = _flat(rows_of_spark(jobs.type_order_messages(spark, folder)))
+        expected = _flat(rows_of_duck(duck_views(folder), (SQL / "type_order_messages.sql").read_text()))
+        assert_same_rows(actual, expected)
+
+
 def test_enrich_location_matches_reference_sql(spark):
     for name in ("sf0.01", "odd"):
         folder = str(data_root() / name)
