@@ -101,3 +101,16 @@ def test_top_rated_model_beats_majority_on_held_out(spark):
     assert acc >= max(base, 1 - base) - 0.02
     scored = jobs.predict_top_rated(spark, str(data_root() / "sf0.01"))
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_catalogue_queries_match_reference_sql(spark):
+    from pathlib import Path
+    from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
+    from tests.conftest import data_root, duck_views
+    sql = Path(__file__).resolve().parents[1] / "salesloom" / "plans" / "sql"
+    for name in ("sf0.01", "odd"):
+        folder = str(data_root() / name)
+        for query in ("extract_catalogue_products", "catalogue_price_history"):
+            actual = rows_of_spark(getattr(jobs, query)(spark, folder))
+            expected = rows_of_duck(duck_views(folder), (sql / f"{query}.sql").read_text())
+            assert_same_rows(actual, expected)
