@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.cleaning import (discount_percent, integer_text_to_int,
                                           strip_unicode_whitespace)
-from salesloom.functions.dates import in_month
+from salesloom.functions.dates import format_year_month, in_month
 from salesloom.schemas import SALES_COLUMNS
 from salesloom.session import materialize
 from salesloom.sources.sales import parse_csv_lines, parse_json_records, parse_staging
@@ -163,8 +163,6 @@ def export_lateness(raw: RawSources) -> DataFrame:
     month arrived late.  ``months_late`` is the gap in calendar months
     (null when the file name carries no month or the row has no sale time).
     """
-    from salesloom.functions.dates import format_year_month
-
     parts = [df for name, df in parsed_sources(raw).items() if name != "staging"]
     rows = reduce(DataFrame.unionByName, parts).where(~F.col("malformed"))
     file_month = F.nullif(F.regexp_extract("file_name", _FILE_MONTH, 1), F.lit(""))
