@@ -292,7 +292,7 @@ def build_fact_sales(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
     sales = clean.clean_month_sales(read_raw_sources(spark, folder), year, month)
     lookups = model.build_lookup_dims(sales)
     return model.build_fact_sales(sales, model.build_dim_customers(sales),
-                                  model.build_dim_date(sales, parts=False), lookups)
+                                  model.build_dim_date(sales, parts=False), lookups, unique_keys=True)
 
 
 # ---------------------------------------------------------------- catalogue

@@ -123,22 +123,28 @@ def fact_measures(sales: DataFrame) -> DataFrame:
 
 
 def resolve_fact_keys(measures: DataFrame, customers: DataFrame, dates: DataFrame,
-                      payment_methods: DataFrame) -> DataFrame:
+                      payment_methods: DataFrame, unique_keys: bool = False) -> DataFrame:
     """Swap natural keys for surrogate keys with null-safe left joins.
 
     ``payment_methods`` has columns (id, value).  The customer dimension
     grows with the data, so its join is left to the planner (AQE splits a
     hot customer); dates and payment methods are broadcast after a size
-    check.
+    check.  Unless ``unique_keys`` says the dimensions hold each natural
+    key once (as freshly built ones do), each key resolves to its smallest
+    id, so a member stored twice never multiplies facts.
     """
-    # Each natural key resolves to one id (the smallest), so a member stored
-    # twice never multiplies facts.
-    cust = customers.groupBy(*[F.col(c).alias(f"_c_{c}") for c in CUSTOMER_COLUMNS]).agg(
-        F.min("customerID").alias("customerID"))
+    if unique_keys:
+        cust = customers.select("customerID", *[F.col(c).alias(f"_c_{c}") for c in CUSTOMER_COLUMNS])
+    else:
+        cust = customers.groupBy(*[F.col(c).alias(f"_c_{c}") for c in CUSTOMER_COLUMNS]).agg(
+            F.min("customerID").alias("customerID"))
     out = measures.join(cust, null_safe_on(measures, cust, [(c, f"_c_{c}") for c in CUSTOMER_COLUMNS]),
                         "left").drop(*[f"_c_{c}" for c in CUSTOMER_COLUMNS])
-    dts = broadcast_if_small(dates.groupBy(F.col("saleDate").alias("_d_saleDate")).agg(
-        F.min("dateID").alias("dateID")))
+    if unique_keys:
+        dts = broadcast_if_small(dates.select("dateID", F.col("saleDate").alias("_d_saleDate")))
+    else:
+        dts = broadcast_if_small(dates.groupBy(F.col("saleDate").alias("_d_saleDate")).agg(
+            F.min("dateID").alias("dateID")))
     out = out.join(dts, out["saleDate"].eqNullSafe(dts["_d_saleDate"]), "left").drop("_d_saleDate")
     pm = broadcast_if_small(payment_methods.groupBy(F.col("value").alias("_p_value")).agg(
         F.min("id").alias("paymentMethodID")))
@@ -147,10 +153,13 @@ def resolve_fact_keys(measures: DataFrame, customers: DataFrame, dates: DataFram
 
 
 def build_fact_sales(sales: DataFrame, customers: DataFrame, dates: DataFrame,
-                     lookups: DataFrame, first_id: Column | int = 1) -> DataFrame:
-    """One fact per cleaned sale with surrogate keys, ids from ``first_id``."""
+                     lookups: DataFrame, first_id: Column | int = 1, unique_keys: bool = False) -> DataFrame:
+    """One fact per cleaned sale with surrogate keys, ids from ``first_id``.
+
+    ``unique_keys`` states that the dimensions hold each natural key once.
+    """
     pm = lookups.where(F.col("dimension") == "paymentMethod").select("id", "value")
-    keyed = resolve_fact_keys(fact_measures(sales), customers, dates, pm)
+    keyed = resolve_fact_keys(fact_measures(sales), customers, dates, pm, unique_keys)
     keyed = keyed.withColumn("saleMonth", format_year_month("saleDate"))
     with_ids = with_sequential_ids(keyed, "id", first_id)
     return with_ids.select(

@@ -87,7 +87,7 @@ def load_warehouse_month(spark: SparkSession, raw: RawSources, year: int, month:
     stored_customers = spark.table(_t(database, "dim_customers")).withColumn(
         "customuerEmail", decrypt_text("customuerEmail", key))
     stored_dates = spark.table(_t(database, "dim_date")).select("dateID", "saleDate")
-    fact = model.build_fact_sales(sales, stored_customers, stored_dates, stored_lookups)
+    fact = model.build_fact_sales(sales, stored_customers, stored_dates, stored_lookups, unique_keys=True)
     write_table(fact, _t(database, "fact_sales"), FACT_MONTH_SCHEMA, partition_by=["saleMonth"])
     names = [*WAREHOUSE_LOOKUP_TABLES.values(), "dim_customers", "dim_date", "dim_products", "fact_sales"]
     return counts_of(spark, {n: _t(database, n) for n in names})

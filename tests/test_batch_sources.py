@@ -52,3 +52,29 @@ def test_export_lateness_matches_brute_force(spark, sf001):
     got = {(r["source"], r["file_month"], r["sale_month"]): r["rows"]
            for r in jobs.export_lateness(spark, sf001).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_fact_joins_back_to_the_cleaned_month(spark, folder_name):
+    from pyspark.sql import functions as F
+    from salesloom.plans import clean as clean_plan
+    from salesloom.plans import model
+    from salesloom.sources.tables import read_raw_sources
+    folder = str(data_root() / folder_name)
+    sales = clean_plan.clean_month_sales(read_raw_sources(spark, folder), 2023, 7)
+    customers = model.build_dim_customers(sales)
+    dates = model.build_dim_date(sales, parts=False)
+    lookups = model.build_lookup_dims(sales)
+    fact = model.build_fact_sales(sales, customers, dates, lookups, unique_keys=True)
+    n = sales.count()
+    ids = fact.agg(F.min("id"), F.max("id"), F.count_distinct("id"), F.count(F.lit(1))).first()
+    assert tuple(ids) == (1, n, n, n)
+    pm = lookups.where("dimension = 'paymentMethod'").select(F.col("id").alias("paymentMethodID"),
+                                                              F.col("value").alias("paymentMethod"))
+    back = fact.join(customers, "customerID", "left").join(dates, "dateID", "left").join(pm, "paymentMethodID", "left")
+    cols = ["sku", "regularPrice", "salePrice", "shippingCost", "quantitySold", "totalPrice", "discount",
+            "customerName", "customerAge", "customerGender", "customuerEmail", "customerCountry", "saleDate",
+            "paymentMethod"]
+    want = sales.withColumn("sku", F.col("sku").cast("string")).select(*cols)
+    got = back.select(*cols)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
