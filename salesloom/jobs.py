@@ -175,7 +175,7 @@ def resolve_customer_identities(spark: SparkSession, folder: str) -> DataFrame:
 def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 history of customer attributes keyed by email."""
     raw = read_raw_sources(spark, folder)
-    return customers.customer_history_scd2(clean.clean_rows(clean.all_source_months(spark, raw)))
+    return customers.customer_history_scd2(clean.clean_rows(clean.all_source_months(raw)))
 
 
 # ---------------------------------------------------------------- estimates

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.cleaning import (discount_percent, integer_text_to_int,
@@ -139,7 +139,7 @@ def sale_times(raw: RawSources) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def all_source_months(spark: SparkSession, raw: RawSources) -> DataFrame:
+def all_source_months(raw: RawSources) -> DataFrame:
     """Readable rows of every source that fall in some month, repeats kept."""
     parts = [df.where(~F.col("malformed") & F.col("saleDate").isNotNull())
              for df in parsed_sources(raw).values()]
