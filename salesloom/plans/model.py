@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.cleaning import flag_to_int
 from salesloom.functions.dates import format_year_month, parse_iso_timestamp
-from salesloom.operators.joins import broadcast_if_small, null_safe_on
+from salesloom.operators.joins import (DEFAULT_HOT_ROWS, broadcast_if_small,
+                                      split_hot_keys_join)
 from salesloom.operators.keys import asc_nulls_first, with_dense_ids, with_sequential_ids
 from salesloom.schemas import (CUSTOMER_COLUMNS, DIM_PRODUCT_COLUMNS, FLAG_COLUMNS,
                                LOOKUP_DIMENSIONS, PRODUCT_COLUMNS, PRODUCT_LOOKUPS)
@@ -123,7 +124,8 @@ def fact_measures(sales: DataFrame) -> DataFrame:
 
 
 def resolve_fact_keys(measures: DataFrame, customers: DataFrame, dates: DataFrame,
-                      payment_methods: DataFrame, unique_keys: bool = False) -> DataFrame:
+                      payment_methods: DataFrame, unique_keys: bool = False,
+                      hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Swap natural keys for surrogate keys with null-safe left joins.
 
     ``payment_methods`` has columns (id, value).  The customer dimension
@@ -138,8 +140,9 @@ def resolve_fact_keys(measures: DataFrame, customers: DataFrame, dates: DataFram
     else:
         cust = customers.groupBy(*[F.col(c).alias(f"_c_{c}") for c in CUSTOMER_COLUMNS]).agg(
             F.min("customerID").alias("customerID"))
-    out = measures.join(cust, null_safe_on(measures, cust, [(c, f"_c_{c}") for c in CUSTOMER_COLUMNS]),
-                        "left").drop(*[f"_c_{c}" for c in CUSTOMER_COLUMNS])
+    # A customer holding a large share of the month's sales is joined map-side.
+    out = split_hot_keys_join(measures, cust, [(c, f"_c_{c}") for c in CUSTOMER_COLUMNS], "left",
+                              hot_rows).drop(*[f"_c_{c}" for c in CUSTOMER_COLUMNS])
     if unique_keys:
         dts = broadcast_if_small(dates.select("dateID", F.col("saleDate").alias("_d_saleDate")))
     else:
@@ -153,13 +156,15 @@ def resolve_fact_keys(measures: DataFrame, customers: DataFrame, dates: DataFram
 
 
 def build_fact_sales(sales: DataFrame, customers: DataFrame, dates: DataFrame,
-                     lookups: DataFrame, first_id: Column | int = 1, unique_keys: bool = False) -> DataFrame:
+                     lookups: DataFrame, first_id: Column | int = 1, unique_keys: bool = False,
+                     hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """One fact per cleaned sale with surrogate keys, ids from ``first_id``.
 
-    ``unique_keys`` states that the dimensions hold each natural key once.
+    ``unique_keys`` states that the dimensions hold each natural key once;
+    customers with at least ``hot_rows`` sales are keyed map-side.
     """
     pm = lookups.where(F.col("dimension") == "paymentMethod").select("id", "value")
-    keyed = resolve_fact_keys(fact_measures(sales), customers, dates, pm, unique_keys)
+    keyed = resolve_fact_keys(fact_measures(sales), customers, dates, pm, unique_keys, hot_rows)
     keyed = keyed.withColumn("saleMonth", format_year_month("saleDate"))
     with_ids = with_sequential_ids(keyed, "id", first_id)
     return with_ids.select(

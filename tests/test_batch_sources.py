@@ -54,8 +54,9 @@ def test_export_lateness_matches_brute_force(spark, sf001):
     assert got == expected
 
 
+@pytest.mark.parametrize("hot_rows", [1_000_000, 3])
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_fact_joins_back_to_the_cleaned_month(spark, folder_name):
+def test_fact_joins_back_to_the_cleaned_month(spark, folder_name, hot_rows):
     from pyspark.sql import functions as F
     from salesloom.plans import clean as clean_plan
     from salesloom.plans import model
@@ -65,7 +66,7 @@ def test_fact_joins_back_to_the_cleaned_month(spark, folder_name):
     customers = model.build_dim_customers(sales)
     dates = model.build_dim_date(sales, parts=False)
     lookups = model.build_lookup_dims(sales)
-    fact = model.build_fact_sales(sales, customers, dates, lookups, unique_keys=True)
+    fact = model.build_fact_sales(sales, customers, dates, lookups, unique_keys=True, hot_rows=hot_rows)
     n = sales.count()
     ids = fact.agg(F.min("id"), F.max("id"), F.count_distinct("id"), F.count(F.lit(1))).first()
     assert tuple(ids) == (1, n, n, n)
