@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.cleaning import money_sum
 from salesloom.functions.dates import format_year_month
-from salesloom.operators.joins import broadcast_if_small
+from salesloom.operators.joins import broadcast_if_small, split_hot_keys_join
 from salesloom.schemas import FACT_COLUMNS
 from salesloom.sources.tables import Warehouse
 
@@ -123,8 +123,14 @@ def sales_by_total_desc(wh: Warehouse) -> DataFrame:
 
 
 def sales_with_product_names(wh: Warehouse) -> DataFrame:
-    """Each fact joined to its product rows, by salePrice descending."""
-    joined = wh.fact.join(wh.products.select("sku", "name"), "sku")
+    """Each fact joined to its product rows, by salePrice descending.
+
+    Row-level output cannot be pre-aggregated, so a sku holding a large
+    share of the facts is joined map-side (``split_hot_keys_join``).
+    """
+    facts = wh.fact.where(F.col("sku").isNotNull()).select("id", "sku", "quantitySold", "salePrice", "totalPrice")
+    products = wh.products.where(F.col("sku").isNotNull()).select(F.col("sku").alias("_p_sku"), "name")
+    joined = split_hot_keys_join(facts, products, [("sku", "_p_sku")], "inner")
     return joined.select("id", "name", "quantitySold", "salePrice", "totalPrice").orderBy(
         F.col("salePrice").desc_nulls_last(), F.col("id").asc(), F.col("name").asc_nulls_first())
 
