@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A cast alone also takes type suffixes, as in 42d.
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -17,16 +21,12 @@ def strip_unicode_whitespace(col: Column | str) -> Column:
 
 def integer_text_to_int(col: Column | str) -> Column:
     """Integer-valued numeric text (``42``, ``42.0``) to int; other text null."""
-    num = _c(col).try_cast("double")
+    text = _c(col).cast("string")
+    num = F.when(text.rlike(_NUMBER), text).try_cast("double")
     ok = num.isNotNull() & ~F.isnan(num) & (num == F.round(num, 0))
     return F.when(ok, num.try_cast("int"))
 
 
-def is_integer_text(col: Column | str) -> Column:
-    """True for text that reads as an integer-valued number."""
-    return integer_text_to_int(col).isNotNull()
-
-
 def normalize_number_text(col: Column | str) -> Column:
     """JSON number text of an integral value as plain integer digits (``43.0`` -> ``43``)."""
     text = _c(col)

@@ -8,6 +8,8 @@ logic.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -362,11 +364,14 @@ def parse_sale_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loads and exports
 
-def _fresh_key() -> Column:
-    """A random AES-256 key for a run that does not keep its ciphertexts."""
-    import secrets
+def secret_key(spark: SparkSession, key: bytes) -> Column:
+    """An AES key (16, 24 or 32 bytes) as a column that does not show it in plans or event logs."""
+    return spark.createDataFrame([(bytearray(key),)], "key binary").scalar()
 
-    return F.lit(bytearray(secrets.token_bytes(32)))
+
+def _fresh_key(spark: SparkSession) -> Column:
+    """A random AES-256 key for a run that does not keep its ciphertexts."""
+    return secret_key(spark, secrets.token_bytes(32))
 
 
 def _db(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -381,7 +386,7 @@ def load_warehouse_month(spark: SparkSession, folder: str, year: int = DEFAULT_Y
     """Clean one month and write the eleven-table warehouse, dimensions first."""
     db, loc = (database, location) if database else _db(spark, "warehouse")
     return warehouse.load_warehouse_month(spark, read_raw_sources(spark, folder), year, month, db,
-                                          key if key is not None else _fresh_key(), loc)
+                                          key if key is not None else _fresh_key(spark), loc)
 
 
 def load_data_mart(spark: SparkSession, folder: str, database: str | None = None,
@@ -397,7 +402,7 @@ def run_monthly_batch(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
     wdb, wloc = _db(spark, "warehouse")
     mdb, mloc = _db(spark, "mart")
     return warehouse.run_monthly_batch(spark, read_raw_sources(spark, folder), year, month, wdb, mdb,
-                                       key if key is not None else _fresh_key(), wloc, mloc)
+                                       key if key is not None else _fresh_key(spark), wloc, mloc)
 
 
 def load_incremental_month(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
@@ -431,7 +436,7 @@ def write_clustered_tables(spark: SparkSession, folder: str, path: str | None =
 
 def encrypt_emails(spark: SparkSession, folder: str, key: Column | None = None) -> DataFrame:
     """Every customer with the email replaced by its randomised ciphertext text."""
-    key = key if key is not None else _fresh_key()
+    key = key if key is not None else _fresh_key(spark)
     return privacy.encrypt_emails(read_table(spark, folder, "dw_customers"), key)
 
 

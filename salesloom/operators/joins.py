@@ -1,61 +1,12 @@
-"""Join helpers: null-safe keys and size-checked broadcasts."""
+"""Null-safe join keys."""
 
 from __future__ import annotations
 
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest side, in rows, that a join broadcasts after checking its size.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
     """Join condition equating each (left, right) column pair, null matching null."""
     return reduce(lambda a, b: a & b, [left[l].eqNullSafe(right[r]) for l, r in pairs])
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
-
-    Larger inputs are returned unhinted, so the planner falls back to a
-    shuffle join (and AQE may still switch strategies at run time).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-# Left-side rows per key from which a key is joined apart from the shuffle.
-DEFAULT_HOT_ROWS = 1_000_000
-
-
-def split_hot_keys_join(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]],
-                        how: str = "left", hot_rows: int = DEFAULT_HOT_ROWS,
-                        max_hot_keys: int = 10_000) -> DataFrame:
-    """Null-safe join where a few keys may hold a large share of ``left``.
-
-    Keys with at least ``hot_rows`` left rows are found with one partial
-    aggregation; their right rows (a few per key) are broadcast and joined
-    map-side, and all other rows take the planner's shuffle join.  Without
-    hot keys, or with more than ``max_hot_keys`` of them, this is the plain
-    join (where AQE may still split skewed partitions).
-    """
-    lkeys = [l for l, _ in pairs]
-    counts = left.groupBy(*lkeys).agg(F.count(F.lit(1)).alias("_hk_n"))
-    hot = counts.where(F.col("_hk_n") >= hot_rows).select(*[F.col(l).alias(f"_hk_{l}") for l in lkeys])
-    n_hot = hot.limit(max_hot_keys + 1).count()
-    if n_hot == 0 or n_hot > max_hot_keys:
-        return left.join(right, null_safe_on(left, right, pairs), how)
-    hot = F.broadcast(hot)
-
-    def on_hot(df: DataFrame, cols: list[str]) -> Column:
-        return reduce(lambda a, b: a & b, [df[c].eqNullSafe(hot[f"_hk_{l}"]) for c, l in zip(cols, lkeys)])
-
-    left_hot = left.join(hot, on_hot(left, lkeys), "left_semi")
-    left_cold = left.join(hot, on_hot(left, lkeys), "left_anti")
-    right_hot = F.broadcast(right.join(hot, on_hot(right, [r for _, r in pairs]), "left_semi"))
-    joined_hot = left_hot.join(right_hot, null_safe_on(left_hot, right_hot, pairs), how)
-    joined_cold = left_cold.join(right, null_safe_on(left_cold, right, pairs), how)
-    return joined_hot.unionByName(joined_cold)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import format_year_month
-from salesloom.operators.joins import broadcast_if_small
 from salesloom.schemas import FACT_COLUMNS
 from salesloom.sinks.tables import write_clustered
 from salesloom.sources.tables import Warehouse
@@ -14,7 +13,7 @@ from salesloom.sources.tables import Warehouse
 
 def fact_with_sale_month(wh: Warehouse) -> DataFrame:
     """Facts plus ``saleMonth`` of their date (the earliest instant of an id stored twice)."""
-    dates = broadcast_if_small(wh.dates.groupBy("dateID").agg(F.min("saleDate").alias("_sd")))
+    dates = wh.dates.groupBy("dateID").agg(F.min("saleDate").alias("_sd"))
     return wh.fact.join(dates, "dateID", "left").select(*FACT_COLUMNS, format_year_month("_sd").alias("saleMonth"))
 
 

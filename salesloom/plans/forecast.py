@@ -31,7 +31,8 @@ def forecast_department_quantity(wh: Warehouse) -> DataFrame:
                 "history_months bigint, last_quantity bigint, trend_per_month double")
     spans = monthly.groupBy("department").agg(F.min("m").alias("m0"))
     grid = spans.select("department", F.explode(F.sequence("m0", F.lit(latest))).alias("m"))
-    full = grid.join(monthly, ["department", "m"], "left").select(
+    known = monthly.select(F.col("department").alias("_d"), F.col("m").alias("_m"), "q")
+    full = grid.join(known, F.col("department").eqNullSafe(F.col("_d")) & (F.col("m") == F.col("_m")), "left").select(
         "department", "m", F.coalesce("q", F.lit(0)).cast("double").alias("q"))
     target = latest + 1
     fit = full.groupBy("department").agg(

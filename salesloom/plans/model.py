@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.cleaning import flag_to_int
 from salesloom.functions.dates import format_year_month, parse_iso_timestamp
-from salesloom.operators.joins import (DEFAULT_HOT_ROWS, broadcast_if_small,
-                                      split_hot_keys_join)
+from salesloom.operators.joins import null_safe_on
 from salesloom.operators.keys import asc_nulls_first, with_dense_ids, with_sequential_ids
 from salesloom.schemas import (CUSTOMER_COLUMNS, DIM_PRODUCT_COLUMNS, FLAG_COLUMNS,
                                LOOKUP_DIMENSIONS, PRODUCT_COLUMNS, PRODUCT_LOOKUPS)
@@ -95,7 +94,7 @@ def attach_lookup_ids(products: DataFrame, lookups: DataFrame,
         # A value stored under two ids resolves to the smaller one, never to two rows.
         ids = lookups.where(F.col("dimension") == dim).groupBy(F.col("value").alias(f"_lv_{dim}")).agg(
             F.min("id").alias(f"{dim}ID"))
-        ids = broadcast_if_small(ids)
+        ids = ids
         out = out.join(ids, out[dim].eqNullSafe(ids[f"_lv_{dim}"]), "left").drop(f"_lv_{dim}", dim)
     return out
 
@@ -124,14 +123,12 @@ def fact_measures(sales: DataFrame) -> DataFrame:
 
 
 def resolve_fact_keys(measures: DataFrame, customers: DataFrame, dates: DataFrame,
-                      payment_methods: DataFrame, unique_keys: bool = False,
-                      hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                      payment_methods: DataFrame, unique_keys: bool = False) -> DataFrame:
     """Swap natural keys for surrogate keys with null-safe left joins.
 
     ``payment_methods`` has columns (id, value).  The customer dimension
     grows with the data, so its join is left to the planner (AQE splits a
-    hot customer); dates and payment methods are broadcast after a size
-    check.  Unless ``unique_keys`` says the dimensions hold each natural
+    hot customer), as are the others.  Unless ``unique_keys`` says the dimensions hold each natural
     key once (as freshly built ones do), each key resolves to its smallest
     id, so a member stored twice never multiplies facts.
     """
@@ -140,31 +137,28 @@ def resolve_fact_keys(measures: DataFrame, customers: DataFrame, dates: DataFram
     else:
         cust = customers.groupBy(*[F.col(c).alias(f"_c_{c}") for c in CUSTOMER_COLUMNS]).agg(
             F.min("customerID").alias("customerID"))
-    # A customer holding a large share of the month's sales is joined map-side.
-    out = split_hot_keys_join(measures, cust, [(c, f"_c_{c}") for c in CUSTOMER_COLUMNS], "left",
-                              hot_rows).drop(*[f"_c_{c}" for c in CUSTOMER_COLUMNS])
+    same = null_safe_on(measures, cust, [(c, f"_c_{c}") for c in CUSTOMER_COLUMNS])
+    out = measures.join(cust, same, "left").drop(*[f"_c_{c}" for c in CUSTOMER_COLUMNS])
     if unique_keys:
-        dts = broadcast_if_small(dates.select("dateID", F.col("saleDate").alias("_d_saleDate")))
+        dts = dates.select("dateID", F.col("saleDate").alias("_d_saleDate"))
     else:
-        dts = broadcast_if_small(dates.groupBy(F.col("saleDate").alias("_d_saleDate")).agg(
-            F.min("dateID").alias("dateID")))
+        dts = dates.groupBy(F.col("saleDate").alias("_d_saleDate")).agg(
+            F.min("dateID").alias("dateID"))
     out = out.join(dts, out["saleDate"].eqNullSafe(dts["_d_saleDate"]), "left").drop("_d_saleDate")
-    pm = broadcast_if_small(payment_methods.groupBy(F.col("value").alias("_p_value")).agg(
-        F.min("id").alias("paymentMethodID")))
+    pm = payment_methods.groupBy(F.col("value").alias("_p_value")).agg(
+        F.min("id").alias("paymentMethodID"))
     out = out.join(pm, out["paymentMethod"].eqNullSafe(pm["_p_value"]), "left").drop("_p_value")
     return out
 
 
 def build_fact_sales(sales: DataFrame, customers: DataFrame, dates: DataFrame,
-                     lookups: DataFrame, first_id: Column | int = 1, unique_keys: bool = False,
-                     hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                     lookups: DataFrame, first_id: Column | int = 1, unique_keys: bool = False) -> DataFrame:
     """One fact per cleaned sale with surrogate keys, ids from ``first_id``.
 
-    ``unique_keys`` states that the dimensions hold each natural key once;
-    customers with at least ``hot_rows`` sales are keyed map-side.
+    ``unique_keys`` states that the dimensions hold each natural key once.
     """
     pm = lookups.where(F.col("dimension") == "paymentMethod").select("id", "value")
-    keyed = resolve_fact_keys(fact_measures(sales), customers, dates, pm, unique_keys, hot_rows)
+    keyed = resolve_fact_keys(fact_measures(sales), customers, dates, pm, unique_keys)
     keyed = keyed.withColumn("saleMonth", format_year_month("saleDate"))
     with_ids = with_sequential_ids(keyed, "id", first_id)
     return with_ids.select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.cleaning import money_sum
 from salesloom.functions.dates import format_year_month
-from salesloom.operators.joins import broadcast_if_small, split_hot_keys_join
+from salesloom.operators.joins import null_safe_on
 from salesloom.schemas import FACT_COLUMNS
 from salesloom.sources.tables import Warehouse
 
@@ -28,7 +28,7 @@ def _last(col: str) -> Column:
 def fact_with_month(wh: Warehouse, fact: DataFrame | None = None) -> DataFrame:
     """Facts with ``saleDate`` and ``month`` (yyyy-MM) of their dateID; null if unknown."""
     fact = wh.fact if fact is None else fact
-    dates = broadcast_if_small(wh.dates.select("dateID", "saleDate"))
+    dates = wh.dates.select("dateID", "saleDate")
     joined = fact.join(dates, "dateID", "left")
     return joined.withColumn("month", format_year_month("saleDate"))
 
@@ -125,12 +125,12 @@ def sales_by_total_desc(wh: Warehouse) -> DataFrame:
 def sales_with_product_names(wh: Warehouse) -> DataFrame:
     """Each fact joined to its product rows, by salePrice descending.
 
-    Row-level output cannot be pre-aggregated, so a sku holding a large
-    share of the facts is joined map-side (``split_hot_keys_join``).
+    Row-level output cannot be pre-aggregated; Spark splits the partition of
+    a sku that holds a large share of the facts.
     """
     facts = wh.fact.where(F.col("sku").isNotNull()).select("id", "sku", "quantitySold", "salePrice", "totalPrice")
     products = wh.products.where(F.col("sku").isNotNull()).select(F.col("sku").alias("_p_sku"), "name")
-    joined = split_hot_keys_join(facts, products, [("sku", "_p_sku")], "inner")
+    joined = facts.join(products, F.col("sku") == F.col("_p_sku"))
     return joined.select("id", "name", "quantitySold", "salePrice", "totalPrice").orderBy(
         F.col("salePrice").desc_nulls_last(), F.col("id").asc(), F.col("name").asc_nulls_first())
 
@@ -181,7 +181,7 @@ def revenue_by_department_month(wh: Warehouse) -> DataFrame:
     products = current_product_attributes(wh).select("sku", "departmentID")
     dept = lookup_values(wh, "department").select(
         F.col("id").alias("departmentID"), F.col("value").alias("department"))
-    joined = per_sku.join(products, "sku", "left").join(broadcast_if_small(dept), "departmentID", "left")
+    joined = per_sku.join(products, "sku", "left").join(dept, "departmentID", "left")
     return joined.groupBy("month", "department").agg(
         F.sum("_n").cast("bigint").alias("sales"),
         F.sum("_q").cast("bigint").alias("quantity"),
@@ -192,7 +192,7 @@ def revenue_by_payment_month(wh: Warehouse) -> DataFrame:
     """Sales and revenue per (month, payment method)."""
     pm = lookup_values(wh, "paymentMethod").select(
         F.col("id").alias("paymentMethodID"), F.col("value").alias("paymentMethod"))
-    joined = fact_with_month(wh).join(broadcast_if_small(pm), "paymentMethodID", "left")
+    joined = fact_with_month(wh).join(pm, "paymentMethodID", "left")
     return joined.groupBy("month", "paymentMethod").agg(
         F.count(F.lit(1)).cast("bigint").alias("sales"), _money().alias("revenue"))
 
@@ -232,7 +232,7 @@ def top_genres_per_month(wh: Warehouse, k: int = 3) -> DataFrame:
                                               F.col("value").alias("genre"))
     per_sku = fact_with_month(wh).where(F.col("month").isNotNull()).groupBy("month", "sku").agg(
         F.sum(F.col("totalPrice").cast("decimal(18,2)")).alias("_r"))
-    joined = per_sku.join(products, "sku").join(broadcast_if_small(genre), "genreID")
+    joined = per_sku.join(products, "sku").join(genre, "genreID")
     revenue = joined.where(F.col("genre").isNotNull()).groupBy("month", "genre").agg(
         F.sum("_r").cast("double").alias("revenue"))
     # One row per (month, genre): each month's window is bounded by its genres.

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from salesloom.functions.crypto import decrypt_text, encrypt_text
 from salesloom.functions.dates import format_year_month
-from salesloom.operators.joins import broadcast_if_small, null_safe_on
+from salesloom.operators.joins import null_safe_on
 from salesloom.operators.keys import asc_nulls_first, with_dense_ids
 from salesloom.plans import model
 from salesloom.plans.clean import clean_month_sales
@@ -147,7 +147,7 @@ def adopt_warehouse(spark: SparkSession, wh: Warehouse, database: str, location:
     write_table(wh.products, _t(database, "dw_products"), DIM_PRODUCT_SCHEMA)
     write_table(wh.customers, _t(database, "dw_customers"), DIM_CUSTOMER_SCHEMA)
     write_table(wh.dates, _t(database, "dw_dates"), DIM_DATE_SCHEMA)
-    dates = broadcast_if_small(wh.dates.groupBy("dateID").agg(F.min("saleDate").alias("_sd")))
+    dates = wh.dates.groupBy("dateID").agg(F.min("saleDate").alias("_sd"))
     fact = wh.fact.join(dates, "dateID", "left").withColumn("saleMonth", format_year_month("_sd"))
     write_table(fact, _t(database, "dw_fact_sales"), FACT_MONTH_SCHEMA, partition_by=["saleMonth"])
 

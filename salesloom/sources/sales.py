@@ -19,6 +19,7 @@ from salesloom.operators.barrier import evaluate_once
 from salesloom.functions.cleaning import normalize_number_text, shipping_cost_value
 from salesloom.functions.dates import (parse_epoch_millis, parse_french_sale_date,
                                        parse_iso_sale_date)
+from salesloom.functions.json_text import parse_json_object
 from salesloom.schemas import SALES_COLUMNS, SALES_TEXT_SCHEMA, SOURCE_ROW_SCHEMA, STAGING_SCHEMA
 
 LINEAGE_COLUMNS = ["source", "file_name", "position", "raw_sale_date", "malformed"]
@@ -27,7 +28,7 @@ CSV_HEADER = ",".join(SALES_COLUMNS)
 
 # A well-formed quoted CSV field: starts after a comma (or the line start),
 # doubles inner quotes and ends before a comma (or the line end).
-_QUOTED_FIELD = r'(?<=^|,)"(?:[^"]|"")*"(?=,|$)'
+_QUOTED_FIELD = r'(?<=^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
 
 
 def _typed_from_text(fields: dict[str, Column]) -> list[Column]:
@@ -95,16 +96,11 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     ))
 
 
-_JSON_SCHEMA = SALES_TEXT_SCHEMA.add("_corrupt_record", "string")
-
-
 def parse_json_records(records: DataFrame) -> DataFrame:
     """JSON export records: epoch-millisecond sale times; invalid objects malformed."""
-    parsed = F.from_json(F.col("record"), _JSON_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    df = records.select("file_name", F.col("record_no").alias("position"), parsed.alias("_r"))
-    ok = F.col("_r").isNotNull() & F.col("_r._corrupt_record").isNull()
-    df = df.select("*", ok.alias("_ok"))
+    df = records.select("file_name", F.col("record_no").alias("position"),
+                        parse_json_object(F.col("record"), SALES_TEXT_SCHEMA).alias("_r"))
+    df = df.select("*", F.col("_r").isNotNull().alias("_ok"))
     fields = {c: F.when(F.col("_ok"), F.col("_r")[c]) for c in SALES_COLUMNS}
     fields["customerAge"] = normalize_number_text(fields["customerAge"])
     return _order_columns(df.select(

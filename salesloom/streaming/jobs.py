@@ -17,11 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from salesloom.functions.dates import wall_clock_instant, wall_clock_ntz
-from salesloom.operators.joins import broadcast_if_small
 from salesloom.operators.keys import with_sequential_ids
 from salesloom.schemas import MESSAGE_ID, TOPIC_SCHEMA
-from salesloom.streaming.orders import attach_location, orders_from_topic
-from salesloom.streaming.state import dedupe_messages, session_updates
+from salesloom.streaming.orders import orders_from_topic
 
 
 def read_order_topic(spark: SparkSession, source: str = "parquet", path: str | None = None,
@@ -108,7 +106,7 @@ def country_counts(orders: DataFrame, countries: DataFrame) -> DataFrame:
     aggregation (a stream-static broadcast join), so the grouping carries
     the coordinates along.
     """
-    coords = broadcast_if_small(countries.select(F.col("country").alias("_country"), F.col("lat"), F.col("lon")))
+    coords = countries.select(F.col("country").alias("_country"), F.col("lat"), F.col("lon"))
     joined = orders.join(coords, orders["customerCountry"] == coords["_country"], "left")
     return joined.groupBy("customerCountry", "lat", "lon").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -123,18 +121,18 @@ def late_orders(orders: DataFrame, threshold_minutes: int = 60) -> DataFrame:
         *MESSAGE_ID, "saleDate", "timestamp", lateness.cast("bigint").alias("lateness_minutes"))
 
 
-def dedupe_orders(messages: DataFrame, horizon_minutes: int = 10) -> DataFrame:
-    """Copy sets of republished messages as an update stream (see :mod:`state`)."""
-    return dedupe_messages(messages, horizon_minutes)
+def customer_sessions(orders: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each customer's orders grouped into sessions, for complete mode.
 
-
-def customer_sessions(orders: DataFrame, gap_minutes: int = 30, lateness: str = "2 days") -> DataFrame:
-    """Customer sessions as an update stream (see :mod:`state`)."""
-    return session_updates(orders, gap_minutes, lateness)
-
-
-def located_orders(orders: DataFrame, countries: DataFrame) -> DataFrame:
-    return attach_location(orders, countries)
+    Orders at most ``gap_minutes`` of sale time apart share a session, however
+    late they come.  Orders without an email or a sale time are left out.
+    """
+    rows = orders.where(F.col("saleDate").isNotNull() & F.col("customuerEmail").isNotNull())
+    return rows.groupBy("customuerEmail", F.session_window("saleDate", f"{gap_minutes} minutes").alias("w")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.col("totalPrice").cast("decimal(18,2)")).cast("double").alias("revenue")).select(
+        "customuerEmail", F.col("w.start").alias("session_start"), F.col("w.end").alias("session_end"),
+        "orders", "revenue")
 
 
 def publish_messages(messages: DataFrame, sink: str = "parquet", path: str | None = None,

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 from salesloom.functions.dates import format_wire_sale_date, parse_french_sale_date, parse_wire_sale_date
-from salesloom.operators.joins import broadcast_if_small
+from salesloom.functions.json_text import parse_json_object
 from salesloom.schemas import (CUSTOMER_COLUMNS, FLAG_COLUMNS, MESSAGE_ID, ORDER_FIELDS,
                                ORDER_TEXT_SCHEMA, PRODUCT_COLUMNS)
 
@@ -26,7 +25,7 @@ def decode_orders(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     not an object is null, and a value that is not JSON gives all nulls.
     ``keep`` names message columns (such as the broker timestamp) to carry.
     """
-    value = F.from_json(F.col("value").cast("string"), ORDER_TEXT_SCHEMA, {"mode": "PERMISSIVE"})
+    value = parse_json_object(F.col("value").cast("string"), ORDER_TEXT_SCHEMA)
     return messages.select(*MESSAGE_ID, *keep, value.alias("_o")).select(
         *MESSAGE_ID, *[F.col(f"_o.{c}").alias(c) for c in ORDER_FIELDS], *keep)
 
@@ -67,7 +66,7 @@ def country_locations(countries: DataFrame) -> DataFrame:
 
 def attach_location(sales: DataFrame, countries: DataFrame, country_col: str = "customerCountry") -> DataFrame:
     """Add ``location`` {lat, lon} from the customer's country; a miss gives (0, 0)."""
-    locs = broadcast_if_small(country_locations(countries))
+    locs = country_locations(countries)
     joined = sales.join(locs, sales[country_col] == locs["_country"], "left")
     zero = F.struct(F.lit(0.0).alias("lat"), F.lit(0.0).alias("lon"))
     return joined.withColumn("location", F.coalesce(F.col("_location"), zero)).drop("_country", "_location")
@@ -109,7 +108,7 @@ def enrich_order_details(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     cat = catalogue.select(F.col("sku").cast("string").alias("_sku"),
                            *[F.col(c).alias(f"_p_{c}") for c in PRODUCT_COLUMNS])
-    cat = broadcast_if_small(cat)
+    cat = cat
     joined = orders.where(F.col("sku").isNotNull()).join(cat, F.col("sku") == F.col("_sku"))
     return joined.select(*MESSAGE_ID, *[F.col(f"_p_{c}").alias(c) for c in PRODUCT_COLUMNS],
                          *CUSTOMER_COLUMNS, "saleDate", "quantitySold", "paymentMethod", "totalPrice")

@@ -6,7 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from salesloom import jobs
+from salesloom.functions.cleaning import integer_text_to_int
+from salesloom.functions.crypto import decrypt_text
+from salesloom.functions.json_text import parse_json_object
+from salesloom.schemas import SALES_TEXT_SCHEMA
+from salesloom.sources.sales import csv_field_count
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import data_root, duck_views
 
@@ -27,7 +34,6 @@ def test_batch_query_matches_reference_sql(spark, name, folder_name):
 
 
 def test_quarantine_summary_counts_the_quarantine(spark, sf001):
-    from pyspark.sql import functions as F
     detail = jobs.quarantine_bad_sales(spark, sf001)
     summary = {(r["source"], r["reason"]): r for r in jobs.quarantine_summary(spark, sf001).collect()}
     counts = {(r["source"], r["reason"]): r["n"] for r in
@@ -54,10 +60,8 @@ def test_export_lateness_matches_brute_force(spark, sf001):
     assert got == expected
 
 
-@pytest.mark.parametrize("hot_rows", [1_000_000, 3])
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_fact_joins_back_to_the_cleaned_month(spark, folder_name, hot_rows):
-    from pyspark.sql import functions as F
+def test_fact_joins_back_to_the_cleaned_month(spark, folder_name):
     from salesloom.plans import clean as clean_plan
     from salesloom.plans import model
     from salesloom.sources.tables import read_raw_sources
@@ -66,7 +70,7 @@ def test_fact_joins_back_to_the_cleaned_month(spark, folder_name, hot_rows):
     customers = model.build_dim_customers(sales)
     dates = model.build_dim_date(sales, parts=False)
     lookups = model.build_lookup_dims(sales)
-    fact = model.build_fact_sales(sales, customers, dates, lookups, unique_keys=True, hot_rows=hot_rows)
+    fact = model.build_fact_sales(sales, customers, dates, lookups, unique_keys=True)
     n = sales.count()
     ids = fact.agg(F.min("id"), F.max("id"), F.count_distinct("id"), F.count(F.lit(1))).first()
     assert tuple(ids) == (1, n, n, n)
@@ -79,3 +83,31 @@ def test_fact_joins_back_to_the_cleaned_month(spark, folder_name, hot_rows):
     want = sales.withColumn("sku", F.col("sku").cast("string")).select(*cols)
     got = back.select(*cols)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_long_quoted_csv_field(spark):
+    field = '"' + 'a, ""b"" ' * 12_000 + '"'
+    row = spark.createDataFrame([(f"1,{field},2",)], "line string").select(csv_field_count(F.col("line")).alias("n")).first()
+    assert row["n"] == 3
+
+
+def test_json_is_read_strictly(spark):
+    rows = spark.createDataFrame([(1, '{"sku":"5","salePrice":16.990,"totalPrice": 1e3}'), (2, '{"sku":"5"} trailing'),
+                                  (3, '{"sku":"5"'), (4, '{"name":"a\\":12,"}')], "i int, t string")
+    got = {r["i"]: r["o"] for r in rows.select("i", parse_json_object(F.col("t"), SALES_TEXT_SCHEMA).alias("o")).collect()}
+    assert (got[1]["sku"], got[1]["salePrice"], got[1]["totalPrice"]) == ("5", "16.990", "1e3")
+    assert got[2] is None and got[3] is None and got[4]["name"] == 'a":12,'
+
+
+def test_age_with_type_suffix_is_no_number(spark):
+    rows = spark.createDataFrame([("42",), ("42.0",), ("42d",), ("42f",), (None,)], "t string")
+    assert [r[0] for r in rows.select(integer_text_to_int("t")).collect()] == [42, 42, None, None, None]
+
+
+def test_key_stays_out_of_plans(spark, sf001):
+    key = jobs.secret_key(spark, b"made-up test key")  # made up for the test
+    sealed = jobs.encrypt_emails(spark, sf001, key)
+    plan = sealed._jdf.queryExecution().toString()
+    assert "made-up test key" not in plan and b"made-up test key".hex() not in plan.lower()
+    plain = sealed.select(decrypt_text("customuerEmail", key).alias("e")).where("e is not null").count()
+    assert plain == sealed.where("customuerEmail is not null").count() > 0

@@ -1,20 +1,14 @@
-"""Hot-key split join equals the plain null-safe join."""
+"""Facts find their keys when one customer holds almost all sales."""
 
 from __future__ import annotations
 
-from salesloom.operators.joins import null_safe_on, split_hot_keys_join
+from salesloom.operators.joins import null_safe_on
 
 
-def test_split_join_matches_plain_join(spark):
-    # Made-up rows for the test: one hot key, a hot null key, a hot key with no match, cold keys.
-    left = spark.createDataFrame(
-        [("a", 1, i) for i in range(6)] + [(None, None, i) for i in range(4)] + [("z", 9, i) for i in range(3)]
-        + [("b", 2, 0), ("c", None, 1)], "k1 string, k2 int, v int")
-    right = spark.createDataFrame([("a", 1, "A"), (None, None, "N"), ("b", 2, "B"), ("c", None, "C")],
-                                  "r1 string, r2 int, name string")
-    pairs = [("k1", "r1"), ("k2", "r2")]
-    for how in ("left", "inner"):
-        plain = left.join(right, null_safe_on(left, right, pairs), how)
-        split = split_hot_keys_join(left, right, pairs, how, hot_rows=3)
-        assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect())), how
-    assert split_hot_keys_join(left, right, pairs, "left", hot_rows=100).count() == left.count()
+def test_null_safe_join_with_one_dominant_key(spark):
+    # Made-up rows for the test: a dominant key, a null key, a key without a match.
+    left = spark.createDataFrame([("a", 1, i) for i in range(500)] + [(None, None, 1), ("z", 9, 2)],
+                                 "k1 string, k2 int, v int")
+    right = spark.createDataFrame([("a", 1, "A"), (None, None, "N")], "r1 string, r2 int, name string")
+    joined = left.join(right, null_safe_on(left, right, [("k1", "r1"), ("k2", "r2")]), "left")
+    assert {r["name"]: r["count"] for r in joined.groupBy("name").count().collect()} == {"A": 500, "N": 1, None: 1}
