@@ -3,13 +3,12 @@
 AES-GCM via Spark's ``aes_encrypt``: a fresh random IV per value, so equal
 inputs give different ciphertexts, and a tag that makes decryption fail
 under another key or after any change.  The key is a caller-supplied
-column (for example ``lit`` of 16, 24 or 32 bytes); do not log plans that
-hold it.
+column; :func:`secret_key` makes one that stays out of plans.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,7 +19,13 @@ def encrypt_text(col: Column | str, key: Column) -> Column:
     return F.when(c.isNotNull(), F.regexp_replace(F.base64(cipher), r"[\r\n]", ""))
 
 
-def decrypt_text(col: Column | str, key: Column) -> Column:
-    """Plain text of :func:`encrypt_text` output; null when the key or data is wrong."""
+def decrypt_text(col: Column | str, key: Column, strict: bool = False) -> Column:
+    """Plain text of :func:`encrypt_text` output; a wrong key or damaged data gives null, or an error if ``strict``."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_aes_decrypt(F.unbase64(c), key, F.lit("GCM"), F.lit("DEFAULT")).cast("string")
+    decrypt = F.aes_decrypt if strict else F.try_aes_decrypt
+    return decrypt(F.unbase64(c), key, F.lit("GCM")).cast("string")
+
+
+def secret_key(spark: SparkSession, key: bytes) -> Column:
+    """An AES key (16, 24 or 32 bytes) as a column that does not show it in plans or event logs."""
+    return spark.createDataFrame([(bytearray(key),)], "key binary").scalar()

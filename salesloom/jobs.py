@@ -8,7 +8,7 @@ logic.
 
 from __future__ import annotations
 
-import secrets
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -364,54 +364,45 @@ def parse_sale_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loads and exports
 
-def secret_key(spark: SparkSession, key: bytes) -> Column:
-    """An AES key (16, 24 or 32 bytes) as a column that does not show it in plans or event logs."""
-    return spark.createDataFrame([(bytearray(key),)], "key binary").scalar()
+def load_warehouse_month(spark: SparkSession, folder: str, year: int, month: int, database: str,
+                         key: Column, location: str | None = None) -> DataFrame:
+    """Clean one month and add it to the eleven-table warehouse, dimensions first."""
+    return warehouse.load_warehouse_month(spark, read_raw_sources(spark, folder), year, month, database, key, location)
 
 
-def _fresh_key(spark: SparkSession) -> Column:
-    """A random AES-256 key for a run that does not keep its ciphertexts."""
-    return secret_key(spark, secrets.token_bytes(32))
-
-
-def _db(spark: SparkSession, name: str) -> tuple[str, str]:
-    import uuid
-
-    return f"{name}_{uuid.uuid4().hex[:12]}", scratch_path(spark, name)
-
-
-def load_warehouse_month(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
-                         month: int = DEFAULT_MONTH, database: str | None = None,
-                         key: Column | None = None, location: str | None = None) -> DataFrame:
-    """Clean one month and write the eleven-table warehouse, dimensions first."""
-    db, loc = (database, location) if database else _db(spark, "warehouse")
-    return warehouse.load_warehouse_month(spark, read_raw_sources(spark, folder), year, month, db,
-                                          key if key is not None else _fresh_key(spark), loc)
+def load_warehouse_year(spark: SparkSession, folder: str, year: int, database: str, key: Column,
+                        location: str | None = None) -> DataFrame:
+    """Add the months of a year to the warehouse in order, with the growth of each table."""
+    return warehouse.load_warehouse_year(spark, read_raw_sources(spark, folder), year, database, key, location)
 
 
 def load_data_mart(spark: SparkSession, folder: str, database: str | None = None,
                    location: str | None = None) -> DataFrame:
     """Publish the mart from a stored warehouse: six tables, nothing filtered."""
-    db, loc = (database, location) if database else _db(spark, "mart")
-    return warehouse.load_data_mart(spark, _wh(spark, folder), db, loc)
+    if database is None:
+        database, location = f"mart_{uuid.uuid4().hex[:12]}", scratch_path(spark, "mart")
+    return warehouse.load_data_mart(spark, _wh(spark, folder), database, location)
 
 
-def run_monthly_batch(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
-                      month: int = DEFAULT_MONTH, key: Column | None = None) -> DataFrame:
+def run_monthly_batch(spark: SparkSession, folder: str, year: int, month: int, warehouse_db: str, mart_db: str,
+                      key: Column, warehouse_location: str | None = None, mart_location: str | None = None) -> DataFrame:
     """Load the warehouse for one month, then (only on success) publish the mart."""
-    wdb, wloc = _db(spark, "warehouse")
-    mdb, mloc = _db(spark, "mart")
-    return warehouse.run_monthly_batch(spark, read_raw_sources(spark, folder), year, month, wdb, mdb,
-                                       key if key is not None else _fresh_key(spark), wloc, mloc)
+    return warehouse.run_monthly_batch(spark, read_raw_sources(spark, folder), year, month, warehouse_db, mart_db,
+                                       key, warehouse_location, mart_location)
 
 
-def load_incremental_month(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
-                           month: int = DEFAULT_MONTH, database: str | None = None) -> DataFrame:
-    """Adopt the stored warehouse under ``folder`` (unless ``database`` holds one) and add a month."""
-    if database is None:
-        database, loc = _db(spark, "incremental")
-        warehouse.adopt_warehouse(spark, _wh(spark, folder), database, loc)
-    return warehouse.load_incremental_month(spark, read_raw_sources(spark, folder), year, month, database)
+def load_incremental_month(spark: SparkSession, folder: str, year: int, month: int, database: str, key: Column,
+                           location: str | None = None) -> DataFrame:
+    """Add a month to the warehouse in ``database``; a new database first takes over the one stored in ``folder``."""
+    if not spark.catalog.databaseExists(database):
+        warehouse.adopt_warehouse(spark, _wh(spark, folder), database, key, location)
+    return warehouse.load_incremental_month(spark, read_raw_sources(spark, folder), year, month, database, key)
+
+
+def quarantine_report_table(spark: SparkSession, folder: str, year: int, month: int, database: str,
+                            location: str | None = None) -> DataFrame:
+    """Keep a month's bad source rows in the warehouse's quarantine table, with their raw text."""
+    return warehouse.quarantine_month(spark, read_raw_sources(spark, folder), year, month, database, location)
 
 
 def export_sales_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -434,9 +425,8 @@ def write_clustered_tables(spark: SparkSession, folder: str, path: str | None =
     return clustered.write_clustered_fact(_wh(spark, folder), path)
 
 
-def encrypt_emails(spark: SparkSession, folder: str, key: Column | None = None) -> DataFrame:
+def encrypt_emails(spark: SparkSession, folder: str, key: Column) -> DataFrame:
     """Every customer with the email replaced by its randomised ciphertext text."""
-    key = key if key is not None else _fresh_key(spark)
     return privacy.encrypt_emails(read_table(spark, folder, "dw_customers"), key)
 
 

@@ -38,14 +38,6 @@ def month_source_rows(raw: RawSources, year: int, month: int) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def malformed_rows(raw: RawSources) -> DataFrame:
-    """CSV lines and JSON records that cannot be read as sales, set aside."""
-    parts = [df.where(F.col("malformed")).select(
-        "source", "file_name", "position", F.lit("malformed").alias("reason"))
-        for name, df in parsed_sources(raw).items() if name != "staging"]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def clean_rows(rows: DataFrame) -> DataFrame:
     """Deduplicate on all 38 columns, then normalise the values.
 
@@ -100,8 +92,8 @@ def cross_source_duplicates(raw: RawSources, year: int, month: int) -> DataFrame
         F.col("copies").cast("bigint").alias("copies"))
 
 
-def quarantine_bad_sales(raw: RawSources) -> DataFrame:
-    """Every source row failing a validation rule, once per failed rule."""
+def quarantined_rows(raw: RawSources) -> DataFrame:
+    """Every source row failing a validation rule, once per failed rule, with its sale month and raw text."""
     parts = []
     for df in parsed_sources(raw).values():
         age = F.col("customerAge")
@@ -114,21 +106,15 @@ def quarantine_bad_sales(raw: RawSources) -> DataFrame:
                 F.when(F.col("customuerEmail").isNull(), F.lit("missing_email")),
             ), lambda r: r.isNotNull()))
         parts.append(df.select(
-            "source", "file_name", "position",
+            format_year_month("saleDate").alias("sale_month"), "source", "file_name", "position",
             F.when(~F.col("malformed"), F.col("sku")).alias("sku"),
-            F.explode(rules).alias("reason")))
+            F.explode(rules).alias("reason"), "raw"))
     return reduce(DataFrame.unionByName, parts)
 
 
-def good_source_rows(raw: RawSources) -> DataFrame:
-    """Source rows that pass every validation rule, for the cleaning step."""
-    parts = []
-    for df in parsed_sources(raw).values():
-        ok = (~F.col("malformed") & F.col("saleDate").isNotNull()
-              & (F.col("quantitySold") > 0) & F.col("customuerEmail").isNotNull()
-              & (F.col("customerAge").isNull() | integer_text_to_int("customerAge").isNotNull()))
-        parts.append(df.where(ok))
-    return reduce(DataFrame.unionByName, parts)
+def quarantine_bad_sales(raw: RawSources) -> DataFrame:
+    """Every source row failing a validation rule, once per failed rule."""
+    return quarantined_rows(raw).drop("sale_month", "raw")
 
 
 def sale_times(raw: RawSources) -> DataFrame:

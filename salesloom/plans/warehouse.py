@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesloom.functions.crypto import decrypt_text, encrypt_text
-from salesloom.functions.dates import format_year_month
+from salesloom.functions.dates import format_year_month, in_month
 from salesloom.operators.joins import null_safe_on
 from salesloom.operators.keys import asc_nulls_first, with_dense_ids
 from salesloom.plans import model
-from salesloom.plans.clean import clean_month_sales
+from salesloom.plans.clean import all_source_months, clean_month_sales, clean_rows, quarantined_rows
 from salesloom.session import materialize
 from salesloom.schemas import (CUSTOMER_COLUMNS, DIM_CUSTOMER_SCHEMA, DIM_DATE_SCHEMA,
                                DIM_PRODUCT_COLUMNS, DIM_PRODUCT_SCHEMA, FACT_SCHEMA,
-                               LOOKUP_DIMENSIONS, LOOKUP_SCHEMA, MART_PRODUCT_COLUMNS)
+                               LOOKUP_DIMENSIONS, MART_PRODUCT_COLUMNS)
 from salesloom.sinks.tables import ensure_database, write_table
 from salesloom.sources.tables import RawSources, Warehouse
 
@@ -63,34 +63,150 @@ def lookups_from_tables(spark: SparkSession, database: str,
     return reduce(DataFrame.unionByName, parts)
 
 
+def _schemas() -> dict[str, T.StructType]:
+    lookups = {table: T.StructType([T.StructField(f"{dim}ID", T.LongType()), T.StructField(dim, T.StringType())])
+               for dim, table in WAREHOUSE_LOOKUP_TABLES.items()}
+    return {**lookups, "dim_customers": DIM_CUSTOMER_SCHEMA, "dim_date": DATE_PARTS_SCHEMA,
+            "dim_products": DIM_PRODUCT_SCHEMA, "fact_sales": FACT_MONTH_SCHEMA}
+
+
+WAREHOUSE_TABLES = _schemas()
+
+
+def _write(df: DataFrame, database: str, name: str, mode: str = "overwrite") -> None:
+    write_table(df, _t(database, name), WAREHOUSE_TABLES[name], mode,
+                partition_by=["saleMonth"] if name == "fact_sales" else None)
+
+
+def create_warehouse(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create the database and those of its eleven tables that do not exist yet, empty."""
+    ensure_database(spark, database, location)
+    for name, schema in WAREHOUSE_TABLES.items():
+        if not spark.catalog.tableExists(_t(database, name)):
+            _write(spark.createDataFrame([], schema), database, name)
+
+
+def adopt_warehouse(spark: SparkSession, wh: Warehouse, database: str, key: Column,
+                    location: str | None = None) -> None:
+    """Copy a stored warehouse with plain emails into the eleven tables that monthly loads extend."""
+    ensure_database(spark, database, location)
+    for dim, table in WAREHOUSE_LOOKUP_TABLES.items():
+        _write(lookup_table(wh.lookups, dim), database, table)
+    _write(wh.customers.withColumn("customuerEmail", encrypt_text("customuerEmail", key)), database, "dim_customers")
+    _write(model.with_date_parts(wh.dates), database, "dim_date")
+    _write(wh.products, database, "dim_products")
+    dates = wh.dates.groupBy("dateID").agg(F.min("saleDate").alias("_sd"))
+    _write(wh.fact.join(dates, "dateID", "left").withColumn("saleMonth", format_year_month("_sd")), database, "fact_sales")
+
+
+def _new_members(candidates: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """Candidates equal (null-safely) to no stored member."""
+    known = stored.select(*[F.col(c).alias(f"_s_{c}") for c in columns])
+    return candidates.join(known, null_safe_on(candidates, known, [(c, f"_s_{c}") for c in columns]), "left_anti")
+
+
+def _next_id(df: DataFrame, col: str) -> int:
+    return (df.agg(F.max(col)).first()[0] or 0) + 1
+
+
+def _with_month_products(stored: DataFrame, month: DataFrame) -> DataFrame:
+    """Stored products, with the month's version of each sku in place of rows that differ from it."""
+    version = F.struct(*DIM_PRODUCT_COLUMNS)
+    old = stored.groupBy(F.col("sku").alias("_sku")).agg(F.min(version).alias("_low"), F.max(version).alias("_high"))
+    same = version.eqNullSafe(F.col("_low")) & version.eqNullSafe(F.col("_high"))
+    changed = materialize(month.join(old, month["sku"].eqNullSafe(old["_sku"]), "left").where(~same)
+                          .select(*DIM_PRODUCT_COLUMNS), "changed-products")
+    return _new_members(stored, changed, ["sku"]).select(*DIM_PRODUCT_COLUMNS).unionByName(changed)
+
+
+def _replace_facts(spark: SparkSession, database: str, period: str, facts: DataFrame) -> None:
+    """Make ``facts`` the only ones of the month ``period``, also when there are none."""
+    spark.sql(f"INSERT OVERWRITE TABLE {_t(database, 'fact_sales')} PARTITION (saleMonth = '{period}') SELECT * FROM {{facts}}",
+              facts=facts.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]))
+
+
+def add_month(spark: SparkSession, sales: DataFrame, year: int, month: int, database: str, key: Column) -> None:
+    """Add one month's cleaned ``sales`` to a warehouse, dimensions first.
+
+    New lookup values, customers and instants are appended with ids after the
+    stored maximum; stored ids never change.  A product sold again takes its
+    new version.  The month's facts replace those stored for the month, so a
+    repeated load changes nothing.  Emails are encrypted as customers are
+    written and compared in plain text; a wrong key fails the load.
+    """
+    period = f"{year:04d}-{month:02d}"
+    if sales.isEmpty():
+        _replace_facts(spark, database, period, spark.createDataFrame([], FACT_SCHEMA))
+        return
+    stored = lookups_from_tables(spark, database)
+    fresh = _new_members(model.lookup_members(sales), stored, ["dimension", "value"])
+    last = stored.groupBy(F.col("dimension").alias("_of")).agg(F.max("id").alias("_last"))
+    order = Window.partitionBy("dimension").orderBy(F.col("value").asc_nulls_first())
+    fresh = materialize(fresh.join(last, F.col("dimension") == F.col("_of"), "left").select(
+        "dimension", (F.coalesce("_last", F.lit(0)) + F.row_number().over(order)).alias("id"), "value"), "new-lookups")
+    for dim in [r["dimension"] for r in fresh.select("dimension").distinct().collect()]:  # seven at most
+        _write(lookup_table(fresh, dim), database, WAREHOUSE_LOOKUP_TABLES[dim], "append")
+
+    def customers() -> DataFrame:
+        return spark.table(_t(database, "dim_customers")).withColumn(
+            "customuerEmail", decrypt_text("customuerEmail", key, strict=True))
+
+    new = _new_members(sales.select(*CUSTOMER_COLUMNS).distinct(), customers(), CUSTOMER_COLUMNS)
+    new = with_dense_ids(new, asc_nulls_first(CUSTOMER_COLUMNS), "customerID", _next_id(customers(), "customerID"))
+    _write(new.withColumn("customuerEmail", encrypt_text("customuerEmail", key)), database, "dim_customers", "append")
+
+    dates = spark.table(_t(database, "dim_date"))
+    new = _new_members(sales.select("saleDate").where(F.col("saleDate").isNotNull()).distinct(), dates, ["saleDate"])
+    new = with_dense_ids(new, [F.col("saleDate").asc()], "dateID", _next_id(dates, "dateID"))
+    _write(model.with_date_parts(new), database, "dim_date", "append")
+
+    lookups = lookups_from_tables(spark, database)
+    products = model.build_dim_products(sales, lookups)
+    products = products.select(*[F.col(f.name).cast(f.dataType) for f in DIM_PRODUCT_SCHEMA.fields])
+    # Written aside first, since the table is read while it is rebuilt.
+    _write(materialize(_with_month_products(spark.table(_t(database, "dim_products")), products), "products"),
+           database, "dim_products")
+
+    others = spark.table(_t(database, "fact_sales")).where(~F.col("saleMonth").eqNullSafe(F.lit(period)))
+    fact = model.build_fact_sales(sales, customers(), spark.table(_t(database, "dim_date")), lookups, _next_id(others, "id"))
+    _replace_facts(spark, database, period, fact)
+
+
+def warehouse_counts(spark: SparkSession, database: str) -> DataFrame:
+    """One row per warehouse table with its row count."""
+    return counts_of(spark, {name: _t(database, name) for name in WAREHOUSE_TABLES})
+
+
 def load_warehouse_month(spark: SparkSession, raw: RawSources, year: int, month: int,
                          database: str, key: Column, location: str | None = None) -> DataFrame:
-    """Clean one month and write the eleven-table warehouse, dimensions first.
+    """Clean one month and add it to the eleven-table warehouse, which is created when missing."""
+    create_warehouse(spark, database, location)
+    add_month(spark, clean_month_sales(raw, year, month), year, month, database, key)
+    return warehouse_counts(spark, database)
+
+
+def _growth(spark: SparkSession, database: str, before: dict[str, int]) -> list[tuple[str, int, int]]:
+    """(table, rows, rows added since ``before``) of the eleven tables."""
+    return [(name, n, n - before.get(name, 0)) for name, n in warehouse_counts(spark, database).collect()]
+
 
-    Emails are encrypted as dim_customers is written; the fact joins the
-    customers as written, decrypting the email in flight.  Re-running a
-    month replaces every table, so counts never double.
+def load_warehouse_year(spark: SparkSession, raw: RawSources, year: int, database: str, key: Column,
+                        location: str | None = None) -> DataFrame:
+    """Add the twelve months of a year in order; (month, table_name, rows_added, rows_after) after each.
+
+    The sources are parsed and cleaned once, and laid out by sale time so
+    that each month reads its own part.
     """
-    ensure_database(spark, database, location)
-    sales = clean_month_sales(raw, year, month)
-    lookups = materialize(model.build_lookup_dims(sales), "lookups")
-    for dim, table in WAREHOUSE_LOOKUP_TABLES.items():
-        schema = T.StructType([T.StructField(f"{dim}ID", T.LongType()), T.StructField(dim, T.StringType())])
-        write_table(lookup_table(lookups, dim), _t(database, table), schema)
-    customers = model.build_dim_customers(sales)
-    write_table(customers.withColumn("customuerEmail", encrypt_text("customuerEmail", key)),
-                _t(database, "dim_customers"), DIM_CUSTOMER_SCHEMA)
-    write_table(model.build_dim_date(sales), _t(database, "dim_date"), DATE_PARTS_SCHEMA)
-    stored_lookups = lookups_from_tables(spark, database)
-    write_table(model.build_dim_products(sales, stored_lookups), _t(database, "dim_products"),
-                DIM_PRODUCT_SCHEMA)
-    stored_customers = spark.table(_t(database, "dim_customers")).withColumn(
-        "customuerEmail", decrypt_text("customuerEmail", key))
-    stored_dates = spark.table(_t(database, "dim_date")).select("dateID", "saleDate")
-    fact = model.build_fact_sales(sales, stored_customers, stored_dates, stored_lookups, unique_keys=True)
-    write_table(fact, _t(database, "fact_sales"), FACT_MONTH_SCHEMA, partition_by=["saleMonth"])
-    names = [*WAREHOUSE_LOOKUP_TABLES.values(), "dim_customers", "dim_date", "dim_products", "fact_sales"]
-    return counts_of(spark, {n: _t(database, n) for n in names})
+    create_warehouse(spark, database, location)
+    rows = all_source_months(raw).where(F.year("saleDate") == year)
+    sales = materialize(clean_rows(rows).repartitionByRange("saleDate"), "clean-year")
+    grown, before = [], dict(map(tuple, warehouse_counts(spark, database).collect()))
+    for month in range(1, 13):
+        add_month(spark, sales.where(in_month("saleDate", year, month)), year, month, database, key)
+        now = _growth(spark, database, before)
+        grown += [(f"{year:04d}-{month:02d}", name, added, n) for name, n, added in now]
+        before = {name: n for name, n, _ in now}
+    return spark.createDataFrame(grown, "month string, table_name string, rows_added bigint, rows_after bigint")
 
 
 def read_loaded_warehouse(spark: SparkSession, database: str) -> Warehouse:
@@ -135,111 +251,32 @@ def run_monthly_batch(spark: SparkSession, raw: RawSources, year: int, month: in
     return wh_counts.unionByName(mart_counts)
 
 
-# ---------------------------------------------------------------- incremental months
-
-INCREMENTAL_TABLES = ["dw_lookups", "dw_products", "dw_customers", "dw_dates", "dw_fact_sales"]
-
-
-def adopt_warehouse(spark: SparkSession, wh: Warehouse, database: str, location: str | None = None) -> None:
-    """Copy a stored warehouse into month-partitioned catalog tables for incremental loads."""
-    ensure_database(spark, database, location)
-    write_table(wh.lookups, _t(database, "dw_lookups"), LOOKUP_SCHEMA)
-    write_table(wh.products, _t(database, "dw_products"), DIM_PRODUCT_SCHEMA)
-    write_table(wh.customers, _t(database, "dw_customers"), DIM_CUSTOMER_SCHEMA)
-    write_table(wh.dates, _t(database, "dw_dates"), DIM_DATE_SCHEMA)
-    dates = wh.dates.groupBy("dateID").agg(F.min("saleDate").alias("_sd"))
-    fact = wh.fact.join(dates, "dateID", "left").withColumn("saleMonth", format_year_month("_sd"))
-    write_table(fact, _t(database, "dw_fact_sales"), FACT_MONTH_SCHEMA, partition_by=["saleMonth"])
-
-
-def read_incremental_warehouse(spark: SparkSession, database: str) -> Warehouse:
-    return Warehouse(
-        fact=spark.table(_t(database, "dw_fact_sales")),
-        products=spark.table(_t(database, "dw_products")),
-        customers=spark.table(_t(database, "dw_customers")),
-        dates=spark.table(_t(database, "dw_dates")),
-        lookups=spark.table(_t(database, "dw_lookups")),
-    )
-
-
-def _new_members(candidates: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
-    """Candidates equal (null-safely) to no stored member."""
-    known = stored.select(*[F.col(c).alias(f"_s_{c}") for c in columns]).distinct()
-    return candidates.join(known, reduce(lambda a, b: a & b,
-                                         [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in columns]),
-                           "left_anti")
+# Names under which the stored warehouse knows the tables.
+STORED_NAMES = {**{table: f"dw_lookups.{dim}" for dim, table in WAREHOUSE_LOOKUP_TABLES.items()},
+                "dim_customers": "dw_customers", "dim_date": "dw_dates", "dim_products": "dw_products",
+                "fact_sales": "dw_fact_sales"}
 
 
-def _max_id(df: DataFrame, col: str, where: Column | None = None) -> Column:
-    src = df if where is None else df.where(where)
-    return F.lit(src.agg(F.coalesce(F.max(col), F.lit(0))).first()[0])
+def load_incremental_month(spark: SparkSession, raw: RawSources, year: int, month: int,
+                           database: str, key: Column) -> DataFrame:
+    """Add one month to an existing warehouse and report how each table grew."""
+    before = dict(map(tuple, warehouse_counts(spark, database).collect()))
+    add_month(spark, clean_month_sales(raw, year, month), year, month, database, key)
+    rows = [(STORED_NAMES[name], n, added) for name, n, added in _growth(spark, database, before)]
+    return spark.createDataFrame(rows, "table_name string, rows_after bigint, rows_added bigint")
 
 
-def load_incremental_month(spark: SparkSession, raw: RawSources, year: int, month: int,
-                           database: str) -> DataFrame:
-    """Add one month to an adopted warehouse.
+def quarantine_month(spark: SparkSession, raw: RawSources, year: int, month: int, database: str,
+                     location: str | None = None) -> DataFrame:
+    """Keep the month's bad source rows, and those without a sale time, in the table ``quarantine_sales``.
 
-    New lookup values, customers and instants are appended with ids after
-    the stored maximum; changed products are replaced (staged first, since
-    the table is read while it is rebuilt); the month's fact partition is
-    overwritten with ids after the largest id outside the month.
+    Rows of other months stay; the month's and the undated ones are replaced.
     """
-    wh = read_incremental_warehouse(spark, database)
-    before = {t: spark.table(_t(database, t)).count() for t in INCREMENTAL_TABLES}
-    before_lookups = {r["dimension"]: r["n"] for r in
-                      wh.lookups.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
-    sales = clean_month_sales(raw, year, month)
-    period = f"{year:04d}-{month:02d}"
-
-    # Lookups: new values per dimension, numbered after that dimension's maximum.
-    members = model.lookup_members(sales)
-    fresh = _new_members(members, wh.lookups, ["dimension", "value"])
-    maxes = wh.lookups.groupBy("dimension").agg(F.max("id").alias("_max"))
-    order = Window.partitionBy("dimension").orderBy(F.col("value").asc_nulls_first())
-    new_lookups = fresh.join(maxes, "dimension", "left").select(
-        "dimension", (F.coalesce("_max", F.lit(0)) + F.row_number().over(order)).cast("bigint").alias("id"),
-        "value")
-    write_table(new_lookups, _t(database, "dw_lookups"), LOOKUP_SCHEMA, mode="append")
-
-    # Customers and instants: append unseen members after the stored maximum id.
-    cust = _new_members(sales.select(*CUSTOMER_COLUMNS).distinct(), wh.customers, CUSTOMER_COLUMNS)
-    cust = with_dense_ids(cust, asc_nulls_first(CUSTOMER_COLUMNS), "customerID",
-                          F.lit(1) + _max_id(wh.customers, "customerID"))
-    write_table(cust, _t(database, "dw_customers"), DIM_CUSTOMER_SCHEMA, mode="append")
-    inst = _new_members(sales.select("saleDate").where(F.col("saleDate").isNotNull()).distinct(),
-                        wh.dates, ["saleDate"])
-    inst = with_dense_ids(inst, [F.col("saleDate").asc()], "dateID", F.lit(1) + _max_id(wh.dates, "dateID"))
-    write_table(inst, _t(database, "dw_dates"), DIM_DATE_SCHEMA, mode="append")
-
-    # Products: the month's version of each sku replaces stored rows that differ from it.
-    lookups = spark.table(_t(database, "dw_lookups"))
-    month_products = model.build_dim_products(sales, lookups)
-    stored = spark.table(_t(database, "dw_products"))
-    same = stored.join(month_products, null_safe_on(stored, month_products,
-                                                    [(c, c) for c in DIM_PRODUCT_COLUMNS]), "left_semi")
-    stored_skus = stored.groupBy("sku").agg(F.count(F.lit(1)).alias("_n"))
-    same_skus = same.groupBy("sku").agg(F.count(F.lit(1)).alias("_m"))
-    intact = stored_skus.join(same_skus, "sku").where(F.col("_n") == F.col("_m")).select("sku")
-    replace = month_products.join(intact, "sku", "left_anti")
-    keep = stored.join(replace.select("sku"), "sku", "left_anti")
-    staged = f"dw_products_staged_{period.replace('-', '_')}"
-    write_table(keep.unionByName(replace.select(*DIM_PRODUCT_COLUMNS)), _t(database, staged),
-                DIM_PRODUCT_SCHEMA)
-    write_table(spark.table(_t(database, staged)), _t(database, "dw_products"), DIM_PRODUCT_SCHEMA)
-    spark.sql(f"DROP TABLE IF EXISTS {_t(database, staged)}")
-
-    # Facts: replace the month's partition, keys against the updated dimensions.
-    fact = spark.table(_t(database, "dw_fact_sales"))
-    first_id = F.lit(1) + _max_id(fact, "id", ~F.col("saleMonth").eqNullSafe(F.lit(period)))
-    new_fact = model.build_fact_sales(sales, spark.table(_t(database, "dw_customers")),
-                                      spark.table(_t(database, "dw_dates")), lookups, first_id)
-    (new_fact.select(*[F.col(f.name).cast(f.dataType) for f in FACT_MONTH_SCHEMA.fields])
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(_t(database, "dw_fact_sales"), overwrite=True))
-
-    after = {t: spark.table(_t(database, t)).count() for t in INCREMENTAL_TABLES}
-    after_lookups = {r["dimension"]: r["n"] for r in spark.table(_t(database, "dw_lookups"))
-                     .groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = [(t, after[t], after[t] - before[t]) for t in INCREMENTAL_TABLES if t != "dw_lookups"]
-    rows += [(f"dw_lookups.{d}", after_lookups.get(d, 0), after_lookups.get(d, 0) - before_lookups.get(d, 0))
-             for d in sorted(set(after_lookups) | set(before_lookups))]
-    return spark.createDataFrame(rows, "table_name string, rows_after bigint, rows_added bigint")
+    ensure_database(spark, database, location)
+    table, period = _t(database, "quarantine_sales"), f"{year:04d}-{month:02d}"
+    claimed = F.col("sale_month").isNull() | (F.col("sale_month") == period)
+    rows = quarantined_rows(raw).where(claimed)
+    if spark.catalog.tableExists(table):
+        rows = rows.unionByName(spark.table(table).where(~claimed))
+    write_table(materialize(rows, "quarantine"), table)
+    return spark.table(table)

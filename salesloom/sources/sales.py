@@ -22,7 +22,7 @@ from salesloom.functions.dates import (parse_epoch_millis, parse_french_sale_dat
 from salesloom.functions.json_text import parse_json_object
 from salesloom.schemas import SALES_COLUMNS, SALES_TEXT_SCHEMA, SOURCE_ROW_SCHEMA, STAGING_SCHEMA
 
-LINEAGE_COLUMNS = ["source", "file_name", "position", "raw_sale_date", "malformed"]
+LINEAGE_COLUMNS = ["source", "file_name", "position", "raw", "raw_sale_date", "malformed"]
 
 CSV_HEADER = ",".join(SALES_COLUMNS)
 
@@ -61,6 +61,7 @@ def parse_staging(staging: DataFrame) -> DataFrame:
         F.lit("staging").alias("source"),
         F.lit(None).cast("string").alias("file_name"),
         F.lit(None).cast("bigint").alias("position"),
+        F.lit(None).cast("string").alias("raw"),
         F.col("saleDate").alias("raw_sale_date"),
         F.lit(False).alias("malformed"),
         *[shipping_cost_value("shippingCost").alias("shippingCost") if c == "shippingCost"
@@ -84,11 +85,11 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     data = lines.where(~header)
     ok = csv_field_count(F.col("line")) == len(SALES_COLUMNS)
     parsed = F.from_csv(F.col("line"), _CSV_DDL, {"escape": '"', "mode": "PERMISSIVE"})
-    df = data.select("file_name", F.col("line_no").alias("position"), ok.alias("_ok"),
+    df = data.select("file_name", F.col("line_no").alias("position"), F.col("line").alias("raw"), ok.alias("_ok"),
                      parsed.alias("_r"))
     fields = {c: F.when(F.col("_ok"), F.col("_r")[c]) for c in SALES_COLUMNS}
     return _order_columns(df.select(
-        F.lit("csv").alias("source"), "file_name", "position",
+        F.lit("csv").alias("source"), "file_name", "position", "raw",
         fields["saleDate"].alias("raw_sale_date"),
         (~F.col("_ok")).alias("malformed"),
         *_typed_from_text(fields),
@@ -98,13 +99,13 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
 
 def parse_json_records(records: DataFrame) -> DataFrame:
     """JSON export records: epoch-millisecond sale times; invalid objects malformed."""
-    df = records.select("file_name", F.col("record_no").alias("position"),
+    df = records.select("file_name", F.col("record_no").alias("position"), F.col("record").alias("raw"),
                         parse_json_object(F.col("record"), SALES_TEXT_SCHEMA).alias("_r"))
     df = df.select("*", F.col("_r").isNotNull().alias("_ok"))
     fields = {c: F.when(F.col("_ok"), F.col("_r")[c]) for c in SALES_COLUMNS}
     fields["customerAge"] = normalize_number_text(fields["customerAge"])
     return _order_columns(df.select(
-        F.lit("json").alias("source"), "file_name", "position",
+        F.lit("json").alias("source"), "file_name", "position", "raw",
         fields["saleDate"].alias("raw_sale_date"),
         (~F.col("_ok")).alias("malformed"),
         *_typed_from_text(fields),
@@ -136,6 +137,7 @@ def read_json_array_files(spark, path: str) -> DataFrame:
         F.lit("json").alias("source"),
         F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("file_name"),
         F.lit(None).cast("bigint").alias("position"),
+        F.lit(None).cast("string").alias("raw"),
         F.col("saleDate").alias("raw_sale_date"),
         F.lit(False).alias("malformed"),
         *_typed_from_text(fields),

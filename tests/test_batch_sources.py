@@ -8,6 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from salesloom.functions.crypto import secret_key
 from salesloom import jobs
 from salesloom.functions.cleaning import integer_text_to_int
 from salesloom.functions.crypto import decrypt_text
@@ -105,7 +106,7 @@ def test_age_with_type_suffix_is_no_number(spark):
 
 
 def test_key_stays_out_of_plans(spark, sf001):
-    key = jobs.secret_key(spark, b"made-up test key")  # made up for the test
+    key = secret_key(spark, b"made-up test key")  # made up for the test
     sealed = jobs.encrypt_emails(spark, sf001, key)
     plan = sealed._jdf.queryExecution().toString()
     assert "made-up test key" not in plan and b"made-up test key".hex() not in plan.lower()
