@@ -370,12 +370,6 @@ def load_warehouse_month(spark: SparkSession, folder: str, year: int, month: int
     return warehouse.load_warehouse_month(spark, read_raw_sources(spark, folder), year, month, database, key, location)
 
 
-def load_warehouse_year(spark: SparkSession, folder: str, year: int, database: str, key: Column,
-                        location: str | None = None) -> DataFrame:
-    """Add the months of a year to the warehouse in order, with the growth of each table."""
-    return warehouse.load_warehouse_year(spark, read_raw_sources(spark, folder), year, database, key, location)
-
-
 def load_data_mart(spark: SparkSession, folder: str, database: str | None = None,
                    location: str | None = None) -> DataFrame:
     """Publish the mart from a stored warehouse: six tables, nothing filtered."""

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesloom.functions.crypto import decrypt_text, encrypt_text
-from salesloom.functions.dates import format_year_month, in_month
+from salesloom.functions.dates import format_year_month
 from salesloom.operators.joins import null_safe_on
 from salesloom.operators.keys import asc_nulls_first, with_dense_ids
 from salesloom.plans import model
-from salesloom.plans.clean import all_source_months, clean_month_sales, clean_rows, quarantined_rows
+from salesloom.plans.clean import clean_month_sales, quarantined_rows
 from salesloom.session import materialize
 from salesloom.schemas import (CUSTOMER_COLUMNS, DIM_CUSTOMER_SCHEMA, DIM_DATE_SCHEMA,
                                DIM_PRODUCT_COLUMNS, DIM_PRODUCT_SCHEMA, FACT_SCHEMA,
@@ -190,25 +190,6 @@ def _growth(spark: SparkSession, database: str, before: dict[str, int]) -> list[
     return [(name, n, n - before.get(name, 0)) for name, n in warehouse_counts(spark, database).collect()]
 
 
-def load_warehouse_year(spark: SparkSession, raw: RawSources, year: int, database: str, key: Column,
-                        location: str | None = None) -> DataFrame:
-    """Add the twelve months of a year in order; (month, table_name, rows_added, rows_after) after each.
-
-    The sources are parsed and cleaned once, and laid out by sale time so
-    that each month reads its own part.
-    """
-    create_warehouse(spark, database, location)
-    rows = all_source_months(raw).where(F.year("saleDate") == year)
-    sales = materialize(clean_rows(rows).repartitionByRange("saleDate"), "clean-year")
-    grown, before = [], dict(map(tuple, warehouse_counts(spark, database).collect()))
-    for month in range(1, 13):
-        add_month(spark, sales.where(in_month("saleDate", year, month)), year, month, database, key)
-        now = _growth(spark, database, before)
-        grown += [(f"{year:04d}-{month:02d}", name, added, n) for name, n, added in now]
-        before = {name: n for name, n, _ in now}
-    return spark.createDataFrame(grown, "month string, table_name string, rows_added bigint, rows_after bigint")
-
-
 def read_loaded_warehouse(spark: SparkSession, database: str) -> Warehouse:
     """A warehouse written by :func:`load_warehouse_month`, in the stored-warehouse shape."""
     return Warehouse(

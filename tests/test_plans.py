@@ -12,7 +12,7 @@ from salesloom import jobs
 
 # Jobs whose plans read the stored tables; writers and model-training jobs are covered elsewhere.
 SKIP = {"load_warehouse_month", "load_data_mart", "run_monthly_batch", "load_incremental_month",
-        "load_warehouse_year", "quarantine_report_table", "encrypt_emails",
+        "quarantine_report_table", "encrypt_emails",
         "export_sales_csv", "export_sales_json", "write_clustered_tables", "segment_customers",
         "predict_top_rated", "forecast_department_quantity"}
 # A running total over one row per calendar day.

@@ -97,15 +97,6 @@ def test_months_add_up_to_a_lasting_warehouse(spark, sf001):
         jobs.load_warehouse_month(spark, sf001, 2023, 7, db, _key(OTHER_BYTES))
 
 
-def test_a_year_loads_every_month(spark, sf0001):
-    grown = jobs.load_warehouse_year(spark, sf0001, 2023, "test_year", _key(KEY_BYTES), scratch_path(spark, "year")).collect()
-    added = {r["month"]: r["rows_added"] for r in grown if r["table_name"] == "fact_sales"}
-    raw = read_raw_sources(spark, sf0001)
-    months = clean.clean_rows(clean.all_source_months(raw)).groupBy(F.date_format("saleDate", "yyyy-MM")).count()
-    want = {m: n for m, n in map(tuple, months.collect()) if m.startswith("2023")}
-    assert len(added) == 12 and {m: n for m, n in added.items() if n} == want
-
-
 def test_batch_publishes_the_loaded_warehouse(spark, sf0001):
     rows = jobs.run_monthly_batch(spark, sf0001, 2023, 7, "test_batch_wh", "test_batch_mart", _key(KEY_BYTES),
                                   scratch_path(spark, "wh"), scratch_path(spark, "mart")).collect()
