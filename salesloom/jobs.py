@@ -13,13 +13,16 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.plans import (approx, catalogue, clean, clustered, customers, forecast, model, privacy,
-                             quality,
-                             reports, warehouse)
+from salesloom.plans import (approx, catalogue, clean, clustered, customers, flat_sales, forecast, model, privacy,
+                             quality, repair, reports, warehouse)
+from salesloom.schemas import TOPIC_SCHEMA
 from salesloom.session import scratch_path
 from salesloom.sinks import files
+from salesloom.sinks.tables import write_and_read
+from salesloom.sources.catalogue import page_rejects
 from salesloom.sources.tables import read_raw_sources, read_table, read_warehouse
 from salesloom.streaming import orders
+from salesloom.streaming.jobs import publish_messages
 
 # The stored warehouse holds January to June 2023; the next month to load.
 DEFAULT_YEAR = 2023
@@ -147,6 +150,11 @@ def age_gender_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.age_gender_revenue(_wh(spark, folder))
 
 
+def flatten_warehouse_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale with its product, customer, date and payment values in plain form."""
+    return flat_sales.flatten_warehouse_sales(_wh(spark, folder))
+
+
 # ---------------------------------------------------------------- customers
 
 def customer_value_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,9 +238,9 @@ def check_key_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_key_constraints(_wh(spark, folder))
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All sixteen assertions as one table."""
-    return quality.quality_report(_wh(spark, folder))
+def quality_report(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """All sixteen assertions, written as one table to ``path`` and read back."""
+    return write_and_read(quality.quality_report(_wh(spark, folder)), path or scratch_path(spark, "quality-report"))
 
 
 # ---------------------------------------------------------------- batch cleaning and model
@@ -261,10 +269,14 @@ def quarantine_bad_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_lookup_dims(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
-                      month: int = DEFAULT_MONTH) -> DataFrame:
-    """Seven lookup dimensions in long form with dense ids by value, nulls first."""
+                      month: int = DEFAULT_MONTH, path: str | None = None) -> DataFrame:
+    """Seven lookup dimensions with dense ids by value, nulls first.
+
+    Each is a table of its own, ``dimension=<name>`` under ``path``; the
+    result is all of them read back.
+    """
     sales = clean.clean_month_sales(read_raw_sources(spark, folder), year, month)
-    return model.build_lookup_dims(sales)
+    return write_and_read(model.build_lookup_dims(sales), path or scratch_path(spark, "lookups"), ["dimension"])
 
 
 def build_dim_customers(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
@@ -303,8 +315,12 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "catalogue_pages")
 
 
-def extract_catalogue_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest listing per sku: latest fetch, then greatest page, then first position."""
+def extract_catalogue_products(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
+    """The latest listing per sku: latest fetch, then greatest page, then first position.
+
+    Pages that give no listings are set aside in ``rejects_path`` with the reason.
+    """
+    page_rejects(_pages(spark, folder)).write.parquet(rejects_path or scratch_path(spark, "page-rejects"))
     return catalogue.current_catalogue(_pages(spark, folder))
 
 
@@ -339,10 +355,12 @@ def type_order_messages(spark: SparkSession, folder: str) -> DataFrame:
     return orders.orders_from_topic(_messages(spark, folder))
 
 
-def publish_order_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Keyed UTF-8 JSON order messages from staging sales."""
-    return orders.encode_order_messages(read_table(spark, folder, "staging_sales"),
-                                        read_table(spark, folder, "countries"))
+def publish_order_messages(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Publish staging sales as keyed UTF-8 JSON messages to the topic folder ``path`` and read its messages back."""
+    path = path or scratch_path(spark, "order-topic")
+    publish_messages(orders.encode_order_messages(read_table(spark, folder, "staging_sales"),
+                                                  read_table(spark, folder, "countries")), path=path)
+    return spark.read.schema(TOPIC_SCHEMA).parquet(path).select("key", "value")
 
 
 def enrich_order_location(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,6 +388,11 @@ def load_warehouse_month(spark: SparkSession, folder: str, year: int, month: int
     return warehouse.load_warehouse_month(spark, read_raw_sources(spark, folder), year, month, database, key, location)
 
 
+def merge_duplicate_members(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Merge dimension members stored under several ids; the repaired warehouse is written into ``path``."""
+    return repair.merge_duplicate_members(_wh(spark, folder), path or scratch_path(spark, "repaired-warehouse"))
+
+
 def load_data_mart(spark: SparkSession, folder: str, database: str | None = None,
                    location: str | None = None) -> DataFrame:
     """Publish the mart from a stored warehouse: six tables, nothing filtered."""

@@ -20,6 +20,12 @@ def write_table(df: DataFrame, table: str, schema: T.StructType | None = None,
     w.saveAsTable(table)
 
 
+def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new Parquet table in ``path`` and return the stored rows."""
+    df.write.partitionBy(*partition_by or []).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")

@@ -14,13 +14,13 @@ from salesloom.schemas import PRODUCT_COLUMNS, product_type
 _PAGE_SCHEMA = T.StructType([
     T.StructField("products", T.ArrayType(T.StructType(
         [T.StructField(c, T.StringType(), True) for c in PRODUCT_COLUMNS])), True),
-    T.StructField("_corrupt_record", T.StringType(), True),
 ])
 
 
 def _parsed_pages(pages: DataFrame) -> DataFrame:
-    body = F.from_json("body", _PAGE_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    # Read as the only element of an array, so that text after the object makes the body invalid.
+    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(_PAGE_SCHEMA))
+    body = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
     return pages.select("page_id", "fetched_at", "http_status", body.alias("_b"))
 
 
@@ -28,7 +28,7 @@ def page_rejects(pages: DataFrame) -> DataFrame:
     """Pages that give no listings, with the reason."""
     parsed = _parsed_pages(pages)
     reason = (F.when(F.col("http_status") != 200, F.format_string("http_%d", F.col("http_status")))
-              .when(F.col("_b").isNull() | F.col("_b._corrupt_record").isNotNull(), F.lit("invalid_json"))
+              .when(F.col("_b").isNull(), F.lit("invalid_json"))
               .when(F.col("_b.products").isNull(), F.lit("no_products")))
     return parsed.select("page_id", "fetched_at", reason.alias("reason")).where(F.col("reason").isNotNull())
 
@@ -36,8 +36,7 @@ def page_rejects(pages: DataFrame) -> DataFrame:
 def catalogue_listings(pages: DataFrame) -> DataFrame:
     """Every product listing of every good page, with its page and array position."""
     parsed = _parsed_pages(pages).where(
-        (F.col("http_status") == 200) & F.col("_b").isNotNull()
-        & F.col("_b._corrupt_record").isNull() & F.col("_b.products").isNotNull())
+        (F.col("http_status") == 200) & F.col("_b.products").isNotNull())
     items = parsed.select("page_id", "fetched_at",
                           F.posexplode("_b.products").alias("position", "p"))
     typed = []

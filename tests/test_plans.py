@@ -9,6 +9,10 @@ import re
 import pytest
 
 from salesloom import jobs
+from salesloom.plans import model, quality
+from salesloom.plans.clean import clean_month_sales
+from salesloom.sources.tables import read_raw_sources, read_table, read_warehouse
+from salesloom.streaming.orders import encode_order_messages
 
 # Jobs whose plans read the stored tables; writers and model-training jobs are covered elsewhere.
 SKIP = {"load_warehouse_month", "load_data_mart", "run_monthly_batch", "load_incremental_month",
@@ -39,9 +43,23 @@ def _bracket_groups(text: str) -> int:
     return groups
 
 
-@pytest.mark.parametrize("name", JOBS)
+
+def _july(spark, folder):
+    return clean_month_sales(read_raw_sources(spark, folder), 2023, 7)
+
+
+# What is written by jobs that return the stored rows.
+WRITTEN = {
+    "written_quality_report": lambda spark, folder: quality.quality_report(read_warehouse(spark, folder)),
+    "written_lookups": lambda spark, folder: model.build_lookup_dims(_july(spark, folder)),
+    "written_messages": lambda spark, folder: encode_order_messages(
+        read_table(spark, folder, "staging_sales"), read_table(spark, folder, "countries")),
+}
+
+
+@pytest.mark.parametrize("name", [*JOBS, *WRITTEN])
 def test_plan_shape(spark, sf0001, name):
-    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    plan = _plan((WRITTEN.get(name) or getattr(jobs, name))(spark, sf0001))
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in plan, banned
     for window in re.findall(r"Window (\[.*)", plan):
@@ -54,5 +72,5 @@ def test_plan_shape(spark, sf0001, name):
 def test_window_detection_sees_a_global_window(spark, sf0001):
     plan = _plan(jobs.daily_running_revenue(spark, sf0001))
     assert any(_bracket_groups(w) < 3 for w in re.findall(r"Window (\[.*)", plan))
-    plan = _plan(jobs.build_lookup_dims(spark, sf0001))
+    plan = _plan(WRITTEN["written_lookups"](spark, sf0001))
     assert all(_bracket_groups(w) == 3 for w in re.findall(r"Window (\[.*)", plan))
