@@ -335,8 +335,9 @@ def expand_product_sales(spark: SparkSession, folder: str, seed: int = 1) -> Dat
 
 
 def predict_top_rated(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on rated catalogue products and score the unrated ones."""
-    return catalogue.predict_top_rated(catalogue.current_catalogue(_pages(spark, folder)))
+    """Train on rated products and score the unrated ones, those of the current catalogue included."""
+    return catalogue.predict_top_rated(read_table(spark, folder, "rated_products"),
+                                       catalogue.current_catalogue(_pages(spark, folder)))
 
 
 # ---------------------------------------------------------------- order topic (batch side)

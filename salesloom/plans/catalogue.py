@@ -105,22 +105,18 @@ def expand_product_sales(catalogue: DataFrame, seed: int = 1) -> DataFrame:
 
 # ---------------------------------------------------------------- top-rated model
 
-_NUMERIC_FEATURES = ["regularPrice", "salePrice", "customerReviewCount", "customerReviewAverage",
-                     "shippingCost"]
-_FLAG_FEATURES = ["new", "active", "digital", "preowned", "freeShipping", "specialOrder"]
-_CATEGORY_FEATURES = ["type", "productTemplate", "condition", "department"]
+_NUMERIC_FEATURES = ["regularPrice", "salePrice"]
+_FLAG_FEATURES = ["new", "digital", "freeShipping"]
+_CATEGORY_FEATURES = ["type", "department", "genre", "condition"]
 
 
-def _features(catalogue: DataFrame) -> DataFrame:
-    cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in _NUMERIC_FEATURES]
-    cols += [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in _FLAG_FEATURES]
+def top_rated_features(products: DataFrame) -> DataFrame:
+    """The attributes that the model sees; a missing price or flag is 0, a missing category ``unknown``."""
+    cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in _NUMERIC_FEATURES + _FLAG_FEATURES]
     cols += [F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in _CATEGORY_FEATURES]
-    discount = F.when(F.col("regularPrice") > 0, 1 - F.col("salePrice") / F.col("regularPrice")) \
-        .otherwise(F.lit(0.0))
-    return catalogue.select("sku", "name", "customerTopRated", *cols,
-                            F.coalesce(discount, F.lit(0.0)).alias("discount_ratio"),
-                            F.log1p(F.coalesce(F.col("customerReviewCount").cast("double"), F.lit(0.0)))
-                            .alias("log_reviews"))
+    discount = F.when(F.col("regularPrice") > 0, 1 - F.col("salePrice") / F.col("regularPrice"))
+    return products.select("sku", "name", "customerTopRated", *cols,
+                           F.coalesce(discount, F.lit(0.0)).alias("discount_ratio"))
 
 
 def top_rated_pipeline():
@@ -134,27 +130,25 @@ def top_rated_pipeline():
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in _CATEGORY_FEATURES],
                             outputCols=[f"{c}_vec" for c in _CATEGORY_FEATURES], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=_NUMERIC_FEATURES + _FLAG_FEATURES
-                                + ["discount_ratio", "log_reviews"]
+                                + ["discount_ratio"]
                                 + [f"{c}_vec" for c in _CATEGORY_FEATURES], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
-def predict_top_rated(catalogue: DataFrame) -> DataFrame:
-    """Train on rated catalogue products and score the unrated ones.
+def predict_top_rated(rated: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Learn from the rated products what makes one top-rated, and score the unrated ones of both tables.
 
-    Returns sku, name, the probability of being top-rated and the 0/1
-    prediction for every product whose customerTopRated is unknown.
+    Returns sku, name (null where the table has none), the probability of
+    being top-rated and the 0/1 prediction.
     """
-    feats = materialize(_features(catalogue), "top-rated-features")
-    labelled = feats.where(F.col("customerTopRated").isNotNull()).withColumn(
-        "label", F.col("customerTopRated").cast("double"))
-    unrated = feats.where(F.col("customerTopRated").isNull())
-    model = top_rated_pipeline().fit(labelled)
-    scored = model.transform(unrated)
+    rated = rated.withColumn("name", F.lit(None).cast("string"))
+    labelled = materialize(top_rated_features(rated.where(F.col("customerTopRated").isNotNull())), "rated-products")
+    unrated = top_rated_features(rated).unionByName(top_rated_features(catalogue)) \
+        .where(F.col("customerTopRated").isNull())
+    model = top_rated_pipeline().fit(labelled.withColumn("label", F.col("customerTopRated").cast("double")))
     from pyspark.ml.functions import vector_to_array
 
-    prob = F.get(vector_to_array("probability"), 1)
-    return scored.select("sku", "name", prob.alias("probability"),
-                         F.col("prediction").cast("int").alias("predicted_top_rated"))
-
+    return model.transform(unrated).select(
+        "sku", "name", F.get(vector_to_array("probability"), 1).alias("probability"),
+        F.col("prediction").cast("int").alias("predicted_top_rated"))

@@ -90,15 +90,15 @@ def test_expand_product_sales_bounds_and_reproducibility(spark, sf001):
 
 def test_top_rated_model_beats_majority_on_held_out(spark):
     from tests.conftest import data_root
-    cat = catalogue.current_catalogue(spark.read.parquet(str(data_root() / "sf0.1" / "catalogue_pages.parquet")))
-    feats = catalogue._features(cat).where(F.col("customerTopRated").isNotNull()) \
-        .withColumn("label", F.col("customerTopRated").cast("double"))
+    rated = spark.read.parquet(str(data_root() / "sf0.1" / "rated_products.parquet"))
+    feats = catalogue.top_rated_features(rated.withColumn("name", F.lit(None).cast("string"))) \
+        .where(F.col("customerTopRated").isNotNull()).withColumn("label", F.col("customerTopRated").cast("double"))
     train, test = feats.randomSplit([0.7, 0.3], seed=11)
     model = catalogue.top_rated_pipeline().fit(train)
     pred = model.transform(test)
     acc = pred.where(F.col("prediction") == F.col("label")).count() / max(pred.count(), 1)
     base = test.agg(F.avg("label")).first()[0]
-    assert acc >= max(base, 1 - base) - 0.02
+    assert acc > max(base, 1 - base) + 0.15
     scored = jobs.predict_top_rated(spark, str(data_root() / "sf0.01"))
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
 
