@@ -104,16 +104,24 @@ def _pk_violations(df: DataFrame, column: str) -> DataFrame:
                       + F.count_if(F.col(column).isNotNull() & (F.col("c") > 1))).alias("violations"))
 
 
-def _fk_violations(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-null key has no parent.
+def _orphan_keys(child: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """Rows of ``child`` whose non-null key has no parent, for each key column, in one pass.
 
-    Child keys are counted per value first, so a hot key reaches the
-    anti join as one row.
+    ``parents`` maps a key column to a one-column frame of stored keys.  Keys
+    are counted per value first, so a hot key reaches the anti join as one row.
     """
-    keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    per_value = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    orphans = per_value.join(keys, column, "left_anti")
-    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
+    keys = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("key")) for c in parents]))
+    used = child.select(keys.alias("k")).select("k.*").where(F.col("key").isNotNull()).groupBy("column", "key").agg(
+        F.count(F.lit(1)).alias("n"))
+    stored = reduce(DataFrame.unionByName, [
+        df.select(F.lit(c).alias("column"), F.col(df.columns[0]).cast("string").alias("key"))
+        for c, df in parents.items()])
+    orphans = used.join(stored, ["column", "key"], "left_anti")
+    counts = orphans.agg(F.array(*[
+        F.struct(F.lit("foreign").alias("kind"), F.lit(f"{table}.{c}").alias("column"),
+                 F.coalesce(F.sum(F.when(F.col("column") == c, F.col("n"))), F.lit(0)).alias("violations"))
+        for c in parents]).alias("v"))
+    return counts.select(F.inline("v"))
 
 
 def check_key_constraints(wh: Warehouse) -> DataFrame:
@@ -131,15 +139,9 @@ def check_key_constraints(wh: Warehouse) -> DataFrame:
     dims = PRODUCT_LOOKUPS + ["paymentMethod"]
     for dim in dims:
         parts.append(tag(_pk_violations(wh.lookup(dim), "id"), "primary", f"dw_lookups.{dim}.id"))
-    parts += [
-        tag(_fk_violations(wh.fact, "sku", wh.products, "sku"), "foreign", "dw_fact_sales.sku"),
-        tag(_fk_violations(wh.fact, "customerID", wh.customers, "customerID"), "foreign",
-            "dw_fact_sales.customerID"),
-        tag(_fk_violations(wh.fact, "dateID", wh.dates, "dateID"), "foreign", "dw_fact_sales.dateID"),
-        tag(_fk_violations(wh.fact, "paymentMethodID", wh.lookup("paymentMethod"), "id"), "foreign",
-            "dw_fact_sales.paymentMethodID"),
-    ]
-    for dim in PRODUCT_LOOKUPS:
-        parts.append(tag(_fk_violations(wh.products, f"{dim}ID", wh.lookup(dim), "id"), "foreign",
-                         f"dw_products.{dim}ID"))
+    parts.append(_orphan_keys(wh.fact, "dw_fact_sales", {
+        "sku": wh.products.select("sku"), "customerID": wh.customers.select("customerID"),
+        "dateID": wh.dates.select("dateID"), "paymentMethodID": wh.lookup("paymentMethod").select("id")}))
+    parts.append(_orphan_keys(wh.products, "dw_products", {
+        f"{dim}ID": wh.lookup(dim).select("id") for dim in PRODUCT_LOOKUPS}))
     return reduce(DataFrame.unionByName, parts)

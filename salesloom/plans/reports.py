@@ -246,16 +246,18 @@ def _previous_month(month: Column) -> Column:
 
 
 def department_month_growth(wh: Warehouse) -> DataFrame:
-    """Month-over-month revenue growth per department."""
-    rev = revenue_by_department_month(wh).where(F.col("month").isNotNull()).select(
-        "month", "department", "revenue")
-    prev = rev.select(F.col("month").alias("_pm"), F.col("department").alias("_pd"),
-                      F.col("revenue").alias("prev_revenue"))
-    cond = (_previous_month(rev["month"]) == prev["_pm"]) & rev["department"].eqNullSafe(prev["_pd"])
-    joined = rev.join(prev, cond, "left")
+    """Month-over-month revenue growth per department.
+
+    The window of a department holds one row per calendar month.
+    """
+    rev = revenue_by_department_month(wh).where(F.col("month").isNotNull())
+    months = Window.partitionBy("department").orderBy("month")
+    follows = F.lag("month").over(months) == _previous_month(F.col("month"))
+    with_previous = rev.select("month", "department", "revenue",
+                               F.when(follows, F.lag("revenue").over(months)).alias("prev_revenue"))
     growth = F.when(F.col("prev_revenue") != 0,
                     (F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue"))
-    return joined.select("month", "department", "revenue", "prev_revenue", growth.alias("growth"))
+    return with_previous.withColumn("growth", growth)
 
 
 def daily_running_revenue(wh: Warehouse) -> DataFrame:
