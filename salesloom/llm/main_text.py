@@ -4,6 +4,9 @@ A page is cut into blocks of text.  The first pass decides the clear cases
 by where a block stands, its share of links, its length and its share of stop
 words.  Short blocks that stay open take the label of the nearest decided
 neighbour in the second pass.
+
+Names of classes also describe the layout, as in "no-sidebar" around a whole
+page.  What holds the page's main text is therefore never taken for a frame.
 """
 
 from __future__ import annotations
@@ -37,16 +40,30 @@ FRAME_NAMES = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*"
     r"|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
     r"(?:$|[\s_-])")
+SURE_FRAME = frozenset("nav footer aside menu".split())
+WHOLE = frozenset(("html", "body"))
 CONTENT = frozenset(("article", "main"))
+OUTWEIGHS = 4  # times the text outside frames, from which a frame's text is the main one
 MAX_LINKS, LONG, SHORT, MANY_STOPS, FEW_STOPS = 0.5, 200, 70, 0.30, 0.15
 
 
+@dataclass
+class Box:
+    """A frame or content element, or the page; ``plain`` counts its characters outside links and inner frames."""
+
+    tag: str
+    frame: bool
+    around: int
+    plain: int = 0
+
+
 @dataclass
 class Block:
     text: str
     linked: int
-    in_frame: bool
-    in_content: bool
+    box: int
+    in_frame: bool = False
+    in_content: bool = False
 
 
 class _Blocks(HTMLParser):
@@ -55,15 +72,17 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
+        self.boxes = [Box("", False, 0)]
         self.open: list[tuple[str, str]] = []
-        self.count = {"hidden": 0, "frame": 0, "content": 0}
+        self.hidden = self.box = 0
         self.parts: list[str] = []
         self.linked = self.links = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self.count["frame"] > 0, self.count["content"] > 0))
+            self.blocks.append(Block(text, self.linked, self.box))
+            self.boxes[self.box].plain += max(0, len(text) - self.linked)
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -74,12 +93,15 @@ class _Blocks(HTMLParser):
             return
         self.end_block()
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        part = "hidden" if tag in HIDDEN else "content" if tag in CONTENT else \
+        part = "hidden" if tag in HIDDEN else "content" if tag in CONTENT else "" if tag in WHOLE else \
             "frame" if tag in FRAME or FRAME_NAMES.search(names) else ""
         if tag != "p":  # often left open
             self.open.append((tag, part))
-            if part:
-                self.count[part] += 1
+            if part == "hidden":
+                self.hidden += 1
+            elif part:
+                self.boxes.append(Box(tag, part == "frame", self.box))
+                self.box = len(self.boxes) - 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE or tag in VOID:
@@ -89,18 +111,61 @@ class _Blocks(HTMLParser):
         if any(name == tag for name, _ in self.open):
             while True:
                 name, part = self.open.pop()
-                if part:
-                    self.count[part] -= 1
+                if part == "hidden":
+                    self.hidden -= 1
+                elif part:
+                    self.box = self.boxes[self.box].around
                 if name == tag:
                     break
 
     def handle_data(self, data: str) -> None:
-        if not self.count["hidden"]:
+        if not self.hidden:
             self.parts.append(data)
             if self.links:
                 self.linked += len(data.strip())
 
 
+def _place_blocks(blocks: list[Block], boxes: list[Box]) -> None:
+    """Tell which blocks stand in frames and which in content.
+
+    Elements around the largest article or main are no frames, nor is one
+    beside which the page or the article has hardly any text.
+    """
+    for box in reversed(boxes[1:]):  # inner ones first
+        if not box.frame:
+            boxes[box.around].plain += box.plain
+
+    def open_up(at: int) -> None:
+        while at:
+            boxes[at].frame = False
+            at = boxes[at].around
+
+    def framed_and_inside(top: int) -> tuple[list[bool], list[bool]]:
+        framed, inside = [False], [top == 0]
+        for i, box in enumerate(boxes[1:], 1):
+            framed.append(box.frame or framed[box.around])
+            inside.append(i == top or inside[box.around])
+        return framed, inside
+
+    content = [i for i, box in enumerate(boxes) if box.tag in CONTENT]
+    top = max(content, key=lambda i: boxes[i].plain, default=0)
+    if boxes[top].plain >= boxes[0].plain:
+        open_up(top)
+    elif framed_and_inside(0)[0][top]:
+        top = 0  # a teaser or comment beside the text
+    inside = framed_and_inside(top)[1]
+    named = [i for i, box in enumerate(boxes) if box.frame and inside[i] and box.tag not in SURE_FRAME]
+    largest = max(named, key=lambda i: boxes[i].plain, default=0)
+    if boxes[largest].plain > OUTWEIGHS * boxes[top].plain and (not top or boxes[top].plain < LONG):
+        open_up(largest)
+    framed = framed_and_inside(0)[0]
+    in_content = [False]
+    for box in boxes[1:]:
+        in_content.append(box.tag in CONTENT or in_content[box.around])
+    for block in blocks:
+        block.in_frame, block.in_content = framed[block.box], in_content[block.box]
+
+
 def _first_pass(block: Block) -> bool | None:
     """Whether a block is main text; None if it is too short to tell."""
     links = block.linked / len(block.text)
@@ -138,6 +203,7 @@ def extract(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
+    _place_blocks(parser.blocks, parser.boxes)
     labels = _second_pass([_first_pass(b) for b in parser.blocks])
     return "\n".join(b.text for b, good in zip(parser.blocks, labels) if good)
 
