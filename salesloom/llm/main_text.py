@@ -43,6 +43,7 @@ FRAME_NAMES = re.compile(
 SURE_FRAME = frozenset("nav footer aside menu".split())
 WHOLE = frozenset(("html", "body"))
 CONTENT = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 OUTWEIGHS = 4  # times the text outside frames, from which a frame's text is the main one
 MAX_LINKS, LONG, SHORT, MANY_STOPS, FEW_STOPS = 0.5, 200, 70, 0.30, 0.15
 
@@ -62,6 +63,7 @@ class Block:
     text: str
     linked: int
     box: int
+    heading: bool
     in_frame: bool = False
     in_content: bool = False
 
@@ -75,13 +77,14 @@ class _Blocks(HTMLParser):
         self.boxes = [Box("", False, 0)]
         self.open: list[tuple[str, str]] = []
         self.hidden = self.box = 0
+        self.heading = False
         self.parts: list[str] = []
         self.linked = self.links = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self.box))
+            self.blocks.append(Block(text, self.linked, self.box, self.heading))
             self.boxes[self.box].plain += max(0, len(text) - self.linked)
         self.parts, self.linked = [], 0
 
@@ -92,6 +95,7 @@ class _Blocks(HTMLParser):
             self.links += tag == "a"
             return
         self.end_block()
+        self.heading = tag in HEADINGS
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         part = "hidden" if tag in HIDDEN else "content" if tag in CONTENT else "" if tag in WHOLE else \
             "frame" if tag in FRAME or FRAME_NAMES.search(names) else ""
@@ -108,6 +112,7 @@ class _Blocks(HTMLParser):
             self.links = max(0, self.links - (tag == "a"))
             return
         self.end_block()
+        self.heading = False
         if any(name == tag for name, _ in self.open):
             while True:
                 name, part = self.open.pop()
@@ -171,10 +176,10 @@ def _first_pass(block: Block) -> bool | None:
     links = block.linked / len(block.text)
     if block.in_frame:
         return False
+    if links > MAX_LINKS and not (block.in_content and block.heading):
+        return False
     if block.in_content:
         return True
-    if links > MAX_LINKS:
-        return False
     words = [w.strip(".,;:!?\"'()").lower() for w in block.text.split()]
     stops = sum(w in STOP_WORDS for w in words) / len(words)
     if len(block.text) < SHORT:
