@@ -79,6 +79,14 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFra
         F.col("first").alias("a"), F.col("fp").alias("b")).distinct()
 
 
+def _linked_groups(printed: DataFrame, first: Column, max_distance: int) -> DataFrame:
+    """(fp, root, first) for each value of ``fp``: its group and the aggregate ``first`` of its rows."""
+    distinct = materialize(printed.groupBy("fp").agg(first.alias("first")), "distinct-fingerprints")
+    roots = connected_components(link_fingerprints(distinct.select("fp"), max_distance))
+    return distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
+        "fp", F.coalesce("root", "fp").alias("root"), "first")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """(id, fp, component_id) for every row of ``docs``.
@@ -89,23 +97,24 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     printed = materialize(docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col), shingle).alias("fp")),
                           "fingerprints")
-    distinct = materialize(printed.groupBy("fp").agg(F.min("id").alias("least_id")), "distinct-fingerprints")
-    roots = connected_components(link_fingerprints(distinct.select("fp"), max_distance))
-    rooted = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
-        "fp", "least_id", F.coalesce("root", "fp").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    rooted = _linked_groups(printed, F.min("id"), max_distance)
+    named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = rooted.join(named, "root").select("fp", "component_id")
     return printed.join(groups, "fp").select("id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """One row of each group of near duplicates, the one with the smallest id, in the columns of ``docs``.
+    """One row of each group of near duplicates, in the columns of ``docs``.
 
-    Rows that share an id are one document, of which one row stays.  Rows
-    without an id can't be told apart and all stay.
+    It is the one with the smallest id, or without any id in the group, with
+    the smallest hash of its text, which also decides between rows that share
+    an id.  Of rows with the same id and text, one stays.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle, max_distance)
-    first = groups.where(F.col("id") == F.col("component_id")).select(F.col("id").alias(id_col)).distinct()
-    known = docs.where(F.col(id_col).isNotNull()).join(first, id_col, "left_semi").dropDuplicates([id_col])
-    return known.unionByName(docs.where(F.col(id_col).isNull()))
+    text_hash = F.xxhash64(F.col(text_col))
+    printed = materialize(docs.select(F.col(id_col).alias("id"), text_hash.alias("hash"),
+                                      simhash(F.col(text_col), shingle).alias("fp")), "fingerprints")
+    smallest = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "hash"))
+    first = _linked_groups(printed, smallest, max_distance).groupBy("root").agg(F.min("first").alias("kept")).select("kept")
+    same = docs[id_col].eqNullSafe(F.col("kept.id")) & (F.xxhash64(docs[text_col]) == F.col("kept.hash"))
+    return docs.join(first, same, "left_semi").dropDuplicates([id_col, text_col])
