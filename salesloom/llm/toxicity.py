@@ -54,14 +54,18 @@ def _units(word: str) -> list[str]:
 def _count_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         counts = {0: Counter(), 1: Counter()}
+        units: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
         for text, toxic in zip(batch["text"], batch["toxic"]):
-            counts[int(toxic)].update(_WORD.findall(text.lower()))
-        units: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+            words = _WORD.findall(text.lower())
+            counts[int(toxic)].update(words)
+            if toxic:
+                for unit in {u for word in set(words) for u in _units(word)}:
+                    units[unit][2] += 1
         for label, words in counts.items():
             for word, n in words.items():
                 for unit in _units(word):
                     units[unit][label] += n
-        yield pd.DataFrame([(u, *n) for u, n in units.items()], columns=["unit", "clean", "toxic"])
+        yield pd.DataFrame([(u, *n) for u, n in units.items()], columns=["unit", "clean", "toxic", "texts"])
 
 
 def _word_score(model: ToxicityModel, word: str) -> float:
@@ -145,16 +149,17 @@ def toxicity(model: ToxicityModel, text: Column | str) -> Column:
     return score.asNondeterministic()(text)
 
 
-def fit_toxicity_model(labelled: DataFrame, max_units: int = 200_000) -> ToxicityModel:
+def fit_toxicity_model(labelled: DataFrame) -> ToxicityModel:
     """Learn from all rows of ``labelled`` (text, toxic 0 or 1); rows with a null in either are passed over.
 
-    Only words whose beginning is more frequent in toxic texts are kept, the
-    most frequent ``max_units`` (the size bound of the model).
+    Kept are words whose beginning is more frequent in toxic texts, and words
+    and beginnings that are so themselves, in several texts and by more than
+    chance brings about among so many.
     """
     rows = labelled.select("text", "toxic").where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
-    units = materialize(rows.mapInPandas(_count_units, "unit string, clean long, toxic long").groupBy("unit").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "word-counts")
-    whole = units.where(~F.startswith("unit", F.lit("~"))).agg(F.sum("clean"), F.sum("toxic")).first()
+    units = materialize(rows.mapInPandas(_count_units, "unit string, clean long, toxic long, texts long").groupBy("unit").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")), "word-counts")
+    whole = units.where(~F.startswith("unit", F.lit("~"))).agg(F.sum("clean"), F.sum("toxic"), F.count(F.lit(1))).first()
     model = ToxicityModel()
     if not whole[0] or not whole[1]:
         return model
@@ -162,11 +167,16 @@ def fit_toxicity_model(labelled: DataFrame, max_units: int = 200_000) -> Toxicit
     stem = F.when(F.startswith("unit", F.lit("~")), F.substring("unit", 1, STEMS[0] + 1)).otherwise(
         F.concat(F.lit("~"), F.substring("unit", 1, STEMS[0])))
     short = F.char_length("unit") < STEMS[0]
-    suspect = units.where((F.col("toxic") >= 3) & (F.col("toxic") > 3 * base * F.col("clean"))
-                          & (F.char_length("unit") <= STEMS[0] + 1)).select(F.col("unit").alias("stem")).distinct()
+    frequent = (F.col("toxic") >= 3) & (F.col("toxic") > 3 * base * F.col("clean"))
+    suspect = units.where(frequent & (F.char_length("unit") <= STEMS[0] + 1)).select(F.col("unit").alias("stem")).distinct()
+    # Chernoff's bound: the probability of so many among toxic words is at most exp(-surprise).
+    n, share = F.col("clean") + F.col("toxic"), base / (1 + base)
+    surprise = F.col("toxic") * F.log(F.col("toxic") / (n * share)) + F.when(
+        F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (n * (1 - share)))).otherwise(0)
+    own = units.where(frequent & (F.col("texts") >= 3) & (surprise > math.log(whole[2])))
     kept = units.withColumn("stem", F.when(short, F.col("unit")).otherwise(stem)).join(suspect, "stem", "left_semi")
     counts = {r["unit"]: (r["clean"], r["toxic"]) for r in
-              kept.orderBy(F.desc(F.col("clean") + F.col("toxic")), "unit").limit(max_units).collect()}
+              kept.select("unit", "clean", "toxic").union(own.select("unit", "clean", "toxic")).distinct().collect()}
     for unit in sorted(counts, key=lambda u: (not u.startswith("~"), len(u))):  # a prior before what it serves
         clean, toxic = counts[unit]
         above = [u for u in _units(unit.lstrip("~"))[:-1] if u != unit and u in counts and len(u) < len(unit) + 1]
