@@ -1,7 +1,7 @@
 """Filter urls by rules and by the reputation of their hosts.
 
 Rules name hosts and paths to block or allow.  Urls that no rule names are
-judged by reputation: the share of a host's pages that are blocked, shrunk
+judged by reputation: the share of a host's labelled pages that are bad, shrunk
 towards that of its registered domain, its suffix and all pages through
 beta-binomial priors.  A url is blocked if even the lower bound of its
 host's share is above half.
@@ -64,7 +64,7 @@ def _prior_strength(groups: DataFrame, share: Column) -> float:
     Method of moments for a beta-binomial distribution of (bad, n).
     """
     rate = F.col("bad") / F.col("n")
-    r = groups.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("k"), F.sum(F.col("n") * share * (1 - share)).alias("chance"),
+    r = groups.where("n > 0").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("k"), F.sum(F.col("n") * share * (1 - share)).alias("chance"),
                    F.sum(F.col("n") * F.pow(rate - share, F.lit(2))).alias("spread")).first()
     if not r["n"] or not r["chance"] or r["n"] <= r["k"]:
         return 1.0
@@ -75,9 +75,10 @@ def _prior_strength(groups: DataFrame, share: Column) -> float:
 def host_reputation(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
     """(host, share, bound): expected share of bad pages of each host and its lower bound.
 
-    ``outcomes`` has host and bad (0 or 1) for each labelled page.
+    ``outcomes`` has host and bad (0 or 1) for each page; a page without a
+    label has null and counts neither way.
     """
-    hosts = outcomes.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad"))
+    hosts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
     hosts = materialize(hosts.withColumns({"domain": registered_domain(F.col("host")),
                                            "suffix": public_suffix(F.col("host"))}), "hosts")
     total = hosts.agg(F.sum("bad"), F.sum("n")).first()
@@ -95,10 +96,12 @@ def host_reputation(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], url_col: str = "url", limit: float = 0.5,
-               keep: list[str] | None = None) -> DataFrame:
+               keep: list[str] | None = None, bad_col: str | None = None) -> DataFrame:
     """The columns ``keep`` of ``pages`` (all by default) with host, path, rule, verdict and host_bound.
 
-    A page's outcome is bad if a rule blocks it.  A null url, or one without
+    ``bad_col`` labels pages as bad (1) or good (0), or is null.  Rules are no
+    labels: one for a section says nothing about the rest of a host.  Without
+    labels, only rules block.  A null url, or one without
     ``://``, has an empty host, which is judged like any other.  Columns of
     these names are replaced.
     """
@@ -107,8 +110,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url_col: str = "url", li
     url = F.col(url_col)
     parsed = pages.select(*[F.col(f"`{c}`") for c in kept], url_host(url).alias("host"), url_path(url).alias("path"))
     ruled = parsed.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    blocked = F.coalesce(F.col("rule").isin([r for r, v in rules.items() if v == BLOCK]), F.lit(False))
-    known = materialize(host_reputation(ruled.select("host", blocked.cast("int").alias("bad"))), "host-bounds")
+    label = F.lit(None) if bad_col is None else F.col(bad_col)
+    known = materialize(host_reputation(pages.select(url_host(url).alias("host"), label.cast("int").alias("bad"))), "host-bounds")
     named = reduce(lambda out, r: F.when(F.col("rule") == r, F.lit(rules[r])).otherwise(out), rules, F.lit(None))
     by_host = F.when(F.col("bound") > limit, BLOCK).otherwise(ALLOW)
     return ruled.join(known, "host", "left").select(
