@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.llm import (decontamination, language_id, main_text, mixing, quality_rules, repeated_passages,
-                           secret_scan, simhash, toxicity, url_reputation)
+from salesloom.llm import (byte_pairs, collocations, decontamination, language_id, main_text, mixing, quality_rules,
+                           repeated_passages, secret_scan, simhash, toxicity, url_reputation)
 from salesloom.session import materialize
 
 
@@ -110,3 +112,20 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
               .alias(f"n_{kind}") for kind in kinds]
     known = F.filter(spans, lambda s: s["kind"] != secret_scan.RANDOM)
     return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def document_tokens(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    """How many tokens each document has, with digests of their ids and of the text decoded from them.
+
+    ``rank_file`` is the vocabulary, by default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    ranks = byte_pairs.read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = _table(spark, folder, "documents").select("doc_id", byte_pairs.encode("text", ranks).alias("ids"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(byte_pairs.decode("ids", ranks), 256).alias("decoded_sha256"))
+
+
+def collocations_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations.mine_collocations(_table(spark, folder, "documents").select("text", "lang"))
