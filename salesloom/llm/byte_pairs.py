@@ -12,6 +12,7 @@ import base64
 import heapq
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,8 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # How the vocabulary's texts are split into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CHARS_AT_ONCE = 1 << 25  # characters of texts whose words are encoded together
-_KNOWN_BYTES = 1 << 26  # encoded words that a task remembers
+_KNOWN_WORDS = 1 << 18  # a task that has encoded more words forgets them after the batch
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,14 +44,14 @@ class MergeReplay:
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._byte = np.array([ranks[bytes([b])] for b in range(256)])
+        self._byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         merges = [(ranks[token[:cut]] << 32 | ranks[token[cut:]], rank) for token, rank in ranks.items()
                   for cut in range(1, len(token)) if max(ranks.get(token[:cut], rank), ranks.get(token[cut:], rank)) < rank]
         self._pairs, self._ranks = np.array(sorted(merges) or [(-1, -1)]).T.copy()
 
     def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the merge of two tokens, -1 if there is none."""
-        pair = left << 32 | right
+        pair = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
         return np.where(self._pairs[at] == pair, self._ranks[at], -1)
 
@@ -61,7 +61,7 @@ class MergeReplay:
         ends = np.cumsum([len(w) for w in words], dtype=np.int64)
         token = self._byte[np.frombuffer(b"".join(words), np.uint8)]
         size = len(token)
-        after, before = np.arange(1, size + 1), np.arange(-1, size - 1)
+        after, before = np.arange(1, size + 1, dtype=np.int32), np.arange(-1, size - 1, dtype=np.int32)
         after[ends[ends > 0] - 1] = -1  # words have no neighbours
         before[ends[ends < size]] = -1
         places: dict[int, list[np.ndarray]] = {}
@@ -80,8 +80,8 @@ class MergeReplay:
                     heapq.heappush(order, r)
                 places[r].append(at[start:end])
 
-        if size:
-            file(np.arange(size))
+        for start in range(0, size, 1 << 18):
+            file(np.arange(start, min(start + (1 << 18), size), dtype=np.int32))
         while order:
             rank = heapq.heappop(order)
             at = np.unique(np.concatenate(places.pop(rank)))
@@ -106,15 +106,12 @@ class MergeReplay:
         return [packed[a:b] for a, b in zip(stops.tolist(), stops[1:].tolist())]
 
 
-def _in_groups(texts: Iterable[bytes | None]) -> Iterator[list[str]]:
-    group, size = [], 0
-    for text in texts:
-        group.append((text or b"").decode("utf-8", "replace"))
-        size += len(group[-1])
-        if size >= _CHARS_AT_ONCE:
-            yield group
-            group, size = [], 0
-    yield group
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
 
 
 def encode(text: Column | str, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
@@ -126,18 +123,14 @@ def encode(text: Column | str, ranks: dict[bytes, int], pattern: str = SPLIT_PAT
     """
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        replay, split, known, size = MergeReplay(ranks), regex.compile(pattern), {}, 0
+        replay, split, known, encoded = MergeReplay(ranks), regex.compile(pattern), _Numbers(), []
         for texts in batches:
-            out = []
-            for group in _in_groups(texts):
-                words = [split.findall(text) for text in group]
-                new = list(set().union(*words).difference(known))
-                known.update(zip(new, replay.encode([word.encode() for word in new])))
-                out += [b"".join(map(known.__getitem__, found)) for found in words]
-                size += sum(map(len, new))
-                if size > _KNOWN_BYTES // 16:
-                    known, size = {}, 0
-            yield pd.Series(out, dtype=object)
+            words = [np.fromiter(map(known.__getitem__, split.findall((text or b"").decode("utf-8", "replace"))), np.int32)
+                     for text in texts]
+            encoded += replay.encode(word.encode() for word in islice(known, len(encoded), None))
+            yield pd.Series([b"".join(map(encoded.__getitem__, found.tolist())) for found in words], dtype=object)
+            if len(known) > _KNOWN_WORDS:
+                known, encoded = _Numbers(), []
 
     column = F.col(text) if isinstance(text, str) else text
     return ids.asNondeterministic()(column.cast("binary"))  # evaluated once, however often it is used
