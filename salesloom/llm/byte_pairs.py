@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
@@ -26,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # How the vocabulary's texts are split into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_WORDS_AT_ONCE = 1 << 17  # words that are merged together
 _KNOWN_WORDS = 1 << 18  # a task that has encoded more words forgets them after the batch
 
 
@@ -55,9 +56,8 @@ class MergeReplay:
         at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
         return np.where(self._pairs[at] == pair, self._ranks[at], -1)
 
-    def encode(self, words: Iterable[bytes]) -> list[bytes]:
+    def encode(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word as little-endian unsigned 32-bit integers."""
-        words = list(words)
         ends = np.cumsum([len(w) for w in words], dtype=np.int64)
         token = self._byte[np.frombuffer(b"".join(words), np.uint8)]
         size = len(token)
@@ -100,8 +100,8 @@ class MergeReplay:
             inside = follower >= 0
             before[follower[inside]] = at[inside]
             file(np.concatenate([before[at], at]))
-        kept = token >= 0
-        stops = np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], ends]).astype(np.int64)] * 4
+        kept = np.flatnonzero(token >= 0)
+        stops = np.searchsorted(kept, np.concatenate([[0], ends])) * 4
         packed = token[kept].astype("<u4").tobytes()
         return [packed[a:b] for a, b in zip(stops.tolist(), stops[1:].tolist())]
 
@@ -127,7 +127,9 @@ def encode(text: Column | str, ranks: dict[bytes, int], pattern: str = SPLIT_PAT
         for texts in batches:
             words = [np.fromiter(map(known.__getitem__, split.findall((text or b"").decode("utf-8", "replace"))), np.int32)
                      for text in texts]
-            encoded += replay.encode(word.encode() for word in islice(known, len(encoded), None))
+            new = islice(known, len(encoded), None)
+            while group := [word.encode() for word in islice(new, _WORDS_AT_ONCE)]:
+                encoded += replay.encode(group)
             yield pd.Series([b"".join(map(encoded.__getitem__, found.tolist())) for found in words], dtype=object)
             if len(known) > _KNOWN_WORDS:
                 known, encoded = _Numbers(), []
