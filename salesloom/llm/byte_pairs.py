@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -27,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _WORDS_AT_ONCE = 1 << 17  # words that are merged together
+_ROWS_OUT = 1000  # rows that are returned together
 _KNOWN_WORDS = 1 << 18  # a task that has encoded more words forgets them after the batch
 
 
@@ -121,16 +122,18 @@ def encode(text: Column | str, ranks: dict[bytes, int], pattern: str = SPLIT_PAT
     ids.  Letters are told from other characters by the Unicode version of
     the installed ``regex`` package.
     """
-    @F.pandas_udf("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         replay, split, known, encoded = MergeReplay(ranks), regex.compile(pattern), _Numbers(), []
         for texts in batches:
-            words = [np.fromiter(map(known.__getitem__, split.findall((text or b"").decode("utf-8", "replace"))), np.int32)
+            words = [np.fromiter(map(known.__getitem__, split.findall((text.as_py() or b"").decode("utf-8", "replace"))), np.int32)
                      for text in texts]
             new = islice(known, len(encoded), None)
             while group := [word.encode() for word in islice(new, _WORDS_AT_ONCE)]:
                 encoded += replay.encode(group)
-            yield pd.Series([b"".join(map(encoded.__getitem__, found.tolist())) for found in words], dtype=object)
+            for start in range(0, len(words), _ROWS_OUT):
+                yield pa.array([b"".join(map(encoded.__getitem__, found.tolist())) for found in words[start:start + _ROWS_OUT]],
+                               pa.binary())
             if len(known) > _KNOWN_WORDS:
                 known, encoded = _Numbers(), []
 
@@ -140,11 +143,15 @@ def encode(text: Column | str, ranks: dict[bytes, int], pattern: str = SPLIT_PAT
 
 def decode(ids: Column | str, ranks: dict[bytes, int]) -> Column:
     """The bytes that the ids of :func:`encode` stand for; null for null."""
-    @F.pandas_udf("binary")
-    def content(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in ranks.items()}
-        for packed in batches:
-            yield pd.Series([None if p is None else b"".join(map(tokens.__getitem__, np.frombuffer(p, "<u4").tolist()))
-                             for p in packed], dtype=object)
+
+        def text(packed: bytes | None) -> bytes | None:
+            return None if packed is None else b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_OUT):
+                yield pa.array([text(packed.as_py()) for packed in batch[start:start + _ROWS_OUT]], pa.binary())
 
     return content(F.col(ids) if isinstance(ids, str) else ids)
