@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Survivors are marked in a filter of 2 ** FILTER_BITS bits, whatever their number.  A full filter lets more rare
 # phrases through to the exact count, and changes no result.
 FILTER_BITS = 28
-_WORDS_AT_ONCE = 1 << 21
+_WORDS_AT_ONCE = 1 << 20
 _BREAKS = b".,;:!?\n\v\f\r"
 # A-Z become lower case, and every character that ends a piece of text becomes a full stop.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _BREAKS, b"abcdefghijklmnopqrstuvwxyz" + b"." * len(_BREAKS))
@@ -39,19 +39,21 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class _Words:
     """The words of some texts in a row: ``at`` numbers each one, with 0 between pieces, and ``lang`` its language."""
 
-    def __init__(self, texts: list[list[bytes]], langs: list[str]):
-        number = {b".": 0}
-        for words in texts:
-            for word in words:
-                if word not in number:
-                    number[word] = len(number)
-        self.words, self.langs = list(number), sorted(set(langs))
-        sizes = [len(words) for words in texts]
-        self.at = np.fromiter((number[word] for words in texts for word in words), np.int64, sum(sizes))
-        self.lang = np.repeat(np.searchsorted(self.langs, langs), sizes)
+    def __init__(self, numbers: _Numbers, texts: list[np.ndarray], langs: list[str]):
+        self.words, self.langs = list(numbers), sorted(set(langs))
+        self.at = np.concatenate(texts)
+        self.lang = np.repeat(np.searchsorted(self.langs, langs), [len(text) for text in texts])
 
     def hashes(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length of phrases, the places where they start and their hashes."""
@@ -68,16 +70,17 @@ class _Words:
 
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[_Words]:
     for batch in batches:
-        texts, langs, size = [], [], 0
+        numbers, texts, langs, size = _Numbers({b".": 0}), [], [], 0
         for lang, text in zip(batch["lang"], batch["text"]):
-            texts.append((text + b".").translate(_PLAIN).replace(b".", b" . ").split())
+            words = (text + b".").translate(_PLAIN).replace(b".", b" . ").split()
+            texts.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
             langs.append(lang)
-            size += len(texts[-1])
+            size += len(words)
             if size >= _WORDS_AT_ONCE:
-                yield _Words(texts, langs)
-                texts, langs, size = [], [], 0
+                yield _Words(numbers, texts, langs)
+                numbers, texts, langs, size = _Numbers({b".": 0}), [], [], 0
         if texts:
-            yield _Words(texts, langs)
+            yield _Words(numbers, texts, langs)
 
 
 def _pack(numbers: np.ndarray) -> bytes:
