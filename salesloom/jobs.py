@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.plans import (approx, catalogue, clean, clustered, customers, flat_sales, forecast, model, privacy,
-                             quality, repair, reports, warehouse)
+                             quality, repair, reports, warehouse, year_load)
 from salesloom.schemas import TOPIC_SCHEMA
 from salesloom.session import scratch_path
 from salesloom.sinks import files
@@ -188,6 +188,25 @@ def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_history_scd2(clean.clean_rows(clean.all_source_months(raw)))
 
 
+def update_customer_history(spark: SparkSession, folder: str, year: int, month: int, path: str,
+                            stored: str | None = None) -> DataFrame:
+    """Merge a month, early or late, into the customer history kept in ``stored`` and write the result into ``path``.
+
+    A history has two tables: ``versions`` and the ``observations`` behind
+    them.  Without ``stored`` the month begins a new one.
+    """
+    sales = clean.clean_month_sales(read_raw_sources(spark, folder), year, month)
+    seen = customers.customer_observations(sales)
+    if stored is None:
+        versions = customers.customer_history_scd2(sales)
+    else:
+        observed = spark.read.parquet(f"{stored}/observations")
+        versions = customers.merge_customer_history(spark.read.parquet(f"{stored}/versions"), observed, sales)
+        seen = observed.unionByName(seen).distinct()
+    seen.write.parquet(f"{path}/observations")
+    return write_and_read(versions, f"{path}/versions")
+
+
 # ---------------------------------------------------------------- estimates
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,6 +408,27 @@ def load_warehouse_month(spark: SparkSession, folder: str, year: int, month: int
     return warehouse.load_warehouse_month(spark, read_raw_sources(spark, folder), year, month, database, key, location)
 
 
+def load_warehouse_year(spark: SparkSession, folder: str, year: int, database: str, key: Column,
+                        location: str | None = None) -> DataFrame:
+    """Load all months of a year into the warehouse and report how each month grew each table."""
+    return year_load.load_warehouse_year(spark, read_raw_sources(spark, folder), year, database, key, location)
+
+
+def trace_sale_lineage(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH,
+                       path: str | None = None) -> DataFrame:
+    """The source rows behind a month's sales, with a sale key that is the same in every run.
+
+    Which fact has which key is written into ``path`` (id, saleKey); loaded
+    warehouses have it in the fact table itself.
+    """
+    raw = read_raw_sources(spark, folder)
+    sales = clean.clean_month_sales(raw, year, month, keyed=True)
+    facts = model.build_fact_sales(sales, model.build_dim_customers(sales), model.build_dim_date(sales, parts=False),
+                                   model.build_lookup_dims(sales), unique_keys=True)
+    facts.select("id", "saleKey").write.parquet(path or scratch_path(spark, "sale-keys"))
+    return clean.trace_sale_lineage(raw, year, month)
+
+
 def merge_duplicate_members(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Merge dimension members stored under several ids; the repaired warehouse is written into ``path``."""
     return repair.merge_duplicate_members(_wh(spark, folder), path or scratch_path(spark, "repaired-warehouse"))

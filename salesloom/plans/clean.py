@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.cleaning import (discount_percent, integer_text_to_int,
                                           strip_unicode_whitespace)
 from salesloom.functions.dates import format_year_month, in_month
+from salesloom.functions.sale_key import sale_key
 from salesloom.schemas import SALES_COLUMNS
 from salesloom.session import materialize
 from salesloom.sources.sales import parse_csv_lines, parse_json_records, parse_staging
@@ -38,13 +39,16 @@ def month_source_rows(raw: RawSources, year: int, month: int) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def clean_rows(rows: DataFrame) -> DataFrame:
+def clean_rows(rows: DataFrame, keyed: bool = False) -> DataFrame:
     """Deduplicate on all 38 columns, then normalise the values.
 
     Deduplication compares the raw age text, before any normalisation, so
-    rows that only become equal after cleaning stay separate.
+    rows that only become equal after cleaning stay separate.  ``keyed`` adds
+    the column ``saleKey``, the key of the source rows behind each sale.
     """
     deduped = rows.select(*SALES_COLUMNS).dropDuplicates()
+    if keyed:
+        deduped = deduped.withColumn("saleKey", sale_key())
     cleaned = deduped.withColumns({
         "customerReviewCount": F.coalesce("customerReviewCount", F.lit(0)),
         "customerAge": integer_text_to_int("customerAge"),
@@ -58,13 +62,13 @@ def clean_rows(rows: DataFrame) -> DataFrame:
     })
 
 
-def clean_month_sales(raw: RawSources, year: int, month: int, persist: bool = True) -> DataFrame:
-    """Cleaned sales of one calendar month from all three sources.
+def clean_month_sales(raw: RawSources, year: int, month: int, persist: bool = True, keyed: bool = False) -> DataFrame:
+    """Cleaned sales of one calendar month from all three sources, with their ``saleKey`` if ``keyed``.
 
     With ``persist`` the result is written once to the shared checkpoint
     folder, so every table built from it reads the same rows.
     """
-    cleaned = clean_rows(month_source_rows(raw, year, month))
+    cleaned = clean_rows(month_source_rows(raw, year, month), keyed)
     return materialize(cleaned, "clean-month") if persist else cleaned
 
 
@@ -168,3 +172,16 @@ def quarantine_summary(raw: RawSources) -> DataFrame:
         df.groupBy("source").agg(F.count(F.lit(1)).cast("bigint").alias("source_rows"))
         for df in parsed_sources(raw).values()])
     return bad.join(totals, "source").withColumn("share", F.col("rows") / F.col("source_rows"))
+
+
+def trace_sale_lineage(raw: RawSources, year: int, month: int) -> DataFrame:
+    """The source rows behind a month's sales: where each stands, its sale key, and whether it is loaded.
+
+    ``copies`` counts the month's rows with the same key over all sources;
+    they become one sale.  Rows without a positive quantity are not loaded.
+    """
+    rows = month_source_rows(raw, year, month).select(
+        "source", "file_name", "position", "sku", "saleDate", sale_key().alias("sale_key"),
+        F.coalesce(F.col("quantitySold") > 0, F.lit(False)).alias("loaded"))
+    copies = rows.groupBy("sale_key").agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+    return rows.join(copies, "sale_key").select("source", "file_name", "position", "sku", "saleDate", "sale_key", "copies", "loaded")

@@ -75,13 +75,14 @@ def _product_version_key() -> Column:
                     *[F.col(c) for c in rest], F.col("priceUpdateDate"), F.col("activeUpdateDate"))
 
 
-def latest_product_versions(sales: DataFrame) -> DataFrame:
-    """One row per sku with the attributes of its preferred version.
+def latest_product_versions(sales: DataFrame, order: Column | None = None) -> DataFrame:
+    """One row per sku with the attributes of its preferred version, among the rows that come first in ``order``.
 
     A min-aggregate over a struct key: partial aggregation keeps a hot sku
     from landing its rows in one task.
     """
-    best = sales.groupBy("sku").agg(F.min(_product_version_key()).alias("_v"))
+    first = F.struct((F.lit(0) if order is None else order).alias("order"), _product_version_key().alias("version"))
+    best = sales.groupBy("sku").agg(F.min(first)["version"].alias("_v"))
     cols = [c for c in PRODUCT_COLUMNS if c != "sku"]
     return best.select("sku", *[F.col(f"_v.{c}").alias(c) for c in cols])
 
@@ -94,14 +95,13 @@ def attach_lookup_ids(products: DataFrame, lookups: DataFrame,
         # A value stored under two ids resolves to the smaller one, never to two rows.
         ids = lookups.where(F.col("dimension") == dim).groupBy(F.col("value").alias(f"_lv_{dim}")).agg(
             F.min("id").alias(f"{dim}ID"))
-        ids = ids
         out = out.join(ids, out[dim].eqNullSafe(ids[f"_lv_{dim}"]), "left").drop(f"_lv_{dim}", dim)
     return out
 
 
-def build_dim_products(sales: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Product dimension: latest version per sku, lookup ids, flags as 0/1."""
-    latest = latest_product_versions(sales)
+def build_dim_products(sales: DataFrame, lookups: DataFrame, order: Column | None = None) -> DataFrame:
+    """Product dimension: latest version per sku (of its first rows in ``order``), lookup ids, flags as 0/1."""
+    latest = latest_product_versions(sales, order)
     conformed = latest.withColumns({
         "sku": F.col("sku").cast("string"),
         "startDate": parse_iso_timestamp("startDate"),
@@ -119,7 +119,8 @@ def fact_measures(sales: DataFrame) -> DataFrame:
     """The fact's measures and the natural keys of its dimensions."""
     return sales.select(
         F.col("sku").cast("string").alias("sku"), "regularPrice", "salePrice", "shippingCost",
-        "quantitySold", "totalPrice", "discount", *CUSTOMER_COLUMNS, "saleDate", "paymentMethod")
+        "quantitySold", "totalPrice", "discount", *CUSTOMER_COLUMNS, "saleDate", "paymentMethod",
+        *[c for c in ("saleKey",) if c in sales.columns])
 
 
 def resolve_fact_keys(measures: DataFrame, customers: DataFrame, dates: DataFrame,
@@ -152,16 +153,19 @@ def resolve_fact_keys(measures: DataFrame, customers: DataFrame, dates: DataFram
 
 
 def build_fact_sales(sales: DataFrame, customers: DataFrame, dates: DataFrame,
-                     lookups: DataFrame, first_id: Column | int = 1, unique_keys: bool = False) -> DataFrame:
-    """One fact per cleaned sale with surrogate keys, ids from ``first_id``.
+                     lookups: DataFrame, first_id: Column | int = 1, unique_keys: bool = False,
+                     in_time_order: bool = False) -> DataFrame:
+    """One fact per cleaned sale with surrogate keys, ids from ``first_id``, and the sale's key if it has one.
 
-    ``unique_keys`` states that the dimensions hold each natural key once.
+    ``unique_keys`` states that the dimensions hold each natural key once;
+    ``in_time_order`` lets the ids follow the sale times.
     """
     pm = lookups.where(F.col("dimension") == "paymentMethod").select("id", "value")
     keyed = resolve_fact_keys(fact_measures(sales), customers, dates, pm, unique_keys)
     keyed = keyed.withColumn("saleMonth", format_year_month("saleDate"))
-    with_ids = with_sequential_ids(keyed, "id", first_id)
+    with_ids = with_dense_ids(keyed, [F.col("saleDate"), F.col("customerID")], "id", first_id) if in_time_order \
+        else with_sequential_ids(keyed, "id", first_id)
     return with_ids.select(
         "id", "sku", "regularPrice", "salePrice", "shippingCost", "quantitySold", "totalPrice",
-        "discount", "customerID", "paymentMethodID", "dateID", "saleMonth")
+        "discount", "customerID", "paymentMethodID", "dateID", *[c for c in ("saleKey",) if c in sales.columns], "saleMonth")
 

@@ -31,7 +31,11 @@ WAREHOUSE_LOOKUP_TABLES = {d: f"dim_{d}" for d in LOOKUP_DIMENSIONS}
 DATE_PARTS_SCHEMA = T.StructType(DIM_DATE_SCHEMA.fields + [
     T.StructField(c, T.IntegerType(), True) for c in ("year", "month", "day", "hour", "minute")])
 
-FACT_MONTH_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("saleMonth", T.StringType(), True)])
+# A fact carries the key of its source rows.  Monthly loads and streamed orders keep theirs in parts of their own.
+FACT_PARTS = ["saleMonth", "origin"]
+FACT_MONTH_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField(c, T.StringType(), True)
+                                                       for c in ("saleKey", *FACT_PARTS)])
+BATCH, ORDERS = "batch", "orders"
 
 
 def _t(database: str, name: str) -> str:
@@ -73,9 +77,10 @@ def _schemas() -> dict[str, T.StructType]:
 WAREHOUSE_TABLES = _schemas()
 
 
-def _write(df: DataFrame, database: str, name: str, mode: str = "overwrite") -> None:
+def write(df: DataFrame, database: str, name: str, mode: str = "overwrite") -> None:
+    """Write one of the eleven tables with its declared columns."""
     write_table(df, _t(database, name), WAREHOUSE_TABLES[name], mode,
-                partition_by=["saleMonth"] if name == "fact_sales" else None)
+                partition_by=FACT_PARTS if name == "fact_sales" else None)
 
 
 def create_warehouse(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -83,7 +88,7 @@ def create_warehouse(spark: SparkSession, database: str, location: str | None =
     ensure_database(spark, database, location)
     for name, schema in WAREHOUSE_TABLES.items():
         if not spark.catalog.tableExists(_t(database, name)):
-            _write(spark.createDataFrame([], schema), database, name)
+            write(spark.createDataFrame([], schema), database, name)
 
 
 def adopt_warehouse(spark: SparkSession, wh: Warehouse, database: str, key: Column,
@@ -91,12 +96,13 @@ def adopt_warehouse(spark: SparkSession, wh: Warehouse, database: str, key: Colu
     """Copy a stored warehouse with plain emails into the eleven tables that monthly loads extend."""
     ensure_database(spark, database, location)
     for dim, table in WAREHOUSE_LOOKUP_TABLES.items():
-        _write(lookup_table(wh.lookups, dim), database, table)
-    _write(wh.customers.withColumn("customuerEmail", encrypt_text("customuerEmail", key)), database, "dim_customers")
-    _write(model.with_date_parts(wh.dates), database, "dim_date")
-    _write(wh.products, database, "dim_products")
+        write(lookup_table(wh.lookups, dim), database, table)
+    write(wh.customers.withColumn("customuerEmail", encrypt_text("customuerEmail", key)), database, "dim_customers")
+    write(model.with_date_parts(wh.dates), database, "dim_date")
+    write(wh.products, database, "dim_products")
     dates = wh.dates.groupBy("dateID").agg(F.min("saleDate").alias("_sd"))
-    _write(wh.fact.join(dates, "dateID", "left").withColumn("saleMonth", format_year_month("_sd")), database, "fact_sales")
+    write(wh.fact.join(dates, "dateID", "left").withColumns({
+        "saleMonth": format_year_month("_sd"), "saleKey": F.lit(None), "origin": F.lit(BATCH)}), database, "fact_sales")
 
 
 def _new_members(candidates: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
@@ -120,24 +126,14 @@ def _with_month_products(stored: DataFrame, month: DataFrame) -> DataFrame:
 
 
 def _replace_facts(spark: SparkSession, database: str, period: str, facts: DataFrame) -> None:
-    """Make ``facts`` the only ones of the month ``period``, also when there are none."""
-    spark.sql(f"INSERT OVERWRITE TABLE {_t(database, 'fact_sales')} PARTITION (saleMonth = '{period}') SELECT * FROM {{facts}}",
-              facts=facts.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]))
+    """Make ``facts`` the only ones that monthly loads keep for the month ``period``, also when there are none."""
+    fields = [f for f in FACT_MONTH_SCHEMA.fields if f.name not in FACT_PARTS]
+    spark.sql(f"INSERT OVERWRITE TABLE {_t(database, 'fact_sales')} PARTITION (saleMonth = '{period}', origin = '{BATCH}') "
+              "SELECT * FROM {facts}", facts=facts.select(*[F.col(f.name).cast(f.dataType) for f in fields]))
 
 
-def add_month(spark: SparkSession, sales: DataFrame, year: int, month: int, database: str, key: Column) -> None:
-    """Add one month's cleaned ``sales`` to a warehouse, dimensions first.
-
-    New lookup values, customers and instants are appended with ids after the
-    stored maximum; stored ids never change.  A product sold again takes its
-    new version.  The month's facts replace those stored for the month, so a
-    repeated load changes nothing.  Emails are encrypted as customers are
-    written and compared in plain text; a wrong key fails the load.
-    """
-    period = f"{year:04d}-{month:02d}"
-    if sales.isEmpty():
-        _replace_facts(spark, database, period, spark.createDataFrame([], FACT_SCHEMA))
-        return
+def _add_lookups(spark: SparkSession, sales: DataFrame, database: str) -> DataFrame:
+    """Append the lookup values that are not stored yet; returns all."""
     stored = lookups_from_tables(spark, database)
     fresh = _new_members(model.lookup_members(sales), stored, ["dimension", "value"])
     last = stored.groupBy(F.col("dimension").alias("_of")).agg(F.max("id").alias("_last"))
@@ -145,31 +141,88 @@ def add_month(spark: SparkSession, sales: DataFrame, year: int, month: int, data
     fresh = materialize(fresh.join(last, F.col("dimension") == F.col("_of"), "left").select(
         "dimension", (F.coalesce("_last", F.lit(0)) + F.row_number().over(order)).alias("id"), "value"), "new-lookups")
     for dim in [r["dimension"] for r in fresh.select("dimension").distinct().collect()]:  # seven at most
-        _write(lookup_table(fresh, dim), database, WAREHOUSE_LOOKUP_TABLES[dim], "append")
+        write(lookup_table(fresh, dim), database, WAREHOUSE_LOOKUP_TABLES[dim], "append")
+    return lookups_from_tables(spark, database)
 
-    def customers() -> DataFrame:
-        return spark.table(_t(database, "dim_customers")).withColumn(
-            "customuerEmail", decrypt_text("customuerEmail", key, strict=True))
 
-    new = _new_members(sales.select(*CUSTOMER_COLUMNS).distinct(), customers(), CUSTOMER_COLUMNS)
-    new = with_dense_ids(new, asc_nulls_first(CUSTOMER_COLUMNS), "customerID", _next_id(customers(), "customerID"))
-    _write(new.withColumn("customuerEmail", encrypt_text("customuerEmail", key)), database, "dim_customers", "append")
+def _add_customers(spark: SparkSession, sales: DataFrame, database: str, key: Column) -> DataFrame:
+    """Append the customers that are not stored yet; returns those of ``sales``, with plain emails.
 
+    Only stored customers that agree with one of ``sales`` in the other
+    columns are decrypted, and one more to make sure that the key is right.
+    """
+    stored = spark.table(_t(database, "dim_customers"))
+    stored.where("customuerEmail is not null").limit(1).select(decrypt_text("customuerEmail", key, strict=True)).collect()
+    plain = [c for c in CUSTOMER_COLUMNS if c != "customuerEmail"]
+    members = sales.select(*CUSTOMER_COLUMNS).distinct()
+    alike = members.select(*[F.col(c).alias(f"_m_{c}") for c in plain]).distinct()
+    known = materialize(stored.join(alike, null_safe_on(stored, alike, [(c, f"_m_{c}") for c in plain]), "left_semi")
+                        .withColumn("customuerEmail", decrypt_text("customuerEmail", key, strict=True)), "known-customers")
+    new = with_dense_ids(_new_members(members, known, CUSTOMER_COLUMNS), asc_nulls_first(CUSTOMER_COLUMNS), "customerID",
+                         _next_id(stored, "customerID"))
+    write(new.withColumn("customuerEmail", encrypt_text("customuerEmail", key)), database, "dim_customers", "append")
+    return known.unionByName(new)
+
+
+def _add_dates(spark: SparkSession, sales: DataFrame, database: str) -> DataFrame:
+    """Append the sale instants that are not stored yet; returns all."""
     dates = spark.table(_t(database, "dim_date"))
     new = _new_members(sales.select("saleDate").where(F.col("saleDate").isNotNull()).distinct(), dates, ["saleDate"])
     new = with_dense_ids(new, [F.col("saleDate").asc()], "dateID", _next_id(dates, "dateID"))
-    _write(model.with_date_parts(new), database, "dim_date", "append")
+    write(model.with_date_parts(new), database, "dim_date", "append")
+    return spark.table(_t(database, "dim_date"))
+
+
+def _products_of(sales: DataFrame, lookups: DataFrame) -> DataFrame:
+    return model.build_dim_products(sales, lookups).select(*[F.col(f.name).cast(f.dataType) for f in DIM_PRODUCT_SCHEMA.fields])
+
 
-    lookups = lookups_from_tables(spark, database)
-    products = model.build_dim_products(sales, lookups)
-    products = products.select(*[F.col(f.name).cast(f.dataType) for f in DIM_PRODUCT_SCHEMA.fields])
+def add_month(spark: SparkSession, sales: DataFrame, year: int, month: int, database: str, key: Column) -> None:
+    """Add one month's cleaned ``sales`` (with their keys) to a warehouse, dimensions first.
+
+    New lookup values, customers and instants are appended with ids after the
+    stored maximum; stored ids never change.  A product sold again takes its
+    new version.  The month's facts replace those that were loaded for the
+    month before, so a repeated load changes nothing; facts of streamed orders
+    stay.  Emails are encrypted as customers are written and compared in plain
+    text; a wrong key fails the load.
+    """
+    period = f"{year:04d}-{month:02d}"
+    if sales.isEmpty():
+        _replace_facts(spark, database, period, spark.createDataFrame([], FACT_MONTH_SCHEMA))
+        return
+    lookups = _add_lookups(spark, sales, database)
+    customers = _add_customers(spark, sales, database, key)
+    dates = _add_dates(spark, sales, database)
     # Written aside first, since the table is read while it is rebuilt.
-    _write(materialize(_with_month_products(spark.table(_t(database, "dim_products")), products), "products"),
+    write(materialize(_with_month_products(spark.table(_t(database, "dim_products")), _products_of(sales, lookups)), "products"),
            database, "dim_products")
+    replaced = F.col("saleMonth").eqNullSafe(F.lit(period)) & (F.col("origin") == BATCH)
+    others = spark.table(_t(database, "fact_sales")).where(~replaced)
+    _replace_facts(spark, database, period,
+                   model.build_fact_sales(sales, customers, dates, lookups, _next_id(others, "id")))
+
 
-    others = spark.table(_t(database, "fact_sales")).where(~F.col("saleMonth").eqNullSafe(F.lit(period)))
-    fact = model.build_fact_sales(sales, customers(), spark.table(_t(database, "dim_date")), lookups, _next_id(others, "id"))
-    _replace_facts(spark, database, period, fact)
+def add_orders(spark: SparkSession, sales: DataFrame, database: str, key: Column) -> None:
+    """Append the cleaned orders ``sales`` (with their keys) that the warehouse does not hold yet.
+
+    Dimensions come before facts, as in :func:`add_month`, but a stored
+    product keeps its version.  An order whose key is stored among the orders
+    of its month is skipped, so a batch can be given again after a failure at
+    any point.
+    """
+    months = sales.select(format_year_month("saleDate").alias("saleMonth")).distinct()
+    stored = spark.table(_t(database, "fact_sales")).where(F.col("origin") == ORDERS).join(months, "saleMonth", "left_semi")
+    new = materialize(sales.join(stored.select("saleKey"), "saleKey", "left_anti"), "new-orders")
+    if new.isEmpty():
+        return
+    lookups = _add_lookups(spark, new, database)
+    customers = _add_customers(spark, new, database, key)
+    dates = _add_dates(spark, new, database)
+    products = spark.table(_t(database, "dim_products"))
+    write(materialize(_new_members(_products_of(new, lookups), products, ["sku"]), "new-products"), database, "dim_products", "append")
+    facts = model.build_fact_sales(new, customers, dates, lookups, _next_id(spark.table(_t(database, "fact_sales")), "id"))
+    write(facts.withColumn("origin", F.lit(ORDERS)), database, "fact_sales", "append")
 
 
 def warehouse_counts(spark: SparkSession, database: str) -> DataFrame:
@@ -181,11 +234,11 @@ def load_warehouse_month(spark: SparkSession, raw: RawSources, year: int, month:
                          database: str, key: Column, location: str | None = None) -> DataFrame:
     """Clean one month and add it to the eleven-table warehouse, which is created when missing."""
     create_warehouse(spark, database, location)
-    add_month(spark, clean_month_sales(raw, year, month), year, month, database, key)
+    add_month(spark, clean_month_sales(raw, year, month, keyed=True), year, month, database, key)
     return warehouse_counts(spark, database)
 
 
-def _growth(spark: SparkSession, database: str, before: dict[str, int]) -> list[tuple[str, int, int]]:
+def growth(spark: SparkSession, database: str, before: dict[str, int]) -> list[tuple[str, int, int]]:
     """(table, rows, rows added since ``before``) of the eleven tables."""
     return [(name, n, n - before.get(name, 0)) for name, n in warehouse_counts(spark, database).collect()]
 
@@ -242,8 +295,8 @@ def load_incremental_month(spark: SparkSession, raw: RawSources, year: int, mont
                            database: str, key: Column) -> DataFrame:
     """Add one month to an existing warehouse and report how each table grew."""
     before = dict(map(tuple, warehouse_counts(spark, database).collect()))
-    add_month(spark, clean_month_sales(raw, year, month), year, month, database, key)
-    rows = [(STORED_NAMES[name], n, added) for name, n, added in _growth(spark, database, before)]
+    add_month(spark, clean_month_sales(raw, year, month, keyed=True), year, month, database, key)
+    rows = [(STORED_NAMES[name], n, added) for name, n, added in growth(spark, database, before)]
     return spark.createDataFrame(rows, "table_name string, rows_after bigint, rows_added bigint")
 
 

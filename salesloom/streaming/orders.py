@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.dates import format_wire_sale_date, parse_french_sale_date, parse_wire_sale_date
 from salesloom.functions.json_text import parse_json_object
+from salesloom.plans.reports import top_products_by_quantity
 from salesloom.schemas import (CUSTOMER_COLUMNS, FLAG_COLUMNS, MESSAGE_ID, ORDER_FIELDS,
-                               ORDER_TEXT_SCHEMA, PRODUCT_COLUMNS)
+                               ORDER_TEXT_SCHEMA, PRODUCT_COLUMNS, SALES_COLUMNS)
+from salesloom.session import materialize
+from salesloom.sources.tables import Warehouse
 
 ORDER_DOUBLES = ["regularPrice", "salePrice", "customerReviewAverage", "shippingCost", "totalPrice"]
 ORDER_INTS = ["customerReviewCount", "customerAge", "quantitySold"]
@@ -78,37 +81,51 @@ def enrich_order_location(staging: DataFrame, countries: DataFrame) -> DataFrame
         "sku", "customerCountry", "saleDate", "location")
 
 
-def encode_order_messages(staging: DataFrame, countries: DataFrame) -> DataFrame:
-    """Keyed UTF-8 JSON order messages from staging sales.
+def encode_sales(sales: DataFrame, countries: DataFrame) -> DataFrame:
+    """Keyed UTF-8 JSON order messages from sales with a ``saleDate`` timestamp.
 
     key is the sku's decimal text; value holds all 38 fields (``class`` as
     ``pclass``), nulls written out, the sale time on the wire's 24-hour
     pattern, and the customer country's location.
     """
-    located = attach_location(staging, countries)
-    fields = []
-    for name in ORDER_FIELDS:
-        if name == "pclass":
-            fields.append(F.col("class").alias("pclass"))
-        elif name == "saleDate":
-            fields.append(format_wire_sale_date(parse_french_sale_date("saleDate")).alias("saleDate"))
-        else:
-            fields.append(F.col(name))
-    value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    located = attach_location(sales, countries)
+    own = {"pclass": F.col("class"), "saleDate": format_wire_sale_date("saleDate")}
+    value = F.to_json(F.struct(*[own.get(name, F.col(name)).alias(name) for name in ORDER_FIELDS]), {"ignoreNullFields": "false"})
     return located.select(F.encode(F.col("sku").cast("string"), "UTF-8").alias("key"),
                           F.encode(value, "UTF-8").alias("value"))
 
 
+def encode_order_messages(staging: DataFrame, countries: DataFrame) -> DataFrame:
+    """:func:`encode_sales` for staging sales, whose sale times are text."""
+    return encode_sales(staging.withColumn("saleDate", parse_french_sale_date("saleDate")), countries)
+
+
+def best_seller_sales(facts: DataFrame, wh: Warehouse, catalogue: DataFrame, k: int = 5) -> DataFrame:
+    """The sales among ``facts`` (a table or a stream) of the ``k`` best sellers that the catalogue lists.
+
+    Each has the catalogue's product fields and price, and the customer,
+    minute and payment method of its keys, null where a key is unknown.
+    """
+    best = top_products_by_quantity(wh, k).select(F.col("sku").alias("_best"))
+    listed = materialize(catalogue.join(best, F.col("sku").cast("string") == F.col("_best")).drop("_best"), "best-sellers")
+    customers = wh.customers.groupBy("customerID").agg(F.min(F.struct(*CUSTOMER_COLUMNS)).alias("c")).select("customerID", "c.*")
+    dates = wh.dates.groupBy("dateID").agg(F.date_trunc("minute", F.min("saleDate")).cast("timestamp_ntz").alias("saleDate"))
+    payments = wh.lookup("paymentMethod").groupBy(F.col("id").alias("paymentMethodID")).agg(F.min("value").alias("paymentMethod"))
+    sold = facts.select(F.col("sku").alias("_sku"), "quantitySold", "customerID", "dateID", "paymentMethodID")
+    return (sold.join(listed, F.col("_sku") == F.col("sku").cast("string")).join(customers, "customerID", "left")
+            .join(dates, "dateID", "left").join(payments, "paymentMethodID", "left")
+            .withColumn("totalPrice", F.col("quantitySold") * F.col("salePrice")).select(*SALES_COLUMNS))
+
+
 def enrich_order_details(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Orders with the current catalogue's 29 product columns in place of their own.
 
     Inner join on the sku text; orders whose product is unknown drop out.
-    The catalogue side is broadcast after a size check, so the few hot
-    products of the stream never meet in one shuffle partition.
+    Spark broadcasts the catalogue if it is small; otherwise it splits the
+    partitions of hot products.
     """
     cat = catalogue.select(F.col("sku").cast("string").alias("_sku"),
                            *[F.col(c).alias(f"_p_{c}") for c in PRODUCT_COLUMNS])
-    cat = cat
     joined = orders.where(F.col("sku").isNotNull()).join(cat, F.col("sku") == F.col("_sku"))
     return joined.select(*MESSAGE_ID, *[F.col(f"_p_{c}").alias(c) for c in PRODUCT_COLUMNS],
                          *CUSTOMER_COLUMNS, "saleDate", "quantitySold", "paymentMethod", "totalPrice")

@@ -11,6 +11,8 @@ and never deletes anything.  Readers resolve attempts:
 * :class:`SnapshotWriter` keeps the whole result of each batch of a
   complete stream; :meth:`SnapshotWriter.read` reads one attempt of the
   newest batch.
+* :class:`TopicWriter` publishes messages to a topic folder that can be read
+  as a stream again.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.schemas import MESSAGE_ID
+from salesloom.operators.keys import with_dense_ids
+from salesloom.schemas import MESSAGE_ID, TOPIC_SCHEMA
 
 
 def write_attempt(batch: DataFrame, path: str, batch_id: int) -> None:
@@ -88,3 +91,24 @@ class SnapshotWriter:
         newest = snaps.where(F.col("batch_id") == last)
         first_attempt = newest.agg(F.min("attempt")).first()[0]
         return newest.where(F.col("attempt") == first_attempt).drop("batch_id", "attempt")
+
+
+@dataclass
+class TopicWriter:
+    """Publishes each micro-batch of keyed messages to a topic kept as a folder of message files.
+
+    An offset follows from the batch and the message's place in it, so a
+    batch that is written again gives the same message ids, and readers that
+    go by them count each message once.
+    """
+
+    path: str
+    topic: str = "orders"
+    partitions: int = 4
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        by_key = F.pmod(F.xxhash64(F.coalesce("key", "value")), F.lit(self.partitions)).cast("int")
+        placed = with_dense_ids(batch.select("key", "value", by_key.alias("partition")),
+                                [F.col("partition"), F.col("key").asc_nulls_first(), F.col("value")], "offset", batch_id << 40)
+        messages = placed.withColumns({"topic": F.lit(self.topic), "timestamp": F.localtimestamp(), "timestampType": F.lit(0)})
+        messages.select(*[F.col(f.name).cast(f.dataType) for f in TOPIC_SCHEMA.fields]).write.mode("append").parquet(self.path)
