@@ -149,6 +149,20 @@ def toxicity(model: ToxicityModel, text: Column | str) -> Column:
     return score.asNondeterministic()(text)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """(text, toxic) of the documents that ``labels`` (doc_id, toxic) names.
+
+    Of more than ``max_rows`` labels about as many are taken, chosen by their
+    checksums.  They are then small enough to send to every task, so that no
+    text is shuffled.
+    """
+    named = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
+    share = max_rows / max(named.count(), 1)
+    if share < 1:
+        named = named.where(F.crc32(F.concat(F.lit("label"), F.col("doc_id").cast("string"))) < int(share * 2 ** 32))
+    return docs.join(F.broadcast(named), "doc_id").select("text", "toxic")
+
+
 def fit_toxicity_model(labelled: DataFrame) -> ToxicityModel:
     """Learn from all rows of ``labelled`` (text, toxic 0 or 1); rows with a null in either are passed over.
 
