@@ -162,13 +162,17 @@ def _survivors(min_count: int):
     return merge
 
 
+def _counted(langs: np.ndarray, phrases: list[str], counts: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"lang": pd.Series(langs, dtype=object), "phrase": pd.Series(phrases, dtype=object), "n": counts})
+
+
 def _exact_counts(marked: np.ndarray, longest: int):
     """Counts of all phrases that the filter lets through, and of all words as the phrase without words."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for words in _read(batches):
             langs = np.array(words.langs, object)
             per_lang = np.bincount(words.lang[words.at > 0], minlength=len(langs))
-            yield pd.DataFrame({"lang": langs, "phrase": "", "n": per_lang})
+            yield _counted(langs, [""] * len(langs), per_lang)
             known = np.full(len(words.at) + 1, -1, np.int64)  # the number of the phrase that starts at a place
             for n, (start, found) in enumerate(words.hashes(longest), 1):
                 slot = found & np.uint64((1 << FILTER_BITS) - 1)
@@ -182,7 +186,7 @@ def _exact_counts(marked: np.ndarray, longest: int):
                 known[start] = number
                 text = [b" ".join([words.words[w] for w in row]).decode() for row in
                         words.at[start[first][:, None] + np.arange(n)].tolist()]
-                yield pd.DataFrame({"lang": langs[words.lang[start[first]]], "phrase": text, "n": counts})
+                yield _counted(langs[words.lang[start[first]]], text, counts)
     return count
 
 

@@ -115,7 +115,8 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      size: int = 10) -> DataFrame:
-    """The documents that contain no window of any item."""
+                      size: int = 10, least: int = 1) -> DataFrame:
+    """The documents that contain no window of any item of at least ``least`` words."""
+    items = items.where(F.size(plain_words(F.col("text"))) >= least)
     hit = benchmark_overlap(docs, items, id_col, text_col, size=size).select("key")
     return docs.join(hit, _text_key(id_col, text_col).eqNullSafe(hit["key"]), "left_anti")

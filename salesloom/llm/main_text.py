@@ -40,6 +40,11 @@ FRAME_NAMES = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*"
     r"|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
     r"(?:$|[\s_-])")
+# Names that mark a paragraph or a part of one as an advert or notice.
+ASIDE_NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|notices?|promo\w*|sponsor\w*)(?:$|[\s_-])")
+_CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")  # a page may end inside a tag
+# What can stand in a head; any other element ends one that was left open.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 SURE_FRAME = frozenset("nav footer aside menu".split())
 WHOLE = frozenset(("html", "body"))
 CONTENT = frozenset(("article", "main"))
@@ -63,7 +68,8 @@ class Block:
     text: str
     linked: int
     box: int
-    heading: bool
+    whole: bool  # a heading or paragraph, which may be one link
+    aside: bool = False
     in_frame: bool = False
     in_content: bool = False
 
@@ -77,26 +83,34 @@ class _Blocks(HTMLParser):
         self.boxes = [Box("", False, 0)]
         self.open: list[tuple[str, str]] = []
         self.hidden = self.box = 0
-        self.heading = False
+        self.whole = self.aside = self.link = False
+        self.muted: tuple[str, int] | None = None  # an advert inside a block, and how deep its tag is nested
         self.parts: list[str] = []
-        self.linked = self.links = 0
+        self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self.box, self.heading))
-            self.boxes[self.box].plain += max(0, len(text) - self.linked)
-        self.parts, self.linked = [], 0
+            self.blocks.append(Block(text, self.linked, self.box, self.whole, self.aside))
+            self.boxes[self.box].plain += 0 if self.aside else max(0, len(text) - self.linked)
+        self.parts, self.linked, self.muted = [], 0, None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.parts.append(" ")
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         if tag in INLINE or tag in VOID:
-            self.links += tag == "a"
+            if tag == "a":  # one that is left open ends here; an anchor without a target is no link
+                self.link = any(k == "href" for k, _ in attrs)
+            if self.muted:
+                self.muted = (self.muted[0], self.muted[1] + (tag == self.muted[0]))
+            elif tag in INLINE and ASIDE_NAMES.search(names):
+                self.muted = (tag, 1)
             return
+        if tag not in IN_HEAD and any(name == "head" for name, _ in self.open):
+            self.handle_endtag("head")
         self.end_block()
-        self.heading = tag in HEADINGS
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        self.whole, self.aside = tag == "p" or tag in HEADINGS, tag == "p" and bool(ASIDE_NAMES.search(names))
         part = "hidden" if tag in HIDDEN else "content" if tag in CONTENT else "" if tag in WHOLE else \
             "frame" if tag in FRAME or FRAME_NAMES.search(names) else ""
         if tag != "p":  # often left open
@@ -109,10 +123,12 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE or tag in VOID:
-            self.links = max(0, self.links - (tag == "a"))
+            self.link = self.link and tag != "a"
+            if self.muted and tag == self.muted[0]:
+                self.muted = (tag, self.muted[1] - 1) if self.muted[1] > 1 else None
             return
         self.end_block()
-        self.heading = False
+        self.whole = self.aside = False
         if any(name == tag for name, _ in self.open):
             while True:
                 name, part = self.open.pop()
@@ -124,9 +140,9 @@ class _Blocks(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if not self.hidden and not self.muted:
             self.parts.append(data)
-            if self.links:
+            if self.link:
                 self.linked += len(data.strip())
 
 
@@ -168,7 +184,7 @@ def _place_blocks(blocks: list[Block], boxes: list[Box]) -> None:
     for box in boxes[1:]:
         in_content.append(box.tag in CONTENT or in_content[box.around])
     for block in blocks:
-        block.in_frame, block.in_content = framed[block.box], in_content[block.box]
+        block.in_frame, block.in_content = framed[block.box] or block.aside, in_content[block.box]
 
 
 def _first_pass(block: Block) -> bool | None:
@@ -176,7 +192,7 @@ def _first_pass(block: Block) -> bool | None:
     links = block.linked / len(block.text)
     if block.in_frame:
         return False
-    if links > MAX_LINKS and not (block.in_content and block.heading):
+    if links > MAX_LINKS and not (block.in_content and block.whole):
         return False
     if block.in_content:
         return True
@@ -190,7 +206,12 @@ def _first_pass(block: Block) -> bool | None:
 
 
 def _second_pass(labels: list[bool | None]) -> list[bool]:
-    """Open labels follow the nearest decided one; between different ones at the same distance, the good one."""
+    """Open labels follow the nearest decided one; between different ones at the same distance, the good one.
+
+    If no block is surely text, all open ones are.
+    """
+    if True not in labels:
+        return [label is None for label in labels]
     before, after = [(len(labels), False)] * len(labels), [(len(labels), False)] * len(labels)
     for order, found in ((range(len(labels)), before), (range(len(labels) - 1, -1, -1), after)):
         distance, label = len(labels), False
@@ -205,7 +226,7 @@ def extract(html: str | None) -> str:
     if not html:
         return ""
     parser = _Blocks()
-    parser.feed(html)
+    parser.feed(_CUT_TAG.sub("", html))
     parser.close()
     parser.end_block()
     _place_blocks(parser.blocks, parser.boxes)

@@ -117,9 +117,9 @@ def rule_weights(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 200,
 
 
 def learn_rules(measured: DataFrame) -> tuple[float, list[dict[int, float]]]:
-    """Weights from the votes on all rows of ``measured`` (a column ``measures``); see ``rule_weights``."""
+    """Weights from the votes on all rows of ``measured`` (a column ``measures``) with words; see ``rule_weights``."""
     # At most three votes to the power of the number of rules.
-    patterns = measured.groupBy(votes(F.col("measures")).alias("votes")).count().collect()
+    patterns = measured.where(F.col("measures.n_words") > 0).groupBy(votes(F.col("measures")).alias("votes")).count().collect()
     return rule_weights([(tuple(r["votes"]), r["count"]) for r in patterns])
 
 

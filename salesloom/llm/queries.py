@@ -57,16 +57,25 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's url is allowed, by rule or by the reputation of its host."""
+    """Whether each page's url is allowed, by rule or by the reputation of its host.
+
+    A page counts as bad for its host if the quality rules, which vote on the
+    text of all pages, find it bad; a page without words counts neither way.
+    """
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-    return url_reputation.judge_urls(_table(spark, folder, "pages"), rules, keep=["page_id"])
+    text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ")
+    measured = materialize(quality_rules.measure_texts(_table(spark, folder, "pages").select("page_id", "url", text.alias("text")))
+                           .select("page_id", "url", "measures"), "page-measures")
+    good = quality_rules.good_probability(F.col("measures"), quality_rules.learn_rules(measured))
+    judged = measured.withColumn("bad", F.when(F.col("measures.n_words") > 0, (good < 0.5).cast("int")))
+    return url_reputation.judge_urls(judged, rules, keep=["page_id"], bad_col="bad")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is toxic, learned from the labelled three quarters of them."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity_model(docs.where(~_in_fold(4, 2)).join(labels, "doc_id"))
+    model = toxicity.fit_toxicity_model(toxicity.labelled_texts(docs, labels.where(~_in_fold(4, 2))))
     scored = docs.select("doc_id", toxicity.toxicity(model, "text").alias("found"))
     return scored.select("doc_id", _in_fold(4, 2).alias("held_out"), "found.score",
                          (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.passages")

@@ -46,29 +46,28 @@ def letter_runs(text: Column | str) -> Column:
         lower_ascii(run)))
 
 
-@F.pandas_udf("bigint")
-def _letter_parts(words: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _part_hashes(word: str, element: dict[tuple[str, int], int]) -> int:
+    packed = 0
+    for letter in Counter(word).items():
+        if letter not in element:
+            total = 0
+            for nth in range(letter[1]):
+                digest = xxhash.xxh3_64_intdigest(f"{letter[0]}{nth}".encode())
+                total ^= (digest >> 8 & (1 << _BITS) - 1) << _BITS * (digest % _PARTS)
+            element[letter] = total
+        packed ^= element[letter]
+    return _signed(packed)
+
+
+def letter_parts(word: Column | str) -> Column:
     """The hashes of the four parts of a word's letters, side by side in one number."""
-    element: dict[tuple[str, int], int] = {}
+    @F.pandas_udf("bigint")
+    def parts(words: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        element: dict[tuple[str, int], int] = {}
+        for batch in words:
+            yield pd.Series([_part_hashes(w, element) for w in batch], dtype="int64")
 
-    def parts(word: str) -> int:
-        packed = 0
-        for letter in Counter(word).items():
-            if letter not in element:
-                total = 0
-                for nth in range(letter[1]):
-                    digest = xxhash.xxh3_64_intdigest(f"{letter[0]}{nth}".encode())
-                    total ^= (digest >> 8 & (1 << _BITS) - 1) << _BITS * (digest % _PARTS)
-                element[letter] = total
-            packed ^= element[letter]
-        return _signed(packed)
-
-    for batch in words:
-        yield batch.map(parts).astype("int64")
-
-
-def _one_of(values: list[int], at: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(v) for v in values]), at)
+    return parts(word)
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ def near_words(words: DataFrame) -> DataFrame:
     sides = F.explode(F.flatten(F.transform(halves, lambda h: F.array(
         F.struct(h.cast("int").alias("half"), F.lit(True).alias("head")),
         F.struct(h.cast("int").alias("half"), F.lit(False).alias("head"))))))
-    sided = words.select("word", "n", _letter_parts("word").alias("parts")).select("*", sides.alias("side")).select(
+    sided = words.select("word", "n", letter_parts("word").alias("parts")).select("*", sides.alias("side")).select(
         "word", "n", "parts", "side.*")
     choice = F.posexplode(F.array(*[F.lit(_signed(m)) for m in _SHARED])).alias("choice", "mask")
     same = F.when(F.col("head"), F.expr("left(word, half)")).otherwise(F.expr("right(word, half)"))
