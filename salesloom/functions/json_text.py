@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 # A number that is the value of a key, other than a coordinate.  A quote inside a string is escaped, so the
 # pattern does not match there.
-_NUMBER_VALUE = (r'(?<=[^\\]":)(?<!"lat":)(?<!"lon":)(\s*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)'
+_NUMBER_VALUE = (r'(?<=[^\\]")(?<!"lat")(?<!"lon")(\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)'
                  r'(?=\s*+[,}])')
 
 

@@ -282,9 +282,9 @@ def cross_source_duplicates(spark: SparkSession, folder: str, year: int = DEFAUL
     return clean.cross_source_duplicates(read_raw_sources(spark, folder), year, month)
 
 
-def quarantine_bad_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Every source row failing a validation rule, once per failed rule."""
-    return clean.quarantine_bad_sales(read_raw_sources(spark, folder))
+def quarantine_bad_sales(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Every source row failing a validation rule, once per failed rule, written into ``path`` and read back."""
+    return write_and_read(clean.quarantine_bad_sales(read_raw_sources(spark, folder)), path or scratch_path(spark, "quarantine"))
 
 
 def build_lookup_dims(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,

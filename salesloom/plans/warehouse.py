@@ -277,7 +277,11 @@ def load_data_mart(spark: SparkSession, wh: Warehouse, database: str,
 def run_monthly_batch(spark: SparkSession, raw: RawSources, year: int, month: int,
                       warehouse_db: str, mart_db: str, key: Column,
                       warehouse_location: str | None = None, mart_location: str | None = None) -> DataFrame:
-    """Load the warehouse for one month, then (only on success) publish the mart."""
+    """Load the warehouse for one month, then (only on success) publish the mart.
+
+    The month's bad source rows are kept in the warehouse's ``quarantine_sales``.
+    """
+    quarantine_month(spark, raw, year, month, warehouse_db, warehouse_location)
     wh_counts = load_warehouse_month(spark, raw, year, month, warehouse_db, key, warehouse_location)
     wh_counts = wh_counts.select(F.lit("warehouse").alias("layer"), "table_name", "row_count")
     mart_counts = load_data_mart(spark, read_loaded_warehouse(spark, warehouse_db), mart_db, mart_location)

@@ -68,3 +68,14 @@ def test_csv_field_count(spark):
     lines = ['a,"b,c",,"x""y"', 'a,b', 'a,"broken', '"",""']
     df = spark.createDataFrame([(x,) for x in lines], "v string")
     assert [r[0] for r in df.select(csv_field_count(F.col("v"))).collect()] == [4, 2, -1, 2]
+
+
+def test_json_numbers_keep_their_digits_whatever_the_spacing(spark):
+    from pyspark.sql import types as T
+
+    from salesloom.functions.json_text import parse_json_object
+
+    schema = T.StructType([T.StructField("price", T.StringType()), T.StructField("note", T.StringType())])
+    texts = ['{"price":16.990}', '{"price" : 16.990 }', '{"price"\t:\n16.990,"note":"a\\" : 1.50,"}']
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_json_object(F.col("t"), schema).alias("o")).collect()
+    assert [r["o"]["price"] for r in rows] == ["16.990"] * 3 and rows[2]["o"]["note"] == 'a" : 1.50,'
