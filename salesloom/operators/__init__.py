@@ -1 +1 @@
-"""Reusable DataFrame operators: dense keys, checked broadcasts, top-k."""
+"""Reusable DataFrame operators: dense keys, null-safe joins, expressions evaluated once."""
