@@ -2,11 +2,13 @@
 
 Tables live in catalog databases as Parquet tables with declared column
 types.  Dimensions are written before the fact, and the fact is built by
-joining to the dimensions as written.  Every step surfaces its errors.
+joining to the dimensions as written.  Every step surfaces its errors, and a
+load that fails leaves all products and facts as they were.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,7 +25,7 @@ from salesloom.session import materialize
 from salesloom.schemas import (CUSTOMER_COLUMNS, DIM_CUSTOMER_SCHEMA, DIM_DATE_SCHEMA,
                                DIM_PRODUCT_COLUMNS, DIM_PRODUCT_SCHEMA, FACT_SCHEMA,
                                LOOKUP_DIMENSIONS, MART_PRODUCT_COLUMNS)
-from salesloom.sinks.tables import ensure_database, write_table
+from salesloom.sinks.tables import conform, ensure_database, prepare_partition, replace_tables, write_table
 from salesloom.sources.tables import RawSources, Warehouse
 
 WAREHOUSE_LOOKUP_TABLES = {d: f"dim_{d}" for d in LOOKUP_DIMENSIONS}
@@ -125,11 +127,10 @@ def _with_month_products(stored: DataFrame, month: DataFrame) -> DataFrame:
     return _new_members(stored, changed, ["sku"]).select(*DIM_PRODUCT_COLUMNS).unionByName(changed)
 
 
-def _replace_facts(spark: SparkSession, database: str, period: str, facts: DataFrame) -> None:
-    """Make ``facts`` the only ones that monthly loads keep for the month ``period``, also when there are none."""
-    fields = [f for f in FACT_MONTH_SCHEMA.fields if f.name not in FACT_PARTS]
-    spark.sql(f"INSERT OVERWRITE TABLE {_t(database, 'fact_sales')} PARTITION (saleMonth = '{period}', origin = '{BATCH}') "
-              "SELECT * FROM {facts}", facts=facts.select(*[F.col(f.name).cast(f.dataType) for f in fields]))
+def _prepare_facts(database: str, period: str, facts: DataFrame) -> Callable[[], None]:
+    """Write ``facts``; calling the result makes them the only ones that monthly loads keep for ``period``."""
+    schema = T.StructType([f for f in FACT_MONTH_SCHEMA.fields if f.name not in FACT_PARTS])
+    return prepare_partition(conform(facts, schema), _t(database, "fact_sales"), {"saleMonth": period, "origin": BATCH})
 
 
 def _add_lookups(spark: SparkSession, sales: DataFrame, database: str) -> DataFrame:
@@ -185,22 +186,23 @@ def add_month(spark: SparkSession, sales: DataFrame, year: int, month: int, data
     new version.  The month's facts replace those that were loaded for the
     month before, so a repeated load changes nothing; facts of streamed orders
     stay.  Emails are encrypted as customers are written and compared in plain
-    text; a wrong key fails the load.
+    text; a wrong key fails the load.  Facts and products are exchanged last,
+    once both are written; members that a failed load has added are found again
+    by the next one.
     """
     period = f"{year:04d}-{month:02d}"
     if sales.isEmpty():
-        _replace_facts(spark, database, period, spark.createDataFrame([], FACT_MONTH_SCHEMA))
+        _prepare_facts(database, period, spark.createDataFrame([], FACT_MONTH_SCHEMA))()
         return
     lookups = _add_lookups(spark, sales, database)
     customers = _add_customers(spark, sales, database, key)
     dates = _add_dates(spark, sales, database)
-    # Written aside first, since the table is read while it is rebuilt.
-    write(materialize(_with_month_products(spark.table(_t(database, "dim_products")), _products_of(sales, lookups)), "products"),
-           database, "dim_products")
     replaced = F.col("saleMonth").eqNullSafe(F.lit(period)) & (F.col("origin") == BATCH)
     others = spark.table(_t(database, "fact_sales")).where(~replaced)
-    _replace_facts(spark, database, period,
-                   model.build_fact_sales(sales, customers, dates, lookups, _next_id(others, "id")))
+    put_facts = _prepare_facts(database, period,
+                               model.build_fact_sales(sales, customers, dates, lookups, _next_id(others, "id")))
+    write(_with_month_products(spark.table(_t(database, "dim_products")), _products_of(sales, lookups)), database, "dim_products")
+    put_facts()
 
 
 def add_orders(spark: SparkSession, sales: DataFrame, database: str, key: Column) -> None:
@@ -260,17 +262,20 @@ MART_TABLES = ["dim_department", "dim_products", "dim_customers", "dim_date", "d
 
 def load_data_mart(spark: SparkSession, wh: Warehouse, database: str,
                    location: str | None = None) -> DataFrame:
-    """Publish the mart from a stored warehouse: six tables, nothing filtered."""
+    """Publish the mart from a stored warehouse: six tables, nothing filtered.
+
+    The tables change after all six are written, so a failure leaves the last mart whole.
+    """
     ensure_database(spark, database, location)
-    write_table(lookup_table(wh.lookups, "department"), _t(database, "dim_department"), T.StructType([
-        T.StructField("departmentID", T.LongType()), T.StructField("department", T.StringType())]))
-    write_table(lookup_table(wh.lookups, "paymentMethod"), _t(database, "dim_paymentMethod"), T.StructType([
-        T.StructField("paymentMethodID", T.LongType()), T.StructField("paymentMethod", T.StringType())]))
-    product_schema = T.StructType([DIM_PRODUCT_SCHEMA[c] for c in MART_PRODUCT_COLUMNS])
-    write_table(wh.products.select(*MART_PRODUCT_COLUMNS), _t(database, "dim_products"), product_schema)
-    write_table(wh.customers, _t(database, "dim_customers"), DIM_CUSTOMER_SCHEMA)
-    write_table(wh.dates, _t(database, "dim_date"), DIM_DATE_SCHEMA)
-    write_table(wh.fact, _t(database, "fact_sales"), FACT_SCHEMA)
+    tables = {
+        "dim_department": conform(lookup_table(wh.lookups, "department"), WAREHOUSE_TABLES["dim_department"]),
+        "dim_paymentMethod": conform(lookup_table(wh.lookups, "paymentMethod"), WAREHOUSE_TABLES["dim_paymentMethod"]),
+        "dim_products": conform(wh.products, T.StructType([DIM_PRODUCT_SCHEMA[c] for c in MART_PRODUCT_COLUMNS])),
+        "dim_customers": conform(wh.customers, DIM_CUSTOMER_SCHEMA),
+        "dim_date": conform(wh.dates, DIM_DATE_SCHEMA),
+        "fact_sales": conform(wh.fact, FACT_SCHEMA),
+    }
+    replace_tables({_t(database, name): rows for name, rows in tables.items()})
     return counts_of(spark, {n: _t(database, n) for n in MART_TABLES})
 
 
@@ -316,5 +321,5 @@ def quarantine_month(spark: SparkSession, raw: RawSources, year: int, month: int
     rows = quarantined_rows(raw).where(claimed)
     if spark.catalog.tableExists(table):
         rows = rows.unionByName(spark.table(table).where(~claimed))
-    write_table(materialize(rows, "quarantine"), table)
+    write_table(rows, table)
     return spark.table(table)
