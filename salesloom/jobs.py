@@ -13,10 +13,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.plans import (approx, catalogue, clean, clustered, customers, flat_sales, forecast, model, privacy,
-                             quality, repair, reports, warehouse, year_load)
+from salesloom.plans import (approx, catalogue, clean, clustered, customers, flat_sales, forecast, key_bitmaps, model,
+                             privacy, profiles, quality, repair, reports, warehouse, year_load)
 from salesloom.schemas import TOPIC_SCHEMA
-from salesloom.session import scratch_path
+from salesloom.session import materialize, scratch_path
 from salesloom.sinks import files
 from salesloom.sinks.tables import write_and_read
 from salesloom.sources.catalogue import page_rejects
@@ -483,6 +483,23 @@ def write_clustered_tables(spark: SparkSession, folder: str, path: str | None =
     return clustered.write_clustered_fact(_wh(spark, folder), path)
 
 
+def check_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated fact ids and facts without their customer, date or payment method, from bitmaps of each month's keys."""
+    wh = _wh(spark, folder)
+    facts = clustered.fact_with_sale_month(wh).withColumn("period", F.coalesce("saleMonth", F.lit(key_bitmaps.UNDATED)))
+    return key_bitmaps.check_fact_keys(materialize(key_bitmaps.key_bitmaps(facts), "key-bitmaps"), facts, wh)
+
+
+def profile_sales_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, distinct values and quantiles of each fact column, per sale month and (period null) for all months."""
+    facts = clustered.fact_with_sale_month(_wh(spark, folder))
+    facts = facts.withColumn("saleMonth", F.coalesce("saleMonth", F.lit(key_bitmaps.UNDATED)))
+    months = materialize(profiles.column_profiles(facts, "saleMonth"), "profiles")
+    whole = profiles.merge_profiles(months).withColumn("period", F.lit(None).cast("string"))
+    return profiles.describe_profiles(months.unionByName(whole)).select(
+        "period", "column_name", "data_type", "row_count", "non_null", "distinct_estimate", *profiles.QUANTILES)
+
+
 def encrypt_emails(spark: SparkSession, folder: str, key: Column) -> DataFrame:
     """Every customer with the email replaced by its randomised ciphertext text."""
     return privacy.encrypt_emails(read_table(spark, folder, "dw_customers"), key)

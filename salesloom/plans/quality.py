@@ -104,7 +104,7 @@ def _pk_violations(df: DataFrame, column: str) -> DataFrame:
                       + F.count_if(F.col(column).isNotNull() & (F.col("c") > 1))).alias("violations"))
 
 
-def _orphan_keys(child: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+def orphan_keys(child: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
     """Rows of ``child`` whose non-null key has no parent, for each key column, in one pass.
 
     ``parents`` maps a key column to a one-column frame of stored keys.  Keys
@@ -139,9 +139,9 @@ def check_key_constraints(wh: Warehouse) -> DataFrame:
     dims = PRODUCT_LOOKUPS + ["paymentMethod"]
     for dim in dims:
         parts.append(tag(_pk_violations(wh.lookup(dim), "id"), "primary", f"dw_lookups.{dim}.id"))
-    parts.append(_orphan_keys(wh.fact, "dw_fact_sales", {
+    parts.append(orphan_keys(wh.fact, "dw_fact_sales", {
         "sku": wh.products.select("sku"), "customerID": wh.customers.select("customerID"),
         "dateID": wh.dates.select("dateID"), "paymentMethodID": wh.lookup("paymentMethod").select("id")}))
-    parts.append(_orphan_keys(wh.products, "dw_products", {
+    parts.append(orphan_keys(wh.products, "dw_products", {
         f"{dim}ID": wh.lookup(dim).select("id") for dim in PRODUCT_LOOKUPS}))
     return reduce(DataFrame.unionByName, parts)
