@@ -15,7 +15,7 @@ from salesloom.sources.tables import read_raw_sources, read_table, read_warehous
 from salesloom.streaming.orders import encode_order_messages
 
 # Jobs whose plans read the stored tables; writers and model-training jobs are covered elsewhere.
-SKIP = {"load_warehouse_month", "load_data_mart", "run_monthly_batch", "load_incremental_month",
+SKIP = {"load_warehouse_month", "load_warehouse_year", "update_customer_history", "load_data_mart", "run_monthly_batch", "load_incremental_month",
         "quarantine_report_table", "encrypt_emails",
         "export_sales_csv", "export_sales_json", "write_clustered_tables", "segment_customers",
         "predict_top_rated", "forecast_department_quantity"}

@@ -26,7 +26,7 @@ REPORTS = ["top_products_by_quantity", "quantity_by_product", "sales_count_by_pr
            "daily_running_revenue", "sales_by_hour_of_day", "monthly_sales_summary",
            "age_gender_revenue", "customer_value_summary", "customer_retention_by_cohort",
            "rfm_scores", "profile_columns", "check_not_empty", "check_unique", "check_members_referenced",
-           "check_not_null", "check_completeness", "check_key_constraints", "quality_report",
+           "check_not_null", "check_completeness", "check_key_constraints", "check_fact_keys", "quality_report",
            "flatten_warehouse_sales", "merge_duplicate_members"]
 
 
