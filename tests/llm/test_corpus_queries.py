@@ -77,3 +77,13 @@ def test_every_stage_takes_odd_rows_and_names(spark, tmp_path):
         assert left.count() >= 30, name
         assert name == "source mix" or left.columns == docs.columns, name
         assert name != "benchmark leaks" or {r["doc_id"] for r in left.collect()} == {*range(40), 50, 51}
+
+
+def test_mixed_documents_come_in_training_order(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices(STORY.split(), k=30)), f"s{i % 3}") for i in range(300)] + [(300, None, "s0")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = [(r["taken"], r["first_position"]) for r in queries.source_mix(spark, str(tmp_path)).collect()]
+    times = [at for _, at in mixed if at is not None]
+    assert len(mixed) == 301 and len(times) >= 200 and times == sorted(times)
+    assert all(at is None and taken == 0 for taken, at in mixed[len(times):])
