@@ -20,4 +20,6 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     quoted = F.regexp_replace(text, _NUMBER_VALUE, '$1"$2"')
     listed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), ArrayType(schema),
                          {"mode": "PERMISSIVE"})
-    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+    # As the element of an array, so that the test and the result share one parse.
+    only = F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.get(only, F.lit(0))

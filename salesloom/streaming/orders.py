@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.dates import format_wire_sale_date, parse_french_sale_date, parse_wire_sale_date
 from salesloom.functions.json_text import parse_json_object
+from salesloom.operators.barrier import evaluate_once
 from salesloom.plans.reports import top_products_by_quantity
 from salesloom.schemas import (CUSTOMER_COLUMNS, FLAG_COLUMNS, MESSAGE_ID, ORDER_FIELDS,
                                ORDER_TEXT_SCHEMA, PRODUCT_COLUMNS, SALES_COLUMNS)
@@ -29,7 +30,7 @@ def decode_orders(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``keep`` names message columns (such as the broker timestamp) to carry.
     """
     value = parse_json_object(F.col("value").cast("string"), ORDER_TEXT_SCHEMA)
-    return messages.select(*MESSAGE_ID, *keep, value.alias("_o")).select(
+    return evaluate_once(messages.select(*MESSAGE_ID, *keep, value.alias("_o")), ["_o"]).select(
         *MESSAGE_ID, *[F.col(f"_o.{c}").alias(c) for c in ORDER_FIELDS], *keep)
 
 
@@ -51,7 +52,7 @@ def type_orders(decoded: DataFrame) -> DataFrame:
         .otherwise(F.col("customerReviewCount").try_cast("int"))
     conversions["priceUpdateDate"] = F.col("priceUpdateDate").try_cast("date")
     conversions["saleDate"] = parse_wire_sale_date("saleDate")
-    return decoded.withColumns(conversions)
+    return evaluate_once(decoded.withColumns(conversions), ["saleDate"])
 
 
 def orders_from_topic(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

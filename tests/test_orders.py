@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salesloom import jobs
 from salesloom.schemas import ORDER_FIELDS
+from salesloom.streaming import jobs as stream_jobs
 from salesloom.streaming import orders
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import data_root, duck_views
@@ -120,3 +121,9 @@ def test_parse_sale_dates_counts(spark, sf001):
     assert counts["stream"] == spark.read.parquet(f"{sf001}/order_messages.parquet").count()
     assert out.where(F.col("raw").isNotNull() & F.col("sale_time").isNull()
                      & (F.col("source") != "staging")).count() == 0
+
+
+def test_filters_on_orders_parse_each_message_once(spark, sf001):
+    messages = spark.read.parquet(f"{sf001}/order_messages.parquet")
+    late = stream_jobs.late_orders(orders.orders_from_topic(messages, ("timestamp",)))
+    assert late._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
