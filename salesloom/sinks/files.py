@@ -13,6 +13,9 @@ from salesloom.schemas import SALES_COLUMNS, STAGING_SCHEMA
 # Read-side marker for a quoted empty field, so "" and a missing value differ.
 _EMPTY_MARK = "\u0001"
 
+# A file with quoted line breaks is read by a single task, so files are kept small.
+ROWS_PER_FILE = 100_000
+
 EXPORT_SCHEMA = T.StructType([
     T.StructField(f.name, T.TimestampNTZType() if f.name == "saleDate" else f.dataType, True)
     for f in STAGING_SCHEMA.fields])
@@ -25,7 +28,7 @@ def _staged_sale_time(staging: DataFrame) -> DataFrame:
 def write_sales_csv(staging: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV with a header; null is an empty field, empty text is ``""``; ISO sale times."""
     out = _staged_sale_time(staging).withColumn("saleDate", format_iso_sale_date("saleDate"))
-    out.select(*SALES_COLUMNS).write.mode(mode).csv(
+    out.select(*SALES_COLUMNS).write.mode(mode).option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path, header=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False, emptyValue='""', nullValue="")
 

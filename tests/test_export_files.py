@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from salesloom.sinks import files
 from salesloom.sources.sales import (parse_csv_lines, parse_json_records, read_csv_export_files,
                                      read_json_array_files)
 from salesloom.streaming import jobs, sinks
@@ -53,3 +54,13 @@ def test_published_messages_stream_back(spark, sf0001):
     assert docs.select("offset").distinct().count() == docs.count()
     direct = orders_from_topic(spark.read.parquet(f"{root}/topic"))
     assert docs.exceptAll(direct).count() == 0
+
+
+def test_exports_are_split_into_small_files(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 50)
+    staging = spark.read.parquet(f"{sf0001}/staging_sales.parquet").coalesce(1)
+    for kind, write, read in (("csv", files.write_sales_csv, files.read_sales_csv),):
+        write(staging, f"{tmp_path}/{kind}")
+        back = read(spark, f"{tmp_path}/{kind}")
+        sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+        assert max(sizes) <= 50 and sum(sizes) == staging.count()
