@@ -13,7 +13,7 @@ from salesloom.schemas import SALES_COLUMNS, STAGING_SCHEMA
 # Read-side marker for a quoted empty field, so "" and a missing value differ.
 _EMPTY_MARK = "\u0001"
 
-# A file with quoted line breaks is read by a single task, so files are kept small.
+# A file with quoted line breaks, or a compressed one, is read by a single task, so files are kept small.
 ROWS_PER_FILE = 100_000
 
 EXPORT_SCHEMA = T.StructType([
@@ -52,9 +52,10 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_sales_json(staging: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """JSON Lines, every key present, nulls kept, sale times in epoch milliseconds."""
+    """Gzipped JSON Lines, every key present, nulls kept, sale times in epoch milliseconds."""
     out = _staged_sale_time(staging).withColumn("saleDate", to_epoch_millis("saleDate"))
-    out.select(*SALES_COLUMNS).write.mode(mode).option("ignoreNullFields", "false").json(path)
+    out.select(*SALES_COLUMNS).write.mode(mode).options(
+        ignoreNullFields="false", maxRecordsPerFile=ROWS_PER_FILE).json(path, compression="gzip")
 
 
 def read_sales_json(spark: SparkSession, path: str) -> DataFrame:

@@ -59,8 +59,10 @@ def test_published_messages_stream_back(spark, sf0001):
 def test_exports_are_split_into_small_files(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "ROWS_PER_FILE", 50)
     staging = spark.read.parquet(f"{sf0001}/staging_sales.parquet").coalesce(1)
-    for kind, write, read in (("csv", files.write_sales_csv, files.read_sales_csv),):
+    for kind, write, read in (("csv", files.write_sales_csv, files.read_sales_csv),
+                              ("json", files.write_sales_json, files.read_sales_json)):
         write(staging, f"{tmp_path}/{kind}")
         back = read(spark, f"{tmp_path}/{kind}")
         sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
         assert max(sizes) <= 50 and sum(sizes) == staging.count()
+    assert all(p.name.endswith(".json.gz") for p in (tmp_path / "json").glob("part-*"))
