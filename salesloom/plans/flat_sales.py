@@ -38,7 +38,8 @@ def flatten_warehouse_sales(wh: Warehouse) -> DataFrame:
     """Every fact once, with its product, customer, date and payment values; unknown keys give nulls.
 
     Each dimension is reduced to one row per key before its join, so no key
-    that is stored twice can multiply facts.
+    that is stored twice can multiply facts.  The widest dimension comes last, so
+    that no later join shuffles its texts again.
     """
     products = _latest_products(wh.products)
     for dimension in PRODUCT_LOOKUPS:
@@ -46,5 +47,5 @@ def flatten_warehouse_sales(wh: Warehouse) -> DataFrame:
     customers = wh.customers.groupBy("customerID").agg(F.min(F.struct(*CUSTOMER_COLUMNS)).alias("c")) \
         .select("customerID", "c.*")
     dates = wh.dates.groupBy("dateID").agg(F.min("saleDate").alias("saleDate"))
-    return (wh.fact.join(products, "sku", "left").join(customers, "customerID", "left").join(dates, "dateID", "left")
-            .join(_lookup_values(wh, "paymentMethod"), "paymentMethodID", "left").select(*FLAT_COLUMNS))
+    return (wh.fact.join(_lookup_values(wh, "paymentMethod"), "paymentMethodID", "left").join(dates, "dateID", "left")
+            .join(customers, "customerID", "left").join(products, "sku", "left").select(*FLAT_COLUMNS))

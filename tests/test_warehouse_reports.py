@@ -38,3 +38,9 @@ def test_report_matches_reference_sql(spark, name, folder_name):
     actual = rows_of_spark(getattr(jobs, name)(spark, folder))
     expected = rows_of_duck(duck_views(folder), (SQL / f"{name}.sql").read_text())
     assert_same_rows(actual, expected, ordered=name in ORDERED)
+
+
+def test_wide_products_are_joined_last(spark, sf001):
+    plan = jobs.flatten_warehouse_sales(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert "(sku#" in joins[0] and "customerID#" in joins[1]
