@@ -69,8 +69,9 @@ def test_history_versions(spark):
     assert [(r["customuerEmail"], r["customerAge"], r["is_current"]) for r in hist] == [
         ("a@x", 30, False), ("a@x", 31, False), ("a@x", 30, True), ("b@x", None, True)]
     assert hist[0]["valid_to"] == hist[1]["valid_from"]
-    stored = cust_plans.customer_history_scd2(sales.where(F.col("saleDate") < "2023-02-15"))
-    merged = cust_plans.merge_customer_history(stored, sales.where(F.col("saleDate") >= "2023-02-15"))
+    earlier = sales.where(F.col("saleDate") < "2023-02-15")
+    stored, observed = cust_plans.customer_history_scd2(earlier), cust_plans.customer_observations(earlier)
+    merged = cust_plans.merge_customer_history(stored, observed, sales.where(F.col("saleDate") >= "2023-02-15"))
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, cust_plans.customer_history_scd2(sales).collect()))
 
 
