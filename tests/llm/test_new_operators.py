@@ -8,6 +8,8 @@ import re
 import struct
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -88,8 +90,6 @@ def test_collocations_equal_brute_force(docs, least):
 
 
 def test_misra_gries_keeps_every_frequent_item():
-    import numpy as np
-
     rng = np.random.default_rng(1)
     items = (rng.pareto(0.7, 200_000) * 10).clip(0, 5e6).astype(np.uint32)
     counts = Counter(items.tolist())
@@ -102,6 +102,21 @@ def test_misra_gries_keeps_every_frequent_item():
     assert all(n - summary.lost <= kept.get(item, 0) <= n for item, n in counts.items())
 
 
+def test_phrase_summaries_come_in_small_rows():
+    text = " ".join(f"w{i % 5000}" for i in range(9000)).encode()
+    rows = pd.concat(collocations._summaries(2, 2)(iter([pd.DataFrame({"lang": ["en"], "text": [text]})])))
+    items = rows[rows["kind"] == 1]
+    assert items["items"].map(len).max() <= 4 * 512
+    assert rows["mass"].sum() == sum(np.frombuffer(c, "<u4").sum() for c in items["counts"]) == 9000 + 8999
+
+
+def test_a_task_counts_each_phrase_in_one_row():
+    texts = pd.DataFrame({"lang": ["en"], "text": [b"new york"]})  # each a batch of its own
+    everything = np.full(1 << collocations.FILTER_BITS - 6, 2 ** 64 - 1, np.uint64)
+    rows = pd.concat(collocations._exact_counts(everything, 2)(iter([texts] * 5)))
+    assert sorted(rows.itertuples(index=False, name=None)) == [("en", "", 10), ("en", "new", 5), ("en", "new york", 5), ("en", "york", 5)]
+
+
 def test_token_and_phrase_queries(docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark = docs.sparkSession
