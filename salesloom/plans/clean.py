@@ -47,9 +47,12 @@ def clean_rows(rows: DataFrame, keyed: bool = False) -> DataFrame:
     the column ``saleKey``, the key of the source rows behind each sale.
     """
     deduped = rows.select(*SALES_COLUMNS).dropDuplicates()
-    if keyed:
-        deduped = deduped.withColumn("saleKey", sale_key())
-    cleaned = deduped.withColumns({
+    return clean_values(deduped.withColumn("saleKey", sale_key()) if keyed else deduped)
+
+
+def clean_values(rows: DataFrame) -> DataFrame:
+    """Normalise the values of source rows, and leave out those without a positive quantity."""
+    cleaned = rows.withColumns({
         "customerReviewCount": F.coalesce("customerReviewCount", F.lit(0)),
         "customerAge": integer_text_to_int("customerAge"),
         "customerGender": F.lower("customerGender"),

@@ -120,7 +120,7 @@ def fact_measures(sales: DataFrame) -> DataFrame:
     return sales.select(
         F.col("sku").cast("string").alias("sku"), "regularPrice", "salePrice", "shippingCost",
         "quantitySold", "totalPrice", "discount", *CUSTOMER_COLUMNS, "saleDate", "paymentMethod",
-        *[c for c in ("saleKey",) if c in sales.columns])
+        *[c for c in ("saleKey", "id") if c in sales.columns])
 
 
 def resolve_fact_keys(measures: DataFrame, customers: DataFrame, dates: DataFrame,
@@ -153,18 +153,16 @@ def resolve_fact_keys(measures: DataFrame, customers: DataFrame, dates: DataFram
 
 
 def build_fact_sales(sales: DataFrame, customers: DataFrame, dates: DataFrame,
-                     lookups: DataFrame, first_id: Column | int = 1, unique_keys: bool = False,
-                     in_time_order: bool = False) -> DataFrame:
-    """One fact per cleaned sale with surrogate keys, ids from ``first_id``, and the sale's key if it has one.
+                     lookups: DataFrame, first_id: Column | int = 1, unique_keys: bool = False) -> DataFrame:
+    """One fact per cleaned sale with surrogate keys, and the sale's key if it has one.
 
-    ``unique_keys`` states that the dimensions hold each natural key once;
-    ``in_time_order`` lets the ids follow the sale times.
+    Sales that have an ``id`` keep it, others get ids from ``first_id``.
+    ``unique_keys`` states that the dimensions hold each natural key once.
     """
     pm = lookups.where(F.col("dimension") == "paymentMethod").select("id", "value")
     keyed = resolve_fact_keys(fact_measures(sales), customers, dates, pm, unique_keys)
     keyed = keyed.withColumn("saleMonth", format_year_month("saleDate"))
-    with_ids = with_dense_ids(keyed, [F.col("saleDate"), F.col("customerID")], "id", first_id) if in_time_order \
-        else with_sequential_ids(keyed, "id", first_id)
+    with_ids = keyed if "id" in sales.columns else with_sequential_ids(keyed, "id", first_id)
     return with_ids.select(
         "id", "sku", "regularPrice", "salePrice", "shippingCost", "quantitySold", "totalPrice",
         "discount", "customerID", "paymentMethodID", "dateID", *[c for c in ("saleKey",) if c in sales.columns], "saleMonth")

@@ -3,6 +3,11 @@
 Loading twelve months one after the other numbers a member in the month that
 first has it, after those of the months before.  Ordering all members by
 their first month and then by their values gives the same ids at once.
+
+The wide product columns are only read where products and lookup values are
+found, which repeated sales do not change.  Repeats are removed from the
+narrow columns that facts need, by the sales' keys, in the same exchange that
+brings the facts into time order and numbers them.
 """
 
 from __future__ import annotations
@@ -14,28 +19,39 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.crypto import encrypt_text
 from salesloom.functions.dates import format_year_month, month_bounds
+from salesloom.functions.sale_key import sale_key
 from salesloom.operators.keys import asc_nulls_first, with_dense_ids
 from salesloom.plans import model, warehouse
-from salesloom.plans.clean import all_source_months, clean_rows
-from salesloom.schemas import CUSTOMER_COLUMNS, LOOKUP_DIMENSIONS
+from salesloom.plans.clean import all_source_months, clean_rows, clean_values
+from salesloom.schemas import CUSTOMER_COLUMNS, LOOKUP_DIMENSIONS, SALES_COLUMNS
 from salesloom.session import materialize
 from salesloom.sources.tables import RawSources
 
 _FIRST = "firstMonth"
 
 
+def _year_rows(raw: RawSources, year: int) -> DataFrame:
+    start, end = month_bounds(year, 1)[0], month_bounds(year, 12)[1]
+    return all_source_months(raw).where((F.col("saleDate") >= start) & (F.col("saleDate") < end))
+
+
 def clean_year_sales(raw: RawSources, year: int) -> DataFrame:
     """The cleaned sales of all months of a year, with their keys and the column ``saleMonth``."""
-    start, end = month_bounds(year, 1)[0], month_bounds(year, 12)[1]
-    rows = all_source_months(raw).where((F.col("saleDate") >= start) & (F.col("saleDate") < end))
-    return materialize(clean_rows(rows, keyed=True).withColumn("saleMonth", format_year_month("saleDate")), "clean-year")
+    sales = clean_rows(_year_rows(raw, year), keyed=True)
+    return materialize(sales.withColumn("saleMonth", format_year_month("saleDate")), "clean-year")
 
 
-def _fill_warehouse(sales: DataFrame, database: str, key: Column) -> DataFrame:
+def _fill_warehouse(rows: DataFrame, year: int, database: str, key: Column) -> DataFrame:
     """Write the eleven tables, dimensions first; returns (table_name, month, n), the rows that each month adds."""
-    first = F.min("saleMonth").alias(_FIRST)
+    # The key's 32 bytes take half the room of its text.
+    keyed = rows.select(*SALES_COLUMNS, F.unhex(sale_key()).alias("saleKey"))
+    rows = materialize(clean_values(keyed), "year-rows")
+    in_time = ["saleDate", "saleKey"]
+    sales = with_dense_ids(model.fact_measures(rows), [F.col(c) for c in in_time], "id", once_per=in_time)
+
+    first = F.min(F.month("saleDate")).alias(_FIRST)
     pairs = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in LOOKUP_DIMENSIONS]))
-    values = sales.select("saleMonth", pairs.alias("p")).groupBy("p.dimension", "p.value").agg(first)
+    values = rows.select("saleDate", pairs.alias("p")).groupBy("p.dimension", "p.value").agg(first)
     order = Window.partitionBy("dimension").orderBy(_FIRST, F.col("value").asc_nulls_first())  # as few as the categories
     lookups = materialize(values.withColumn("id", F.row_number().over(order).cast("bigint")), "lookups")
     for dimension, table in warehouse.WAREHOUSE_LOOKUP_TABLES.items():
@@ -50,18 +66,19 @@ def _fill_warehouse(sales: DataFrame, database: str, key: Column) -> DataFrame:
 
     # A product has its version of the last month that sold it.
     last_first = -(F.year("saleDate") * 12 + F.month("saleDate"))
-    warehouse.write(model.build_dim_products(sales, lookups, last_first), database, "dim_products")
+    warehouse.write(model.build_dim_products(rows, lookups, last_first), database, "dim_products")
 
-    facts = model.build_fact_sales(sales, customers, dates, lookups, unique_keys=True, in_time_order=True)
-    warehouse.write(facts.withColumn("origin", F.lit(warehouse.BATCH)), database, "fact_sales")
+    facts = model.build_fact_sales(sales, customers, dates, lookups, unique_keys=True)
+    warehouse.write(facts.withColumns({"saleKey": F.lower(F.hex("saleKey")), "origin": F.lit(warehouse.BATCH)}), database, "fact_sales")
 
-    added = {"dim_customers": customers.select(_FIRST), "dim_date": dates.select(format_year_month("saleDate")),
-             "dim_products": sales.groupBy("sku").agg(first).select(_FIRST), "fact_sales": sales.select("saleMonth"),
+    added = {"dim_customers": customers.select(_FIRST), "dim_date": dates.select(F.month("saleDate")),
+             "dim_products": sales.groupBy("sku").agg(first).select(_FIRST), "fact_sales": sales.select(F.month("saleDate")),
              **{table: lookups.where(F.col("dimension") == d).select(_FIRST)
                 for d, table in warehouse.WAREHOUSE_LOOKUP_TABLES.items()}}
+    period = F.format_string("%04d-%02d", F.lit(year), "month").alias("month")
     return reduce(DataFrame.unionByName, [
-        rows.toDF("month").groupBy("month").agg(F.count(F.lit(1)).alias("n")).select(F.lit(table).alias("table_name"), "month", "n")
-        for table, rows in added.items()])
+        new.toDF("month").groupBy("month").agg(F.count(F.lit(1)).alias("n")).select(F.lit(table).alias("table_name"), period, "n")
+        for table, new in added.items()])
 
 
 def load_warehouse_year(spark: SparkSession, raw: RawSources, year: int, database: str, key: Column,
@@ -73,18 +90,17 @@ def load_warehouse_year(spark: SparkSession, raw: RawSources, year: int, databas
     one.
     """
     warehouse.create_warehouse(spark, database, location)
-    sales = clean_year_sales(raw, year)
     periods = [f"{year:04d}-{month:02d}" for month in range(1, 13)]
     before = dict(map(tuple, warehouse.warehouse_counts(spark, database).collect()))
     if any(before.values()):
-        rows = []
+        sales, rows = clean_year_sales(raw, year), []
         for month, period in enumerate(periods, 1):
             warehouse.add_month(spark, sales.where(F.col("saleMonth") == period).drop("saleMonth"), year, month, database, key)
             grown = warehouse.growth(spark, database, before)
             rows += [(period, name, added, n) for name, n, added in grown]
             before = {name: n for name, n, _ in grown}
         return spark.createDataFrame(rows, "month string, table_name string, rows_added bigint, rows_after bigint")
-    added = materialize(_fill_warehouse(sales, database, key), "year-growth")
+    added = materialize(_fill_warehouse(_year_rows(raw, year), year, database, key), "year-growth")
     grid = spark.createDataFrame([(p, t) for p in periods for t in warehouse.WAREHOUSE_TABLES], "month string, table_name string")
     so_far = Window.partitionBy("table_name").orderBy("month")  # twelve rows
     return grid.join(added, ["month", "table_name"], "left").select(

@@ -77,7 +77,7 @@ def write_table(df: DataFrame, table: str, schema: T.StructType | None = None,
     if mode == "overwrite" and not partition_by:
         replace_tables({table: out})
         return
-    w = out.write.mode(mode).format("parquet")
+    w = out.write.mode(mode).format("parquet").option("compression", "zstd")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.saveAsTable(table)

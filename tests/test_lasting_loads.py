@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from salesloom import jobs
 from salesloom.functions.crypto import decrypt_text
 from salesloom.functions.sale_key import sale_key
+from salesloom.operators import keys
 from salesloom.plans import clean, customers, warehouse, year_load
 from salesloom.plans.catalogue import current_catalogue
 from salesloom.schemas import SALES_COLUMNS, TOPIC_SCHEMA
-from salesloom.session import scratch_path
+from salesloom.session import materialize, scratch_path
 from salesloom.sources.tables import RawSources, read_raw_sources, read_warehouse
 from salesloom.streaming import order_facts, orders, sinks
 
@@ -65,6 +66,32 @@ def test_a_year_in_one_pass_equals_monthly_loads(spark, sf0001, key):
         assert members(monthly, "dim_products") == members(at_once, "dim_products")
 
 
+def test_repeated_rows_are_removed_while_they_are_numbered(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(keys, "materialize", lambda df: staged.append(df) or materialize(df))
+    rows = [(2, "b", 1.5), (1, "z", 0.5), (2, "a", 2.5), (2, "b", 1.5), (1, "z", 0.5), (3, None, 3.5), (3, None, 3.5)]
+    df = spark.createDataFrame(rows, "day int, key string, price double").repartition(3)
+    numbered = keys.with_dense_ids(df, [F.col("day"), F.col("key")], "id", once_per=["day", "key"])
+    assert _rows(numbered.select("id", "day", "key", "price")) == [(1, 1, "z", 0.5), (2, 2, "a", 2.5), (3, 2, "b", 1.5), (4, 3, None, 3.5)]
+    plan = staged[0]._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan and "hashpartitioning" not in plan
+
+
+def test_yearly_load_moves_no_product_columns_with_its_sales(spark, sf0001, key, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(year_load, "with_dense_ids", lambda df, *args, **kw: numbered.append(df.columns) or keys.with_dense_ids(df, *args, **kw))
+    raw = read_raw_sources(spark, sf0001)
+    few = RawSources(raw.staging.limit(0), raw.csv_lines.where("line_no < 20"), raw.json_records.limit(0))
+    twice = RawSources(few.staging, few.csv_lines.unionByName(few.csv_lines), few.json_records)
+    counts = []
+    for source in (few, twice):
+        database, place = _database(spark)
+        counts.append(_rows(year_load.load_warehouse_year(spark, source, 2023, database, key, place)))
+    assert counts[0] == counts[1]  # repeats change nothing
+    sales = next(columns for columns in numbered if "quantitySold" in columns)
+    assert not {"name", "shortDescription", "image", "url"} & set(sales)
+
+
 def test_streamed_orders_are_added_once(spark, sf0001, key):
     database, place = _database(spark)
     wh = read_warehouse(spark, sf0001)
