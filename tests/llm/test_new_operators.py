@@ -117,6 +117,24 @@ def test_a_task_counts_each_phrase_in_one_row():
     assert sorted(rows.itertuples(index=False, name=None)) == [("en", "", 10), ("en", "new", 5), ("en", "new york", 5), ("en", "york", 5)]
 
 
+def test_phrase_counts_do_not_multiply_with_the_files(spark):
+    cores = spark.sparkContext.defaultParallelism
+    texts = spark.range(40 * cores).repartition(8 * cores).select(F.lit("en").alias("lang"), F.lit(b"new york").alias("text"))
+    everything = np.full(1 << collocations.FILTER_BITS - 6, 2 ** 64 - 1, np.uint64)
+    rows = collocations._counts_by_task(texts, everything, 2).collect()
+    assert len(rows) <= 4 * cores
+    assert sum(r["n"] for r in rows if r["phrase"] == "new york") == 40 * cores
+
+
+def test_frequent_phrases_stay_when_a_task_is_full(monkeypatch):
+    monkeypatch.setattr(collocations, "_PHRASES_AT_ONCE", 8)
+    texts = [pd.DataFrame({"lang": ["en"], "text": [f"york. york. rare{i}".encode()]}) for i in range(50)]
+    everything = np.full(1 << collocations.FILTER_BITS - 6, 2 ** 64 - 1, np.uint64)
+    rows = pd.concat(collocations._exact_counts(everything, 1)(iter(texts)))
+    assert rows[rows["phrase"] == "york"]["n"].tolist() == [100]
+    assert rows["phrase"].str.startswith("rare").sum() == 50 and rows[rows["phrase"] == ""]["n"].sum() == 150
+
+
 def test_token_and_phrase_queries(docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark = docs.sparkSession
